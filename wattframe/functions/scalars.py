@@ -32,7 +32,7 @@ def parse_date_time(date_col, time_col, date_fmt: str = "d/M/yyyy") -> Column:
     The result carries no time zone: it is built from the date plus an offset,
     so the session zone never shifts a wall-clock reading.
     """
-    d = F.try_to_date(_col(date_col), F.lit(date_fmt))
+    d = F.try_to_date(_col(date_col), date_fmt)
     t = _col(time_col)
     valid_time = t.rlike(TIME_PATTERN) & F.try_to_timestamp(t, F.lit("HH:mm:ss")).isNotNull()
     offset = F.make_dt_interval(

@@ -44,8 +44,9 @@ def fit_kmeans(df: DataFrame, features: str, k: int, n_init: int = 10, seed: int
     data = df.select(*cols).checkpoint(eager=True).persist()
 
     def one(s: int):
-        km = KMeans(k=k, seed=s, maxIter=max_iter, tol=tol, featuresCol="_features",
-                    initMode="k-means||", weightCol="_w" if weight else None)
+        km = KMeans(k=k, seed=s, maxIter=max_iter, tol=tol, featuresCol="_features", initMode="k-means||")
+        if weight:
+            km = km.setWeightCol("_w")
         model = km.fit(data)
         return model.summary.trainingCost, [list(map(float, c)) for c in model.clusterCenters()]
 
