@@ -11,7 +11,7 @@ def spark():
     ckpt = tempfile.mkdtemp(prefix="wattframe-test-ckpt-")
     s = build_session("local[4]", app="wattframe-tests", shuffle_partitions=4,
                       extra={"spark.checkpoint.dir": ckpt,
-                             "wattframe.output.dir": ckpt + "/tables"})
+                             "spark.wattframe.output.dir": ckpt + "/tables"})
     s.sparkContext.setCheckpointDir(ckpt)
     yield s
 

@@ -52,10 +52,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Where jobs write their result tables.
 
-    ``wattframe.output.dir`` wins when set; otherwise a ``tables`` folder under
+    ``spark.wattframe.output.dir`` wins when set; otherwise a ``tables`` folder under
     the shared checkpoint folder.
     """
-    root = spark.conf.get("wattframe.output.dir", None)
+    root = spark.conf.get("spark.wattframe.output.dir", None)
     return (root or checkpoint_root(spark) + "/tables").rstrip("/")
 
 
