@@ -62,20 +62,25 @@ def read_csv_log(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
 
 def ingest(spark: SparkSession, raw: DataFrame, name: str = "meter_log",
            date_fmt: str = DATE_FORMAT) -> tuple[DataFrame, DataFrame]:
-    """Write parsed rows partitioned by reading date (and delivered file) and the quarantine.
-
-    Dynamic partition overwrite replaces exactly the (date, file) partitions a
-    run touches: rerunning the same files replaces their rows, while rows of
-    other files for the same date stay.
+    """Write parsed rows as a table partitioned by reading date, and the quarantine.
+
+    ``raw`` is the complete delivery for the dates it covers.  Dynamic
+    partition overwrite replaces exactly the reading dates present in the run,
+    so rerunning over the same files replaces their rows instead of adding
+    them again.  Rows are range-partitioned by (date, meter) first, so each
+    task writes a contiguous block of dates and a date gets few files; a busy
+    date is still split across tasks by meter.  Returns the parsed rows and the
+    quarantined rows as lazy plans.
     """
     root = output_root(spark)
-    parsed = parse_readings(raw, date_fmt=date_fmt).withColumn("read_day", F.to_date("ts"))
-    (parsed.sortWithinPartitions("read_day", "file_seq").write
+    parsed = parse_readings(raw, date_fmt=date_fmt)
+    # An explicit count keeps adaptive execution from merging the write into few tasks.
+    n_tasks = max(spark.sparkContext.defaultParallelism,
+                  int(spark.conf.get("spark.sql.shuffle.partitions")))
+    (parsed.withColumn("read_day", F.to_date("ts"))
+     .repartitionByRange(n_tasks, "read_day", "meter_id").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("read_day", "file_seq").parquet(f"{root}/{name}"))
+     .partitionBy("read_day").parquet(f"{root}/{name}"))
     bad = quarantined(raw, date_fmt)
-    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_seq").parquet(f"{root}/{name}_quarantine"))
-    table = spark.read.parquet(f"{root}/{name}")
-    cols = ["meter_id", "ts", *MEASURES, "region", "file_seq"]
-    return table.select(*cols), spark.read.parquet(f"{root}/{name}_quarantine")
+    bad.coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}_quarantine")
+    return parsed, bad
