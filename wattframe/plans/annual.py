@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattframe.functions.scalars import round_half_even
+from wattframe.operators import arima
 from wattframe.operators import evaluate as ev
 from wattframe.operators import forecast as fc
 from wattframe.operators import timeseries as ts
@@ -215,3 +216,34 @@ def backtest_comparison_series(spark: SparkSession, data_dir: str, history: int
     fcst = backtest_rows(spark, data_dir).select(
         "country", F.col("model").alias("series"), "ds", F.col("yhat").alias("value"))
     return hist.unionByName(actual).unionByName(fcst)
+
+
+# ---------------------------------------------------------------- fitted models
+
+
+def training_part(spark: SparkSession, data_dir: str, horizon: int = HORIZON,
+                  min_history: int = MIN_HISTORY) -> DataFrame:
+    split = ts.holdout_split(gated_series(spark, data_dir, min_history), horizon)
+    return split.where(F.col("split") == "train").select("country", "ds", "y")
+
+
+def forecast_arima(spark: SparkSession, data_dir: str, order=(2, 1, 2)) -> DataFrame:
+    """ARIMA(2,1,2) without drift fitted to every gated training series; 12 months ahead."""
+    return arima.forecast_grouped(training_part(spark, data_dir), KEYS, order=order, model="arima")
+
+
+def forecast_sarima(spark: SparkSession, data_dir: str, order=(1, 1, 1), seasonal=(1, 1, 1, 12)) -> DataFrame:
+    """Seasonal ARIMA (1,1,1)(1,1,1,12) fitted to every gated training series; 12 months ahead."""
+    return arima.forecast_grouped(training_part(spark, data_dir), KEYS, order=order, seasonal=seasonal,
+                                  model="sarima")
+
+
+def annual_backtest_arima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest with ARIMA (last value where a fit fails): errors per country and the fallback flag."""
+    fcst = forecast_arima(spark, data_dir)
+    test = ts.holdout_split(gated_series(spark, data_dir), HORIZON).where(F.col("split") == "test")
+    test = test.select("country", (F.col("pos") - F.col("n") + HORIZON + 1).cast("int").alias("h"), "y")
+    aligned = ev.align_forecasts(test, fcst, KEYS)
+    errs = ev.forecast_errors(aligned, KEYS)
+    flags = aligned.groupBy("country").agg(F.max("used_fallback").alias("used_fallback"))
+    return errs.join(flags, "country")
