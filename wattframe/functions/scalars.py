@@ -29,19 +29,18 @@ def parse_date_time(date_col, time_col, date_fmt: str = "d/M/yyyy") -> Column:
     """Combine a local date text and an ``HH:mm:ss`` text into ``timestamp_ntz``.
 
     Impossible calendar dates (31/11) and times (24:00:00, 12:60:00) give null.
-    The result carries no time zone: it is built from the date plus an offset,
-    so the session zone never shifts a wall-clock reading.
+    The result carries no time zone: it is the date plus an offset, so the
+    session zone never shifts a wall-clock reading.  The time is checked by
+    shape and range on its integer fields, which is much cheaper per row than
+    a formatter.
     """
     d = F.try_to_date(_col(date_col), date_fmt)
     t = _col(time_col)
-    valid_time = t.rlike(TIME_PATTERN) & F.try_to_timestamp(t, F.lit("HH:mm:ss")).isNotNull()
-    offset = F.make_dt_interval(
-        F.lit(0),
-        F.substring(t, 1, 2).try_cast("int"),
-        F.substring(t, 4, 2).try_cast("int"),
-        F.substring(t, 7, 2).try_cast("int"),
-    )
-    return F.when(valid_time & d.isNotNull(), d.cast("timestamp_ntz") + offset)
+    hh = F.substring(t, 1, 2).try_cast("int")
+    mm = F.substring(t, 4, 2).try_cast("int")
+    ss = F.substring(t, 7, 2).try_cast("int")
+    valid_time = t.rlike(TIME_PATTERN) & (hh < 24) & (mm < 60) & (ss < 60)
+    return F.when(valid_time & d.isNotNull(), d.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hh, mm, ss))
 
 
 def year_to_date(year_col) -> Column:

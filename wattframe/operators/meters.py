@@ -57,18 +57,31 @@ def hourly_partials(readings: DataFrame, measures: list[str], key: str = "meter_
 
 
 def _with_meter_means(partials: DataFrame, measures: list[str], key: str) -> DataFrame:
-    w = Window.partitionBy(key)
+    """Adds each measure's meter mean and ``_gap``, the hours to the meter's next occupied hour.
+
+    Both come from one window over the meter's occupied hours (bounded by its
+    time span, not its reading rate).
+    """
+    whole = Window.partitionBy(key).orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ordered = Window.partitionBy(key).orderBy("hour")
     out = partials
     for m in measures:
-        out = out.withColumn(f"{m}_mean", F.sum(f"{m}_sum").over(w) / F.sum(f"{m}_obs").over(w))
-    return out
+        out = out.withColumn(f"{m}_mean", F.sum(f"{m}_sum").over(whole) / F.sum(f"{m}_obs").over(whole))
+    gap = F.timestamp_diff("HOUR", F.col("hour"), F.lead("hour").over(ordered))
+    return out.withColumn("_gap", F.coalesce(gap, F.lit(1)))
 
 
-def dense_hours(partials: DataFrame, key: str = "meter_id") -> DataFrame:
-    """Left-joins every clock hour from each meter's first to last occupied hour."""
-    grid = (partials.groupBy(key).agg(F.min("hour").alias("_lo"), F.max("hour").alias("_hi"))
-            .select(key, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("hour")))
-    return grid.join(partials, [key, "hour"], "left")
+def fill_hours(hourly: DataFrame, key: str, values: dict, empty: dict) -> DataFrame:
+    """Dense hours from occupied ones: each occupied hour also emits the empty hours up to the next.
+
+    ``values`` are the columns of an occupied hour, ``empty`` those of an
+    empty one.  No join with a calendar is needed.
+    """
+    steps = hourly.withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_gap") - 1)))
+    occupied = F.col("_i") == 0
+    cols = [key, (F.col("hour") + F.make_dt_interval(F.lit(0), F.col("_i").cast("int"))).alias("hour")]
+    cols += [F.when(occupied, v).otherwise(empty[name]).alias(name) for name, v in values.items()]
+    return steps.select(*cols)
 
 
 def hourly_imputed_sums(readings: DataFrame, measure: str, key: str = "meter_id") -> DataFrame:
@@ -78,11 +91,8 @@ def hourly_imputed_sums(readings: DataFrame, measure: str, key: str = "meter_id"
         (F.col("n_rows") - F.col(f"{measure}_obs")) * F.col(f"{measure}_mean")
     # A meter without any observed value keeps null sums for its occupied hours.
     y = F.when(F.col(f"{measure}_mean").isNull(), F.lit(None).cast("double")).otherwise(filled)
-    p = p.select(key, "hour", y.alias("y"), "n_rows")
-    dense = dense_hours(p, key)
-    return dense.select(key, "hour",
-                        F.when(F.col("n_rows").isNull(), F.lit(0.0)).otherwise(F.col("y")).alias("y"),
-                        F.coalesce(F.col("n_rows"), F.lit(0)).cast("int").alias("n_rows"))
+    return fill_hours(p, key, {"y": y, "n_rows": F.col("n_rows").cast("int")},
+                      {"y": F.lit(0.0), "n_rows": F.lit(0)})
 
 
 def hourly_imputed_means(readings: DataFrame, measures: list[str], key: str = "meter_id",
@@ -93,15 +103,15 @@ def hourly_imputed_means(readings: DataFrame, measures: list[str], key: str = "m
     rows carry no region.
     """
     p = _with_meter_means(hourly_partials(readings, measures, key, with_region=True), measures, key)
-    cols = []
+    values, empty = {}, {}
     for i, m in enumerate(measures, start=1):
         total = F.coalesce(F.col(f"{m}_sum"), F.lit(0.0)) + \
             (F.col("n_rows") - F.col(f"{m}_obs")) * F.col(f"{m}_mean")
-        cols.append((total / F.col("n_rows")).alias(f"m{i}"))
-    p = p.select(key, "hour", *cols, "region")
-    dense = dense_hours(p, key)
-    return dense.select(key, "hour", *[f"m{i}" for i in range(1, len(measures) + 1)],
-                        F.coalesce(F.col("region"), F.lit(default_region)).alias("region"))
+        values[f"m{i}"] = total / F.col("n_rows")
+        empty[f"m{i}"] = F.lit(None).cast("double")
+    values["region"] = F.coalesce(F.col("region"), F.lit(default_region))
+    empty["region"] = F.lit(default_region)
+    return fill_hours(p, key, values, empty)
 
 
 def day_profiles_complete(hourly: DataFrame, key: str = "meter_id", value: str = "y") -> DataFrame:
