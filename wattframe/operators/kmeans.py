@@ -19,6 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattframe.operators import kmeans_batch
 from wattframe.session import checkpoint_root
 
 
@@ -35,9 +36,17 @@ def standardize_arrays(df: DataFrame, col: str, out: str, width: int) -> DataFra
 
 def fit_kmeans(df: DataFrame, features: str, k: int, n_init: int = 10, seed: int = 42,
                max_iter: int = 300, tol: float = 1e-9, weight: str | None = None,
-               parallelism: int = 4) -> tuple[list[list[float]], float]:
-    """Best of ``n_init`` seeded k-means fits: (centres, within-cluster sum of squares)."""
+               parallelism: int = 4, engine: str = "batched") -> tuple[list[list[float]], float]:
+    """Best of ``n_init`` seeded k-means fits: (centres, within-cluster sum of squares).
+
+    ``engine="batched"`` advances all starts in the same passes over the data
+    (``wattframe.operators.kmeans_batch``); ``"mllib"`` runs one MLlib fit per
+    seed, several at a time.
+    """
     checkpoint_root(df.sparkSession)
+    if engine == "batched":
+        return kmeans_batch.fit(df, features, k, n_init=n_init, seed=seed, max_iter=max_iter, tol=tol,
+                                weight=weight)
     cols = [array_to_vector(F.col(features)).alias("_features")]
     if weight:
         cols.append(F.col(weight).cast("double").alias("_w"))
