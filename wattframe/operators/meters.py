@@ -47,13 +47,20 @@ def impute_with_meter_mean(readings: DataFrame, measure: str, key: str = "meter_
 
 def hourly_partials(readings: DataFrame, measures: list[str], key: str = "meter_id",
                     with_region: bool = False) -> DataFrame:
-    """(key, hour, n_rows, <m>_sum, <m>_obs[, region]) per occupied clock hour."""
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    """(key, hour, n_rows, <m>_sum, <m>_obs[, region]) per occupied clock hour.
+
+    Readings with a null ``ts`` (unparsed) fall into a null hour, dropped here
+    by a condition on an aggregate, which the optimizer cannot move below the
+    aggregation (a condition on the hour itself would be pushed down and parse
+    every timestamp twice).
+    """
+    aggs = [F.count(F.lit(1)).alias("n_rows"), F.count("ts").alias("_parsed")]
     for m in measures:
         aggs += [F.sum(m).alias(f"{m}_sum"), F.count(m).alias(f"{m}_obs")]
     if with_region:
         aggs.append(F.mode("region", deterministic=True).alias("region"))
-    return readings.groupBy(key, clock_hour().alias("hour")).agg(*aggs)
+    return (readings.groupBy(key, clock_hour().alias("hour")).agg(*aggs)
+            .where(F.col("_parsed") > 0).drop("_parsed"))
 
 
 def _with_meter_means(partials: DataFrame, measures: list[str], key: str) -> DataFrame:

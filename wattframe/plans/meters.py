@@ -27,12 +27,13 @@ def raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings(spark: SparkSession, data_dir: str, measures=ml.MEASURES,
-             keep=("region", "file_seq")) -> DataFrame:
-    return ml.parse_readings(raw_log(spark, data_dir), measures, keep=keep)
+             keep=("region", "file_seq"), drop_unparsed: bool = True) -> DataFrame:
+    return ml.parse_readings(raw_log(spark, data_dir), measures, keep=keep, drop_unparsed=drop_unparsed)
 
 
 def hourly_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mt.hourly_imputed_sums(readings(spark, data_dir, [ml.POWER], keep=()), ml.POWER)
+    r = readings(spark, data_dir, [ml.POWER], keep=(), drop_unparsed=False)
+    return mt.hourly_imputed_sums(r, ml.POWER)
 
 
 def day_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,8 @@ def day_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_submeters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mt.hourly_imputed_means(readings(spark, data_dir, ml.SUBMETERS, keep=("region",)), ml.SUBMETERS)
+    r = readings(spark, data_dir, ml.SUBMETERS, keep=("region",), drop_unparsed=False)
+    return mt.hourly_imputed_means(r, ml.SUBMETERS)
 
 
 def submeter_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,11 +36,19 @@ def with_timestamp(raw: DataFrame, date_fmt: str = DATE_FORMAT) -> DataFrame:
 
 
 def parse_readings(raw: DataFrame, measures=MEASURES, date_fmt: str = DATE_FORMAT,
-                   keep: tuple[str, ...] = ("region", "file_seq")) -> DataFrame:
-    """(meter_id, ts, measures as double, kept columns) for rows whose time parses."""
+                   keep: tuple[str, ...] = ("region", "file_seq"), drop_unparsed: bool = True) -> DataFrame:
+    """(meter_id, ts, measures as double, kept columns) for rows whose time parses.
+
+    With ``drop_unparsed=False`` rows whose time does not parse stay, with a
+    null ``ts``, for callers that group by time and drop the null group after
+    aggregating: a filter on ``ts`` would be pushed below the projection and
+    parse every timestamp twice.
+    """
     parsed = with_timestamp(raw.select("meter_id", "read_date", "read_time", *measures,
                                        *[k for k in keep if k in raw.columns]), date_fmt)
-    return parsed.where(F.col("ts").isNotNull()).select(
+    if drop_unparsed:
+        parsed = parsed.where(F.col("ts").isNotNull())
+    return parsed.select(
         "meter_id", "ts", *[to_measure(m).alias(m) for m in measures],
         *[k for k in keep if k in raw.columns])
 
@@ -67,18 +75,16 @@ def ingest(spark: SparkSession, raw: DataFrame, name: str = "meter_log",
     ``raw`` is the complete delivery for the dates it covers.  Dynamic
     partition overwrite replaces exactly the reading dates present in the run,
     so rerunning over the same files replaces their rows instead of adding
-    them again.  Rows are range-partitioned by (date, meter) first, so each
-    task writes a contiguous block of dates and a date gets few files; a busy
-    date is still split across tasks by meter.  Returns the parsed rows and the
-    quarantined rows as lazy plans.
+    them again.  Deliveries are daily files, so an input split already holds
+    about one reading date: rows are only sorted by date within each split and
+    written without a shuffle of the raw log; late rows add small files to
+    older dates.  Returns the parsed rows and the quarantined rows as lazy
+    plans.
     """
     root = output_root(spark)
     parsed = parse_readings(raw, date_fmt=date_fmt)
-    # An explicit count keeps adaptive execution from merging the write into few tasks.
-    n_tasks = max(spark.sparkContext.defaultParallelism,
-                  int(spark.conf.get("spark.sql.shuffle.partitions")))
     (parsed.withColumn("read_day", F.to_date("ts"))
-     .repartitionByRange(n_tasks, "read_day", "meter_id").write
+     .sortWithinPartitions("read_day").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("read_day").parquet(f"{root}/{name}"))
     bad = quarantined(raw, date_fmt)
