@@ -60,7 +60,10 @@ def encode_labels(df: DataFrame, cols: list[str], codes: DataFrame | None = None
     The join matches null to the null entry.  Adaptive execution broadcasts the
     small dictionaries at runtime; a large one (free text) is shuffle-joined.
     """
-    codes = codes if codes is not None else label_codes(df, cols)
+    if codes is None:
+        checkpoint_root(df.sparkSession)
+        # Read once per text column below: materialized once.
+        codes = label_codes(df, cols).checkpoint(eager=True)
     out = df
     for c in cols:
         d = codes.where(F.col("column_name") == c).select(
@@ -69,23 +72,27 @@ def encode_labels(df: DataFrame, cols: list[str], codes: DataFrame | None = None
     return out
 
 
-def median_impute(df: DataFrame, cols: list[str], suffix: str = "_imputed") -> DataFrame:
-    """``<col>_imputed``: the value, or the exact column median where it is null."""
+def median_impute(df: DataFrame, cols: list[str], suffix: str = "_imputed",
+                  stats_from: DataFrame | None = None) -> DataFrame:
+    """``<col>_imputed``: the value, or the exact column median where it is null.
+
+    Medians come from ``stats_from`` when given (the same rows before joins
+    that do not change them), else from ``df``.
+    """
     checkpoint_root(df.sparkSession)
-    med = exact_percentiles(df, cols, [0.5])
+    med = exact_percentiles(stats_from if stats_from is not None else df, cols, [0.5])
     return df.withColumns({
         f"{c}{suffix}": F.coalesce(F.col(c).cast("double"), F.lit(med[c][0.5]).cast("double")) for c in cols})
 
 
 def preprocess(df: DataFrame, as_of: str, with_payment: bool = True) -> DataFrame:
     """Tenure, payment status, label codes of text columns, median-imputed numeric features."""
-    out = add_tenure(df, as_of)
+    base = add_tenure(df, as_of)
     if with_payment:
-        out = add_payment_status(out)
-    text = string_columns(out)
-    out = encode_labels(out, text)
-    feats = [c for c in numeric_columns(out) if not c.endswith("_encoded")]
-    return median_impute(out, feats)
+        base = add_payment_status(base)
+    text = string_columns(base)
+    feats = numeric_columns(base)
+    return median_impute(encode_labels(base, text), feats, stats_from=base)
 
 
 def describe(df: DataFrame, cols: list[str]) -> DataFrame:
