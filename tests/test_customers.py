@@ -104,3 +104,14 @@ def test_approx_medians_within_rank_error(spark, data_root):
 def test_upload_must_be_csv(spark, tmp_path):
     with pytest.raises(ValueError):
         plans.load_upload(spark, str(tmp_path / "customers.xlsx"))
+
+
+def test_tier_summary_on_six_customers(spark, table_dir):
+    d = table_dir(customer_profiles=six(spark))
+    got = {r.cluster_label: r for r in plans.tier_segment_summary(spark, d).collect()}
+    assert {k: v.n for k, v in got.items()} == {"Low Consumption": 2, "Middle Consumption": 3, "High Consumption": 1}
+    assert got["Low Consumption"].mean_consumption == 3.0
+    assert got["Middle Consumption"].mean_consumption == 11.0
+    assert got["Low Consumption"].late_percentage == 50.0
+    assert got["Middle Consumption"].late_percentage == 0.0
+    assert got["High Consumption"].late_percentage == 100.0

@@ -50,7 +50,8 @@ def prepare(df: DataFrame, as_of: str = AS_OF) -> DataFrame:
         *[F.col(f"{c}_imputed") for c in FEATURES])
 
 
-def tiers(df: DataFrame, as_of: str = AS_OF, k: int = 3, n_init: int = 10, seed: int = 42) -> DataFrame:
+def tiers(df: DataFrame, as_of: str = AS_OF, k: int = 3, n_init: int = 10, seed: int = 42,
+          keep: tuple[str, ...] = ()) -> DataFrame:
     """Cluster imputed daily consumption (standardized) into ``k`` tiers, numbered by centre.
 
     Distinct values are clustered with their counts as weights, so repeated
@@ -58,7 +59,7 @@ def tiers(df: DataFrame, as_of: str = AS_OF, k: int = 3, n_init: int = 10, seed:
     by the midpoints between sorted centres, applied as a column expression.
     """
     col = cu.CONSUMPTION
-    imputed = cu.median_impute(df.select("user_id", col), [col])
+    imputed = cu.median_impute(df.select("user_id", col, *keep), [col])
     x = F.col(f"{col}_imputed")
     st = imputed.agg(F.avg(x).alias("m"), F.stddev_pop(x).alias("s")).collect()[0]
     m, s = st["m"] or 0.0, st["s"] or 0.0
@@ -75,7 +76,7 @@ def tiers(df: DataFrame, as_of: str = AS_OF, k: int = 3, n_init: int = 10, seed:
     out = scaled.withColumn("cluster", cluster.cast("int"))
     label = F.element_at(names, F.col("cluster") + 1) if names is not None else F.concat(
         F.lit("Tier "), F.col("cluster").cast("string"))
-    return out.select("user_id", col, "cluster", label.alias("cluster_label"))
+    return out.select("user_id", col, *keep, "cluster", label.alias("cluster_label"))
 
 
 # ---------------------------------------------------------------- queries
@@ -161,3 +162,19 @@ def segment_age_histogram(spark: SparkSession, data_dir: str, width: int = 10) -
 def segment_marital_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each exact marital status text per segment."""
     return cu.segment_crosstab(segmented(spark, data_dir), "segment", "marital_status")
+
+
+
+def tier_segment_summary(spark: SparkSession, data_dir: str, k: int = 3, n_init: int = 10) -> DataFrame:
+    """Per consumption tier: customers, mean raw consumption and share of late payers.
+
+    The tier reports of the segmentation job, with the k-means tiers as the
+    segment: size counts rows (repeated ids included), the mean uses the raw
+    consumption, and late payers have negative days to payment.
+    """
+    t = tiers(customers(spark, data_dir), k=k, n_init=n_init, keep=(cu.PAYMENT_DAYS,))
+    t = cu.add_payment_status(t)
+    return t.groupBy("cluster", "cluster_label").agg(
+        F.count("user_id").alias("n"), F.avg(cu.CONSUMPTION).alias("mean_consumption"),
+        (F.lit(100.0) * F.count(F.when(F.col("payment_status") == "Late", 1)) / F.count("user_id"))
+        .alias("late_percentage"))
