@@ -16,7 +16,7 @@ from wattframe.functions.labels import QUADRANT_LABELS, quadrant_label
 from wattframe.functions.scalars import customer_tenure, payment_status
 from wattframe.operators.quantiles import column_summary, exact_percentiles
 from wattframe.operators.ranking import dense_codes
-from wattframe.session import checkpoint_root
+from wattframe.session import checkpoint_root, materialize
 
 ID = "user_id"
 CONSUMPTION = "average_daily_consumption"
@@ -63,7 +63,7 @@ def encode_labels(df: DataFrame, cols: list[str], codes: DataFrame | None = None
     if codes is None:
         checkpoint_root(df.sparkSession)
         # Read once per text column below: materialized once.
-        codes = label_codes(df, cols).checkpoint(eager=True)
+        codes = materialize(label_codes(df, cols), "label_codes")
     out = df
     for c in cols:
         d = codes.where(F.col("column_name") == c).select(

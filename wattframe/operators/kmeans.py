@@ -20,18 +20,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattframe.operators import kmeans_batch
-from wattframe.session import checkpoint_root
+from wattframe.session import checkpoint_root, materialize
 
 
 def standardize_arrays(df: DataFrame, col: str, out: str, width: int) -> DataFrame:
-    """Slot-wise (x - mean) / population std over all rows; a constant slot becomes 0."""
-    stats = df.agg(*[F.avg(F.col(col)[i]).alias(f"m{i}") for i in range(width)],
-                   *[F.stddev_pop(F.col(col)[i]).alias(f"s{i}") for i in range(width)]).collect()[0]
-    means = [stats[f"m{i}"] or 0.0 for i in range(width)]
-    stds = [stats[f"s{i}"] or 0.0 for i in range(width)]
-    cells = [F.when(F.lit(stds[i]) > 0, (F.col(col)[i] - F.lit(means[i])) / F.lit(stds[i])).otherwise(F.lit(0.0))
-             for i in range(width)]
-    return df.withColumn(out, F.array(*cells))
+    """Slot-wise (x - mean) / population std over all rows; a constant slot becomes 0.
+
+    The statistics are one grouped aggregate over (slot, value) pairs, giving
+    ``width`` rows for the driver.
+    """
+    cells = df.select(F.posexplode(col).alias("slot", "v"))
+    stats = {r["slot"]: (r["m"], r["s"]) for r in
+             cells.groupBy("slot").agg(F.avg("v").alias("m"), F.stddev_pop("v").alias("s")).collect()}
+    means = [(stats.get(i, (0.0, 0.0))[0] or 0.0) for i in range(width)]
+    stds = [(stats.get(i, (0.0, 0.0))[1] or 0.0) for i in range(width)]
+    m_arr = F.array(*[F.lit(float(x)) for x in means])
+    s_arr = F.array(*[F.lit(float(x)) for x in stds])
+    scaled = F.transform(F.col(col), lambda x, i: F.when(s_arr[i] > 0, (x - m_arr[i]) / s_arr[i]).otherwise(F.lit(0.0)))
+    return df.withColumn(out, scaled)
 
 
 def fit_kmeans(df: DataFrame, features: str, k: int, n_init: int = 10, seed: int = 42,
@@ -50,7 +56,7 @@ def fit_kmeans(df: DataFrame, features: str, k: int, n_init: int = 10, seed: int
     cols = [array_to_vector(F.col(features)).alias("_features")]
     if weight:
         cols.append(F.col(weight).cast("double").alias("_w"))
-    data = df.select(*cols).checkpoint(eager=True).persist()
+    data = materialize(df.select(*cols), "kmeans_features").persist()
 
     def one(s: int):
         km = KMeans(k=k, seed=s, maxIter=max_iter, tol=tol, featuresCol="_features", initMode="k-means||")

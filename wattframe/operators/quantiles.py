@@ -18,6 +18,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattframe.session import materialize
+
 
 def _long(df: DataFrame, cols: list[str]) -> DataFrame:
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols])
@@ -32,8 +34,9 @@ def exact_percentiles(df: DataFrame, cols: list[str], probs: list[float],
     n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = _long(df, cols).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("cnt"))
     ranged = (counted.repartitionByRange(n_parts, "column_name", "v")
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+              .withColumn("_pid", F.spark_partition_id()))
+    # _pid is kept as a column, so the written copy keeps each value's range partition.
+    ranged = materialize(ranged, "percentile_ranges")
     per_part = ranged.groupBy("_pid", "column_name").agg(F.sum("cnt").alias("_tot")).collect()
     # Driver-side bookkeeping over one row per (range partition, column).
     n = {c: 0 for c in cols}

@@ -14,7 +14,7 @@ from wattframe.functions.labels import intensity_label, peak_hour_label
 from wattframe.functions.scalars import peak_hour, round_half_even
 from wattframe.operators import meters as mt
 from wattframe.operators.segments import cluster_days, projection
-from wattframe.session import checkpoint_root
+from wattframe.session import checkpoint_root, materialize
 from wattframe.sources import meter_log as ml
 from wattframe.sources.tables import read_table, write_result
 
@@ -106,7 +106,7 @@ def load_shape_segmentation(spark: SparkSession, data_dir: str, k: int = LOAD_SH
     if not 2 <= k <= 8:
         raise ValueError("k must be between 2 and 8")
     checkpoint_root(spark)
-    days = day_profiles(spark, data_dir).checkpoint(eager=True)
+    days = materialize(day_profiles(spark, data_dir), "load_shape_days")
     assigned, profiles = cluster_days(days, 24, k, n_init=n_init)
     prof = spark.createDataFrame(
         [(c, p, n) for c, p, n in profiles], "cluster int, profile array<double>, n_days long").select(
@@ -162,7 +162,7 @@ def submeter_segmentation(spark: SparkSession, data_dir: str, k: int = SUBMETER_
     if not 2 <= k <= 4:
         raise ValueError("k must be between 2 and 4")
     checkpoint_root(spark)
-    days = mt.submeter_days(hourly_submeters(spark, data_dir)).checkpoint(eager=True)
+    days = materialize(mt.submeter_days(hourly_submeters(spark, data_dir)), "submeter_days")
     assigned, profiles = cluster_days(days, 72, k, n_init=n_init)
     prof = spark.createDataFrame(
         [(c, p, n) for c, p, n in profiles], "cluster int, profile array<double>, n_days long").select(

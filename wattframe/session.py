@@ -64,12 +64,16 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/wattframe-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back, cutting lineage.
-
-    Used before iterative work (k-means restarts, model training) so that a
-    lost executor recomputes from the written table, not from the raw scan.
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in the shared checkpoint folder and read it back, cutting lineage.
+
+    Used before work that reads a result several times (k-means passes, model
+    epochs, reports over the same days): the plan runs once, and a lost
+    executor re-reads the written files instead of recomputing from the raw
+    scan.  Unlike ``Dataset.checkpoint``, the plan is not computed a second
+    time to write the checkpoint.
     """
+    spark = df.sparkSession
     path = fresh_path(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
