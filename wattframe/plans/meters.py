@@ -7,7 +7,7 @@ reports are computed from that hourly table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattframe.functions.labels import intensity_label, peak_hour_label
@@ -197,34 +197,68 @@ def cluster_profile_cells(spark: SparkSession, data_dir: str) -> DataFrame:
                         (F.col("slot") % 24).cast("int").alias("hour"), "value")
 
 
+def _per_meter_power(r, by=("meter_id",)):
+    """Mergeable power statistics per meter (and group): n, mean, M2, min, max.
+
+    Readings are combined map-side per meter before any join, so a meter that
+    delivers a third of all rows costs one small row per group downstream.
+    """
+    p = F.col(ml.POWER)
+    return r.groupBy(*by).agg(
+        F.count(p).alias("_n"), F.avg(p).alias("_mean"), (F.var_pop(p) * F.count(p)).alias("_m2"),
+        F.min(p).alias("_min"), F.max(p).alias("_max"), F.count(F.lit(1)).alias("_rows"))
+
+
+def _merge_moments(parts, group: str):
+    """Per ``group``: count, mean, sample std, min and max from per-part moments (Chan et al.)."""
+    w = Window.partitionBy(group)
+    total = F.sum("_n").over(w)
+    mean = F.sum(F.col("_n") * F.col("_mean")).over(w) / total
+    spread = parts.where(F.col("_n") > 0).withColumn("_gmean", mean)
+    dev = F.col("_m2") + F.col("_n") * (F.col("_mean") - F.col("_gmean")) ** 2
+    return spread.groupBy(group).agg(
+        F.sum("_n").alias("n"), F.first("_gmean").alias("mean"),
+        F.when(F.sum("_n") > 1, F.sqrt(F.sum(dev) / (F.sum("_n") - 1))).alias("std"),
+        F.min("_min").alias("min"), F.max("_max").alias("max"))
+
+
 def income_class_power_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active-power mean, std, min and max per household income class (2 decimals)."""
-    r = readings(spark, data_dir, [ml.POWER], keep=()).where(F.col(ml.POWER).isNotNull())
+    r = readings(spark, data_dir, [ml.POWER], keep=())
     meters = read_table(spark, data_dir, "meters", ["meter_id", "income_category"])
-    j = r.join(meters, "meter_id").where(F.col("income_category").isNotNull())
-    p = F.col(ml.POWER)
-    return j.groupBy("income_category").agg(
-        round_half_even(F.avg(p), 2).alias("mean"), round_half_even(F.stddev_samp(p), 2).alias("std"),
-        round_half_even(F.min(p), 2).alias("min"), round_half_even(F.max(p), 2).alias("max"),
-        F.count(F.lit(1)).alias("n"))
+    parts = _per_meter_power(r).join(meters, "meter_id").where(F.col("income_category").isNotNull())
+    stats = _merge_moments(parts, "income_category")
+    return stats.select(
+        "income_category", round_half_even("mean", 2).alias("mean"), round_half_even("std", 2).alias("std"),
+        round_half_even("min", 2).alias("min"), round_half_even("max", 2).alias("max"), F.col("n").cast("long"))
 
 
 def region_income_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reading region: mean power, row-weighted mean income and number of income classes."""
     r = readings(spark, data_dir, [ml.POWER], keep=("region",)).where(F.col("region").isNotNull())
+    parts = _per_meter_power(r, ("region", "meter_id"))
     meters = read_table(spark, data_dir, "meters", ["meter_id", "income_monthly", "income_category"])
-    j = r.join(meters, "meter_id", "left")
+    j = parts.join(meters, "meter_id", "left")
+    with_income = F.col("income_monthly").isNotNull()
     return j.groupBy("region").agg(
-        F.avg(ml.POWER).alias("mean_power"), F.avg("income_monthly").alias("mean_income"),
+        (F.sum(F.col("_n") * F.col("_mean")) / F.sum("_n")).alias("mean_power"),
+        (F.sum(F.when(with_income, F.col("_rows") * F.col("income_monthly")))
+         / F.sum(F.when(with_income, F.col("_rows")))).alias("mean_income"),
         F.count_distinct("income_category").alias("n_income_classes"))
 
 
 def readings_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count, time range and the distinct regions and income classes of the log."""
+    """Row count, time range and the distinct regions and income classes of the log.
+
+    Readings are first reduced per (meter, region); the final one-row
+    aggregate keeps sets bounded by the number of distinct regions and classes.
+    """
     r = readings(spark, data_dir, [], keep=("region",))
+    per = r.groupBy("meter_id", "region").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("ts").alias("_first"), F.max("ts").alias("_last"))
     meters = read_table(spark, data_dir, "meters", ["meter_id", "income_category"])
-    j = r.join(meters, "meter_id", "left")
+    j = per.join(meters, "meter_id", "left")
     return j.agg(
-        F.count(F.lit(1)).alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.sum("_rows").alias("n_rows"), F.min("_first").alias("first_ts"), F.max("_last").alias("last_ts"),
         F.array_join(F.array_sort(F.collect_set("region")), ", ").alias("regions"),
         F.array_join(F.array_sort(F.collect_set("income_category")), ", ").alias("income_categories"))
