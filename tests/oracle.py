@@ -1,4 +1,4 @@
-"""Compare a Spark query with reference SQL run by DuckDB over the same Parquet tables."""
+"""Compare a Spark query with SQL that states its result, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
