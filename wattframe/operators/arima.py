@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import wattframe.operators.arima as _self
+from wattframe.session import materialize
 
 
 def _poly_mul(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -190,4 +191,11 @@ def forecast_grouped(train: DataFrame, keys: list[str], order=(2, 1, 2), seasona
                     "yhat": fut.astype(float), "used_fallback": [fb] * horizon})
         return pd.DataFrame(out)
 
-    return train.select(*keys, "ds", "y").groupBy(*keys).applyInPandas(fit, schema)
+    # Fits are CPU-heavy while their input is small, so adaptive execution would
+    # merge all series into one task.  The series are written once (which also
+    # cuts the lineage of the upsampling) and hash-partitioned with an explicit
+    # count, which is kept as is; the grouping reuses that partitioning.
+    spark = train.sparkSession
+    n_parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    series = materialize(train.select(*keys, "ds", "y"), "arima_series")
+    return series.repartition(n_parts, *keys).groupBy(*keys).applyInPandas(fit, schema)
