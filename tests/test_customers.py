@@ -115,3 +115,21 @@ def test_tier_summary_on_six_customers(spark, table_dir):
     assert got["Low Consumption"].late_percentage == 50.0
     assert got["Middle Consumption"].late_percentage == 0.0
     assert got["High Consumption"].late_percentage == 100.0
+
+
+def test_approx_describe_within_rank_error(spark, data_root):
+    import os
+    d = os.path.join(data_root, "sf0.01")
+    got = {r.column_name: r for r in plans.approx_customer_describe(spark, d).collect()}
+    raw = plans.customers(spark, d).select(*plans.DESCRIBE_COLUMNS).toPandas()
+    for col in plans.DESCRIBE_COLUMNS:
+        vals = np.sort(raw[col].dropna().to_numpy(dtype=float))
+        n = len(vals)
+        r = got[col]
+        assert r.count == n and r.min == vals[0] and r.max == vals[-1]
+        assert r.mean == pytest.approx(vals.mean(), rel=1e-9)
+        for p, q in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            lo = np.searchsorted(vals, q, "left")
+            hi = np.searchsorted(vals, q, "right")
+            exact = p * (n - 1)
+            assert lo - 0.01 * n <= exact <= hi + 0.01 * n
