@@ -126,7 +126,7 @@ def test_approx_describe_within_rank_error(spark, data_root):
         vals = np.sort(raw[col].dropna().to_numpy(dtype=float))
         n = len(vals)
         r = got[col]
-        assert r.count == n and r.min == vals[0] and r.max == vals[-1]
+        assert r["count"] == n and r["min"] == vals[0] and r["max"] == vals[-1]
         assert r.mean == pytest.approx(vals.mean(), rel=1e-9)
         for p, q in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
             lo = np.searchsorted(vals, q, "left")
