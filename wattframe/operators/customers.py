@@ -133,7 +133,7 @@ def segment_share(df: DataFrame, segment: str, category: str, id_col: str = ID)
     # The window runs over the aggregated pairs only (segments x categories).
     total = F.sum("n").over(Window.partitionBy("segment"))
     return (pairs.withColumn("total", total)
-            .withColumn("percentage", F.lit(100.0) * F.col("n") / F.col("total")))
+            .withColumn("percentage", F.try_divide(F.lit(100.0) * F.col("n"), F.col("total"))))
 
 
 def segment_histogram(df: DataFrame, segment: str, col: str, width: int = 10) -> DataFrame:

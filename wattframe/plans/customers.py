@@ -176,5 +176,5 @@ def tier_segment_summary(spark: SparkSession, data_dir: str, k: int = 3, n_init:
     t = cu.add_payment_status(t)
     return t.groupBy("cluster", "cluster_label").agg(
         F.count("user_id").alias("n"), F.avg(cu.CONSUMPTION).alias("mean_consumption"),
-        (F.lit(100.0) * F.count(F.when(F.col("payment_status") == "Late", 1)) / F.count("user_id"))
+        F.try_divide(F.lit(100.0) * F.count(F.when(F.col("payment_status") == "Late", 1)), F.count("user_id"))
         .alias("late_percentage"))
