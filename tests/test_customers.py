@@ -133,3 +133,15 @@ def test_approx_describe_within_rank_error(spark, data_root):
             hi = np.searchsorted(vals, q, "right")
             exact = p * (n - 1)
             assert lo - 0.01 * n <= exact <= hi + 0.01 * n
+
+
+def test_segment_csv_upload(spark, tmp_path):
+    path = str(tmp_path / "customers.csv")
+    six(spark).drop("customer_since").coalesce(1).write.option("header", True).csv(path)
+    out = plans.segment_upload(spark, path)
+    tiers = {r.user_id: r.cluster_label for r in out["tiers"].collect()}
+    assert tiers[5] == "High Consumption" and tiers[1] == "Low Consumption"
+    quads = {r.user_id: r.cluster_label[:9] for r in out["quadrants"].collect()}
+    assert quads == {1: "Cluster 1", 2: "Cluster 3", 3: "Cluster 1", 4: "Cluster 2", 5: "Cluster 4", 6: "Cluster 4"}
+    with pytest.raises(ValueError):
+        plans.segment_upload(spark, str(tmp_path / "customers.txt"))

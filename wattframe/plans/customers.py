@@ -178,3 +178,17 @@ def tier_segment_summary(spark: SparkSession, data_dir: str, k: int = 3, n_init:
         F.count("user_id").alias("n"), F.avg(cu.CONSUMPTION).alias("mean_consumption"),
         F.try_divide(F.lit(100.0) * F.count(F.when(F.col("payment_status") == "Late", 1)), F.count("user_id"))
         .alias("late_percentage"))
+
+
+def segment_upload(spark: SparkSession, path: str, k: int = 3, n_init: int = 10) -> dict[str, DataFrame]:
+    """Segment an uploaded customer CSV: tiers and median quadrants, each written as a table.
+
+    Uploads not named ``*.csv`` are rejected and the key and feature columns
+    are checked before any job runs.
+    """
+    df = load_upload(spark, path)
+    tiered = write_result(tiers(df, k=k, n_init=n_init), spark, "upload_tier_segmentation")
+    seg = cu.quadrant_segments(df).select("user_id", cu.CONSUMPTION, cu.AREA, "median_consumption",
+                                          "median_area", "cluster_label")
+    quadrants = write_result(seg, spark, "upload_quadrant_segmentation")
+    return {"tiers": tiered, "quadrants": quadrants}
