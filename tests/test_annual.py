@@ -1,7 +1,6 @@
 """Monthly backtest on hand-derived series."""
 
 import pytest
-from pyspark.sql import Row
 
 from wattframe.plans import annual
 

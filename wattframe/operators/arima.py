@@ -15,7 +15,6 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 import wattframe.operators.arima as _self
 from wattframe.session import materialize

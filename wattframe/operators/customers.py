@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from wattframe.functions.labels import QUADRANT_LABELS, quadrant_label
+from wattframe.functions.labels import quadrant_label
 from wattframe.functions.scalars import customer_tenure, payment_status
 from wattframe.operators.quantiles import column_summary, exact_percentiles
 from wattframe.operators.ranking import dense_codes
@@ -144,6 +144,3 @@ def segment_histogram(df: DataFrame, segment: str, col: str, width: int = 10) ->
 
 def segment_crosstab(df: DataFrame, segment: str, col: str) -> DataFrame:
     return df.groupBy(F.col(segment).alias("segment"), F.col(col).alias(col)).agg(F.count(F.lit(1)).alias("n"))
-
-
-__all__ = ["QUADRANT_LABELS"]
