@@ -145,3 +145,11 @@ def test_segment_csv_upload(spark, tmp_path):
     assert quads == {1: "Cluster 1", 2: "Cluster 3", 3: "Cluster 1", 4: "Cluster 2", 5: "Cluster 4", 6: "Cluster 4"}
     with pytest.raises(ValueError):
         plans.segment_upload(spark, str(tmp_path / "customers.txt"))
+
+
+def test_large_dictionary_path_matches_broadcast_path(spark):
+    df = six(spark)
+    small = {r.user_id: r.marital_status_encoded for r in cu.encode_labels(df, ["marital_status"]).collect()}
+    large = {r.user_id: r.marital_status_encoded
+             for r in cu.encode_labels(df, ["marital_status"], broadcast_rows=0).collect()}
+    assert small == large == {1: 2, 2: 1, 3: 1, 4: 0, 5: 2, 6: 3}

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wattframe.functions.labels import peak_hour_group
 from wattframe.functions.scalars import peak_hour
+from wattframe.session import materialize
 
 
 DEFAULT_REGION = "Jawa"  # region given to an hour without a recorded region
@@ -31,15 +32,22 @@ def meter_means(readings: DataFrame, measures: list[str], key: str = "meter_id")
     return readings.groupBy(key).agg(*[F.avg(m).alias(f"{m}_mean") for m in measures])
 
 
-def impute_with_meter_mean(readings: DataFrame, measure: str, key: str = "meter_id") -> DataFrame:
+BROADCAST_METER_ROWS = 2_000_000
+
+
+def impute_with_meter_mean(readings: DataFrame, measure: str, key: str = "meter_id",
+                           broadcast_rows: int = BROADCAST_METER_ROWS) -> DataFrame:
     """Row-level imputation: missing values become the meter's mean.
 
-    The per-meter means are one row per meter; adaptive execution turns the
-    join into a broadcast when their measured size is small and otherwise
-    splits a skewed meter's partition.
+    The per-meter means (one row per meter) are written once and counted; they
+    are broadcast when that count is within ``broadcast_rows``, so the readings
+    are never shuffled and a meter with a third of all rows costs nothing
+    extra.  Beyond it the join is a shuffle join, where adaptive execution
+    splits the busy meter's partition.
     """
-    means = meter_means(readings, [measure], key)
-    return (readings.join(means, key, "left")
+    means = materialize(meter_means(readings, [measure], key), "meter_means")
+    side = F.broadcast(means) if means.count() <= broadcast_rows else means
+    return (readings.join(side, key, "left")
             .withColumn("was_missing", F.col(measure).isNull())
             .withColumn(measure, F.coalesce(F.col(measure), F.col(f"{measure}_mean")))
             .drop(f"{measure}_mean"))
