@@ -144,3 +144,16 @@ def test_ingest_rerun_replaces(spark):
     assert spark.read.parquet(f"{output_root(spark)}/ingest_rerun_test_quarantine").count() == 1
     assert {str(r.read_day) for r in table.select("read_day").collect()} == {"2024-01-01", "2024-01-02"}
     assert table.where(F.col("ts").isNull()).count() == 0
+
+
+def test_region_profiles_cover_every_complete_day(spark, data_root):
+    import os
+
+    from wattframe.plans import meters as mplans
+    from wattframe.plans import regions
+    d = os.path.join(data_root, "sf0.001")
+    rows = regions.load_shape_region_profiles(spark, d).collect()
+    assert sum(r.n_days for r in rows) == mplans.day_profiles(spark, d).count()
+    for r in rows:
+        assert r.peak_hour == r.profile.index(max(r.profile))
+        assert len(r.profile) == 24
