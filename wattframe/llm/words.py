@@ -37,6 +37,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers[0]) < n:
@@ -56,6 +59,20 @@ def _spans_hash(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((total[ends] - total[starts]) * down[starts])
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of the bytes of every span."""
+    return _spans_hash(_BYTES[data], starts, ends)
+
+
+def lowered(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with ASCII and Latin-1 letters in lower case; every character keeps its length."""
+    out = _LOWER[data]
+    after = np.flatnonzero(data[:-1] == 0xC3) + 1
+    letters = data[after]
+    out[after] += np.where((letters <= 0x9E) & (letters != 0x97), 0x20, 0).astype(np.uint8)
+    return out
+
+
 @dataclass
 class Words:
     """Words of a slice of texts: byte spans, hashes, and the first word of every row."""
@@ -72,7 +89,7 @@ class Words:
 
     def beginnings(self, n: int) -> np.ndarray:
         """Hash of the first ``n`` bytes of every word."""
-        return _spans_hash(_BYTES[self.data], self.starts, np.minimum(self.ends, self.starts + n))
+        return hash_spans(self.data, self.starts, np.minimum(self.ends, self.starts + n))
 
     def windows(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of every window of ``n`` words that lies within one text."""
@@ -100,7 +117,7 @@ def split_words(column: pa.Array, separators: np.ndarray = SPACES) -> Words:
     first_byte[1:] &= ~inside[:-1] | edge[1:-1]
     last_byte[:-1] &= ~inside[1:] | edge[1:-1]
     starts, ends = np.flatnonzero(first_byte), np.flatnonzero(last_byte) + 1
-    return Words(data, starts, ends, np.searchsorted(starts, offsets), _spans_hash(_BYTES[data], starts, ends))
+    return Words(data, starts, ends, np.searchsorted(starts, offsets), hash_spans(data, starts, ends))
 
 
 def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
