@@ -9,8 +9,8 @@ In unigram models an arc weighs minus the score of its piece.  In merge-based mo
 weigh nothing, but two pieces may follow each other only if merging their joined text gives back
 just these two; exactly one path is then left, the one that merging the whole text would give.
 
-No piece crosses the start of a word, so each word is a lattice of its own and repeated words are
-looked up.  Null texts have null pieces; empty texts have none.  Decoding gives back the text,
+No piece crosses the start of a word or the sign after it, so each word is a lattice of its own and
+repeated words are looked up.  Null texts have null pieces; empty texts have none.  Decoding gives back the text,
 except that the mark character itself (U+2581) comes back as a space.
 """
 
@@ -30,6 +30,7 @@ from wattframe.sources.tables import read_table
 
 MARK = "\u2581"
 MODEL_FILE = "piece_bpe_32k.model"
+LETTER, SIGN = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]", r"[!-/:-@\[-^`{-~]"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER, BYTE = 1, 2, 3, 4, 6
 MOST_WORDS = 400_000  # words looked up per process before the table starts anew
@@ -87,6 +88,7 @@ class Transducer(dict):
             elif kind == BYTE:
                 self.bytes[int(text[3:5], 16)] = number
                 self.output[-1] = bytes([int(text[3:5], 16)])
+        self.beginnings = {p[:n]: False for p in self.ids for n in range(1, len(p))} | dict.fromkeys(self.ids, True)
         self.longest = max(map(len, self.ids), default=1)
         self.floor = min(self.scores, default=0.0) - 10
         self.pairs: dict[tuple[str, str], bool] = {}
@@ -94,7 +96,10 @@ class Transducer(dict):
         if inner:
             raise ValueError("models with pieces of several words are not supported")
         alone = "".join(c for c in "\n\r\t" if not any(c in p for p in self.ids))
-        self.words = re.compile(f"{MARK}*[^{MARK}{alone}]+|{MARK}+" + (f"|[{alone}]" if alone else ""))
+        words = f"{MARK}*[^{MARK}{alone}]+|{MARK}+" + (f"|[{alone}]" if alone else "")
+        if not any(re.search(LETTER + SIGN, p) for p in self.ids):  # then a text can also be cut there
+            words = f"{MARK}*{LETTER}+(?={SIGN})|{words}"
+        self.words = re.compile(words)
 
     def merged(self, text: str) -> list[str]:
         """``text`` after merging neighbours by score, the best and leftmost pair first."""
@@ -120,30 +125,46 @@ class Transducer(dict):
 
     def path(self, word: str) -> list[str]:
         """Pieces on the shortest path through the lattice of a normalised word."""
-        reached: list[tuple[float, int] | None] = [(0.0, 0)] + [None] * len(word)
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                if reached[start] is None:
-                    continue
-                piece = word[start:end]
-                number = self.ids.get(piece)
-                if number is None and end - start > 1:
-                    continue
-                if self.kind == BPE:
-                    if not self.follows(word[reached[start][1]:start], piece):
-                        continue
-                    weight = 0.0
-                else:
-                    weight = -self.scores[number] if number is not None else -self.floor
-                if reached[end] is None or reached[start][0] + weight < reached[end][0]:
-                    reached[end] = reached[start][0] + weight, start
+        last = self._only_path(word) if self.kind == BPE else self._best_path(word)
         out, end = [], len(word)
         while end:
-            start = reached[end][1]
-            out.append(word[start:end])
-            end = start
+            out.append(last[end])
+            end -= len(last[end])
         return out[::-1]
 
+    def _only_path(self, word: str) -> list[str]:
+        """Last piece of the single path to every position, all arcs weighing nothing."""
+        size = len(word)
+        last: list[str | None] = [""] + [None] * size
+        known, whole = self.pairs.get, self.beginnings.get
+        for start in range(size):
+            before = last[start]
+            for end in range(start + 1, size + 1):
+                piece = word[start:end]
+                is_piece = whole(piece)
+                if is_piece is None and end > start + 1:
+                    break
+                if last[end] is None and (is_piece or end == start + 1):
+                    fits = known((before, piece))
+                    if self.follows(before, piece) if fits is None else fits:
+                        last[end] = piece
+        return last
+
+    def _best_path(self, word: str) -> list[str]:
+        """Last piece of the lightest path to every position; ties go to the longer piece."""
+        last, weight = [""], [0.0]
+        for end in range(1, len(word) + 1):
+            best = (float("inf"), "")
+            for start in range(max(0, end - self.longest), end):
+                piece = word[start:end]
+                if piece in self.ids or start == end - 1:
+                    score = self.scores[self.ids[piece]] if piece in self.ids else self.floor
+                    if weight[start] - score < best[0]:
+                        best = weight[start] - score, piece
+            weight.append(best[0])
+            last.append(best[1])
+        return last
+
     def __missing__(self, word: str) -> bytes:
         numbers = []
         for piece in self.path(word):
