@@ -192,7 +192,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
 
 
 def redact(documents: DataFrame) -> DataFrame:
-    """``documents`` with every secret replaced by a marker, all other columns as they were."""
+    """``documents`` with every secret replaced by a marker, and ``n_chars`` counted anew if it exists."""
     def run(part: pa.RecordBatch) -> pa.RecordBatch:
         found = _found(part)
         if not found:
@@ -206,7 +206,10 @@ def redact(documents: DataFrame) -> DataFrame:
                 at = max(at, end)
             texts[r] = "".join([*out, texts[r][at:]])
         k = part.schema.get_field_index("text")
-        return part.set_column(k, part.schema.field(k), pa.array(texts, part.schema.field(k).type))
+        part = part.set_column(k, part.schema.field(k), pa.array(texts, part.schema.field(k).type))
+        if (k := part.schema.get_field_index("n_chars")) >= 0:
+            part = part.set_column(k, part.schema.field(k), pc.utf8_length(part.column("text")).cast(part.schema.field(k).type))
+        return part
 
     return documents.mapInArrow(lambda batches: (run(b) for b in batches), documents.schema)
 

@@ -115,21 +115,34 @@ def fit(documents: DataFrame, labels: DataFrame, label: str, *, max_examples: in
     return Model(np.frombuffer(got.slots, np.int32), np.frombuffer(got.weights, np.float64), got.intercept)
 
 
+def _scores(texts: pa.Array, model: Model) -> np.ndarray:
+    dense = np.zeros(1 << SLOTS_LOG2)
+    dense[model.slots] = model.weights
+    row, slot = features(texts)
+    return sigmoid(np.bincount(row, dense[slot], len(texts)) + model.intercept)
+
+
 def score(documents: DataFrame, model: Model) -> DataFrame:
     """Probability of the label for every row of ``documents``: doc_id, score."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(part: pa.RecordBatch) -> dict:
-        m = shared.value
-        dense = np.zeros(1 << SLOTS_LOG2)
-        dense[m.slots] = m.weights
-        row, slot = features(part.column("text"))
-        total = np.bincount(row, dense[slot], part.num_rows) + m.intercept
-        return {"doc_id": part.column("doc_id"), "score": pa.array(sigmoid(total))}
+        return {"doc_id": part.column("doc_id"), "score": pa.array(_scores(part.column("text"), shared.value))}
 
     return map_slices(documents.select("doc_id", "text"), "text", "doc_id long, score double", run)
 
 
+def without_label(documents: DataFrame, model: Model, most: float = 0.5) -> DataFrame:
+    """The rows of ``documents`` that score below ``most``, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(part: pa.RecordBatch) -> pa.RecordBatch:
+        return part.filter(pa.array(_scores(part.column("text"), shared.value) < most))
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
+    return map_slices(documents, "text", schema, run)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity with a model learned from the labelled rows not held out."""
     documents = read_table(spark, data_dir, "documents")
