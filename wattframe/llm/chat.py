@@ -50,9 +50,10 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     while left and left != before:  # what no longer shrinks answers itself in a circle
         far = jump.select("tree_id", F.col("message_id").alias("up"), F.col("up").alias("far"),
                           F.col("total").alias("more"), F.col("depth").alias("steps"))
-        jump = materialize(jump.join(far, ["tree_id", "up"], "left").select(
-            "tree_id", "message_id", F.col("far").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0))).alias("total"),
-            (F.col("depth") + F.coalesce("steps", F.lit(0))).alias("depth")), "jumps")
+        moved = jump.where("up IS NOT NULL").join(far, ["tree_id", "up"]).select(
+            "tree_id", "message_id", F.col("far").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+            (F.col("depth") + F.col("steps")).alias("depth"))
+        jump = materialize(moved.union(jump.where("up IS NULL")), "jumps")
         jumps.append(jump)
         before, left = left, jump.where("up IS NOT NULL").count()
     whole = jump.where("up IS NULL").select("tree_id", "message_id", "depth", (F.col("total") / F.col("depth")).alias("score"))
