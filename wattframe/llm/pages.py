@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattframe.llm.words import map_slices
+from wattframe.session import materialize
 from wattframe.sources.tables import read_table
 
 LEAST_PAGES = 5  # pages of a host that a template element is on, at least ...
@@ -184,7 +185,9 @@ def site_templates(pages: DataFrame) -> DataFrame:
 
 def main_text(pages: DataFrame) -> DataFrame:
     """Main text of every row of ``pages``: page_id, url, text."""
-    rows = _with_host(pages).join(site_templates(pages), "host", "left").select("page_id", "url", "html", "template")
+    # Written first, its size is known: small, it is sent to the pages; large, a host with many pages is split.
+    templates = materialize(site_templates(pages), "templates")
+    rows = _with_host(pages).join(templates, "host", "left").select("page_id", "url", "html", "template")
 
     def run(part: pa.RecordBatch) -> dict:
         texts = [Page(html or "").text(frozenset(template or ())) for html, template in
