@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattframe.functions.labels import intensity_label, peak_hour_label
 from wattframe.functions.scalars import peak_hour
 from wattframe.operators import meters as mt
+from wattframe.session import output_root
 from wattframe.sources import geo
 from wattframe.sources import meter_log as ml
 
@@ -138,7 +139,6 @@ def test_ingest_rerun_replaces(spark):
     raw = spark.createDataFrame(rows, RAW)
     for _ in range(2):
         ml.ingest(spark, raw, name="ingest_rerun_test")
-    from wattframe.session import output_root
     table = spark.read.parquet(f"{output_root(spark)}/ingest_rerun_test")
     assert table.count() == 2
     assert spark.read.parquet(f"{output_root(spark)}/ingest_rerun_test_quarantine").count() == 1
@@ -157,3 +157,25 @@ def test_region_profiles_cover_every_complete_day(spark, data_root):
     for r in rows:
         assert r.peak_hour == r.profile.index(max(r.profile))
         assert len(r.profile) == 24
+
+
+def test_later_delivery_keeps_earlier_rows(spark):
+    def rows(seq, good):  # made-up readings; the second row's date does not exist
+        text = ("1.5",) * 7
+        return spark.createDataFrame([(1, day, "10:00:00", *text, "r", seq) for day in (good, "31/11/2024")], ml.RAW_SCHEMA)
+    for seq in (1, 2, 1):
+        ml.ingest(spark, rows(seq, "7/3/2024"), name="deliveries_test")
+    root = f"{output_root(spark)}/deliveries_test"
+    assert sorted(r.file_seq for r in spark.read.parquet(root).collect()) == [1, 2]
+    assert sorted(r.file_seq for r in spark.read.parquet(f"{root}_quarantine").collect()) == [1, 2]
+
+
+def test_clock_hours_ignore_the_session_time_zone(spark):
+    df = spark.sql("SELECT explode(array(timestamp_ntz'2024-03-31 02:30:00', timestamp_ntz'2024-03-31 03:10:00')) AS ts")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        hours = sorted(r.h.hour for r in df.select(mt.clock_hour().alias("h")).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert hours == [2, 3]

@@ -18,10 +18,17 @@ def planted(spark, n_per=40, seed=0):
     return spark.createDataFrame(rows, "g int, i int, profile array<double>"), centres
 
 
-@pytest.mark.parametrize("sample_size", [20000, 0])
-def test_kmeans_recovers_planted_groups(spark, sample_size):
+def test_kmeans_finds_a_rare_far_group_among_many_rows(spark):
+    rows = [(float(i % 100) / 100, 0.0) for i in range(25_000)] + [(50.0 + i % 2, 0.0) for i in range(25_000)]
+    rows += [(0.0, 1000.0)] * 2 + [(None, 1.0)]
+    df = spark.createDataFrame(rows, "x double, y double").selectExpr("array(x, y) AS profile")
+    centres, _ = kmeans_batch.fit(df, "profile", 3, n_init=3, seed=1, max_iter=20)
+    assert sorted(round(c[1]) for c in centres) == [0, 0, 1000]
+
+
+def test_kmeans_recovers_planted_groups(spark):
     df, _ = planted(spark)
-    centres, cost = kmeans_batch.fit(df, "profile", 4, n_init=5, seed=3, sample_size=sample_size)
+    centres, cost = kmeans_batch.fit(df, "profile", 4, n_init=5, seed=3)
     got = df.withColumn("c", nearest_centre("profile", centres)).collect()
     by_group = {}
     for r in got:

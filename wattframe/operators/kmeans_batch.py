@@ -1,12 +1,9 @@
 """K-means with many starts advanced together: one pass over the data per step for all starts.
 
-Seeding is k-means++ for every start.  By default the starts are seeded and
-pre-converged on a bounded uniform sample (at most ``sample_size`` rows reach
-the driver), which leaves only a few full passes; with ``sample_size=0`` the
-seeding runs distributed instead: each pass draws, per start, one row with
-probability proportional to its squared distance to that start's chosen
-centres (exponential-key sampling: the row with the smallest ``-log(u) / D^2``
-wins, a mergeable minimum).
+Seeding is k-means++ over all rows for every start: each pass draws, per start,
+one row with probability proportional to its squared distance to that start's
+chosen centres (exponential-key sampling: the row with the smallest
+``-log(u) / D^2`` wins, a mergeable minimum).
 
 Lloyd steps on the full data compute, per partition and start, the count, sum
 and squared error of every cluster with vectorized NumPy inside
@@ -99,59 +96,16 @@ def _lloyd_step(centres: np.ndarray):
 cloudpickle.register_pickle_by_value(_self)
 
 
-def _local_kmeanspp(X: np.ndarray, w: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Weighted k-means++ seeding on an in-memory sample."""
-    centres = [X[rng.choice(len(X), p=w / w.sum())]]
-    d2 = _sqdist(X, np.array(centres)).min(1)
-    for _ in range(1, k):
-        p = d2 * w
-        if p.sum() <= 0:
-            centres.append(centres[-1])
-            continue
-        centres.append(X[rng.choice(len(X), p=p / p.sum())])
-        d2 = np.minimum(d2, _sqdist(X, centres[-1][None, :])[:, 0])
-    return np.array(centres)
-
-
-def _local_lloyd(X: np.ndarray, w: np.ndarray, C: np.ndarray, max_iter: int, tol: float) -> np.ndarray:
-    for _ in range(max_iter):
-        lab = _sqdist(X, C).argmin(1)
-        cnt = np.bincount(lab, weights=w, minlength=len(C))
-        tot = np.zeros_like(C)
-        np.add.at(tot, lab, X * w[:, None])
-        new = np.where(cnt[:, None] > 0, tot / np.maximum(cnt, 1e-300)[:, None], C)
-        done = ((new - C) ** 2).sum(1).max() <= tol
-        C = new
-        if done:
-            break
-    return C
-
-
-def _sample_starts(data: DataFrame, k: int, n_init: int, seed: int, sample_size: int,
-                   max_iter: int, tol: float) -> np.ndarray:
-    """Seed and pre-converge every start on a uniform sample of at most about ``sample_size`` rows."""
-    n = data.count()
-    frac = min(1.0, sample_size / max(n, 1))
-    rows = (data if frac >= 1.0 else data.sample(fraction=frac, seed=seed)).select("_x", "_w").collect()
-    X = np.array([r["_x"] for r in rows], dtype=float)
-    w = np.array([r["_w"] for r in rows], dtype=float)
-    starts = []
-    for r in range(n_init):
-        rng = np.random.default_rng(seed * 1000 + r)
-        starts.append(_local_lloyd(X, w, _local_kmeanspp(X, w, k, rng), max_iter, tol))
-    return np.array(starts)
-
-
 def fit(df: DataFrame, features: str, k: int, n_init: int = 10, seed: int = 42, max_iter: int = 300,
-        tol: float = 1e-9, weight: str | None = None,
-        sample_size: int = 20000) -> tuple[list[list[float]], float]:
-    """Best of ``n_init`` k-means++ starts by within-cluster sum of squares: (centres, cost)."""
+        tol: float = 1e-9, weight: str | None = None) -> tuple[list[list[float]], float]:
+    """Best of ``n_init`` k-means++ starts by within-cluster sum of squares: (centres, cost).
+
+    Rows whose features are null or hold a null are not fitted.
+    """
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    rows = df.select(F.col(features).alias("_x"), w.alias("_w")).withColumn("_id", F.monotonically_increasing_id())
+    complete = F.forall(features, lambda v: v.isNotNull())
+    rows = df.where(complete).select(F.col(features).alias("_x"), w.alias("_w")).withColumn("_id", F.monotonically_increasing_id())
     data = materialize(rows, "kmeans_rows").persist()
-    if sample_size > 0:
-        centres = _sample_starts(data, k, n_init, seed, sample_size, max_iter, tol)
-        return _refine(data, centres, n_init, max_iter, tol)
     chosen: list[list[np.ndarray]] = [[] for _ in range(n_init)]
     for j in range(k):
         current = [np.array(c) if c else None for c in chosen]
@@ -171,24 +125,19 @@ def fit(df: DataFrame, features: str, k: int, n_init: int = 10, seed: int = 42,
 def _refine(data: DataFrame, centres: np.ndarray, n_init: int, max_iter: int,
             tol: float) -> tuple[list[list[float]], float]:
     """Batched Lloyd passes on the full data until every start's centres stop moving."""
-    active = np.ones(n_init, dtype=bool)
-    cost = np.full(n_init, np.inf)
+    moving = np.arange(n_init)  # finished starts take no part in later passes
     for _ in range(max_iter):
-        got = data.mapInPandas(_lloyd_step(centres), "start int, cluster int, n double, s array<double>, sse double").collect()
-        cnt = np.zeros(centres.shape[:2])
-        tot = np.zeros(centres.shape)
-        sse = np.zeros(centres.shape[:2])
+        now = centres[moving]
+        got = data.mapInPandas(_lloyd_step(now), "start int, cluster int, n double, s array<double>, sse double").collect()
+        cnt = np.zeros(now.shape[:2])
+        tot = np.zeros(now.shape)
         for row in got:
-            r, c = row["start"], row["cluster"]
-            cnt[r, c] += row["n"]
-            tot[r, c] += np.asarray(row["s"])
-            sse[r, c] += row["sse"]
-        cost = sse.sum(1)
-        new = np.where(cnt[:, :, None] > 0, tot / np.maximum(cnt, 1e-300)[:, :, None], centres)
-        shift = ((new - centres) ** 2).sum(2).max(1)
-        centres = np.where(active[:, None, None], new, centres)
-        active &= shift > tol
-        if not active.any():
+            cnt[row["start"], row["cluster"]] += row["n"]
+            tot[row["start"], row["cluster"]] += np.asarray(row["s"])
+        new = np.where(cnt[:, :, None] > 0, tot / np.maximum(cnt, 1e-300)[:, :, None], now)
+        centres[moving] = new
+        moving = moving[((new - now) ** 2).sum(2).max(1) > tol]
+        if not len(moving):
             break
     # One more pass gives the cost of the final centres.
     got = data.mapInPandas(_lloyd_step(centres), "start int, cluster int, n double, s array<double>, sse double").collect()

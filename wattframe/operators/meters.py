@@ -24,7 +24,8 @@ DEFAULT_REGION = "Jawa"  # region given to an hour without a recorded region
 
 
 def clock_hour(ts: str = "ts") -> Column:
-    return F.date_trunc("hour", F.col(ts)).cast("timestamp_ntz")
+    """Start of the clock hour, in local time and whatever the session's time zone is."""
+    return F.col(ts).cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(ts))
 
 
 def meter_means(readings: DataFrame, measures: list[str], key: str = "meter_id") -> DataFrame:

@@ -21,7 +21,7 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "wattframe",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int = 200, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults."""
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)

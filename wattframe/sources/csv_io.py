@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 def check_csv_name(path: str) -> None:
     """Uploads must be CSV files (or folders of them) named ``*.csv``."""
-    if not str(path).rstrip("/").lower().endswith(".csv"):
+    if not str(path).rstrip("/").endswith(".csv"):
         raise ValueError(f"upload {path!r} is not a .csv file")
 
 

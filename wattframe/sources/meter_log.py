@@ -68,25 +68,24 @@ def read_csv_log(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     return spark.read.option("header", True).option("sep", sep).schema(RAW_SCHEMA).csv(path)
 
 
-def ingest(spark: SparkSession, raw: DataFrame, name: str = "meter_log",
-           date_fmt: str = DATE_FORMAT) -> tuple[DataFrame, DataFrame]:
-    """Write parsed rows as a table partitioned by reading date, and the quarantine.
-
-    ``raw`` is the complete delivery for the dates it covers.  Dynamic
-    partition overwrite replaces exactly the reading dates present in the run,
-    so rerunning over the same files replaces their rows instead of adding
-    them again.  Deliveries are daily files, so an input split already holds
-    about one reading date: rows are only sorted by date within each split and
-    written without a shuffle of the raw log; late rows add small files to
-    older dates.  Returns the parsed rows and the quarantined rows as lazy
-    plans.
+def ingest(spark: SparkSession, raw: DataFrame, name: str = "meter_log", date_fmt: str = DATE_FORMAT,
+           delivery: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Write the parsed rows of one delivery, partitioned by reading date, and its quarantine.
+
+    Every delivery has a folder of its own in both tables, named by ``delivery`` or by its first and
+    last ``file_seq``.  Ingesting the same files again replaces their rows; other deliveries keep
+    theirs, also where late rows fall on the same dates.  Files arrive daily, so an input split
+    holds about one reading date: rows are sorted by date within each split and written without a
+    shuffle.  Returns the parsed rows and the quarantined rows as lazy plans.
     """
     root = output_root(spark)
+    if delivery is None:
+        first, last = raw.agg(F.min("file_seq"), F.max("file_seq")).first() if "file_seq" in raw.columns else (None, None)
+        delivery = f"{first}-{last}"
     parsed = parse_readings(raw, date_fmt=date_fmt)
     (parsed.withColumn("read_day", F.to_date("ts"))
-     .sortWithinPartitions("read_day").write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("read_day").parquet(f"{root}/{name}"))
+     .sortWithinPartitions("read_day").write.mode("overwrite")
+     .partitionBy("read_day").parquet(f"{root}/{name}/delivery={delivery}"))
     bad = quarantined(raw, date_fmt)
-    bad.coalesce(1).write.mode("overwrite").parquet(f"{root}/{name}_quarantine")
+    bad.write.mode("overwrite").parquet(f"{root}/{name}_quarantine/delivery={delivery}")
     return parsed, bad
