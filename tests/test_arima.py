@@ -1,4 +1,4 @@
-"""Per-series ARIMA fits: recovery of simulated models and the naive special case."""
+"""Per-series ARIMA fits: the exact likelihood, its maximum, and forecasts from stored parameters."""
 
 import numpy as np
 import pytest
@@ -6,24 +6,49 @@ import pytest
 from wattframe.operators import arima
 
 
-def test_order_010_is_last_value():
-    y = np.cumsum(np.random.default_rng(0).normal(size=80)) + 100
-    fut, fb = arima.fit_forecast(y, order=(0, 1, 0), horizon=12)
-    assert not fb
-    assert fut == pytest.approx(np.repeat(y[-1], 12))
+def direct_log_likelihood(w, ar, ma, sigma2):
+    """The multivariate normal density of w, with autocovariances from a long moving average."""
+    n, long = len(w), 6000
+    psi = np.convolve(arima.inverse_series(ar, long), ma)[:long]
+    g = sigma2 * np.array([psi[:long - k] @ psi[k:] for k in range(n)])
+    cov = g[np.abs(np.subtract.outer(np.arange(n), np.arange(n)))]
+    return -0.5 * (n * np.log(2 * np.pi) + np.linalg.slogdet(cov)[1] + w @ np.linalg.solve(cov, w))
+
+
+@pytest.mark.parametrize("params,sizes", [
+    ([0.5, 0.3, 0.4, -0.2], (2, 2, 0, 0, 0)), ([0.7], (1, 0, 0, 0, 0)), ([0.6], (0, 1, 0, 0, 0)),
+    ([0.6, 0.3, 0.5, -0.4], (1, 1, 1, 1, 12))])
+def test_likelihood_is_that_of_the_multivariate_normal(params, sizes):
+    w = np.random.default_rng(0).normal(size=40)
+    ar, ma = arima.lag_polynomials(np.array(params), *sizes)
+    loglik, sigma2 = arima.log_likelihood(w, ar, ma)
+    assert loglik == pytest.approx(direct_log_likelihood(w, ar, ma, sigma2), rel=1e-9)
+
 
+def test_fit_is_a_maximum():
+    y = np.interp(np.arange(300) / 12, np.arange(26), np.cumsum(np.random.default_rng(2).normal(5, 3, 26)))
+    params, _, loglik, n = arima.fit(y)
+    w = np.diff(y)
+    rng = np.random.default_rng(0)
+    for _ in range(200):
+        ar, ma = arima.lag_polynomials(params * (1 + rng.uniform(-0.01, 0.01, 4)), 2, 2, 0, 0, 0)
+        if all(np.abs(np.roots(p[::-1])).min() > 1 for p in (ar, ma)):
+            assert arima.log_likelihood(w, ar, ma)[0] <= loglik + 0.01
+    assert n == 299 and loglik >= arima.log_likelihood(w, np.ones(1), np.ones(1))[0]
 
-def test_recovers_ar_coefficient():
+
+def test_recovers_seasonal_coefficients():
     rng = np.random.default_rng(1)
-    n, phi = 600, 0.6
-    w = np.zeros(n)
-    for t in range(1, n):
-        w[t] = phi * w[t - 1] + rng.normal()
-    y = np.cumsum(w)
-    wd = arima.difference(y, 1, 0, 12)
-    best = arima.nelder_mead(lambda p: float(np.sum(arima.residuals(
-        wd, *arima.lag_polynomials(p, 1, 0, 0, 0, 12)) ** 2)), np.zeros(1))
-    assert best[0] == pytest.approx(phi, abs=0.08)
+    ar, ma = arima.lag_polynomials(np.array([0.6, 0.5]), 1, 0, 1, 0, 12)
+    w = np.convolve(arima.inverse_series(ar, 900), rng.normal(size=900))[:900]
+    params, sigma2, _, _ = arima.fit(np.cumsum(w), (1, 1, 0), (1, 0, 0, 12))
+    assert params == pytest.approx([0.6, 0.5], abs=0.08) and sigma2 == pytest.approx(1, abs=0.15)
+
+
+def test_order_010_is_last_value():
+    y = np.cumsum(np.random.default_rng(0).normal(size=80)) + 100
+    fut, fallback = arima.forecast(y, arima.fit(y, (0, 1, 0))[0], (0, 1, 0))
+    assert not fallback and fut == pytest.approx(np.repeat(y[-1], 12))
 
 
 def test_integration_inverts_differencing():
@@ -34,22 +59,22 @@ def test_integration_inverts_differencing():
         assert fut == pytest.approx([y[-1] + 3.0, y[-1] + 7.0])
 
 
-def test_short_series_falls_back():
-    fut, fb = arima.fit_forecast(np.array([1.0, 2.0, 3.0]), order=(2, 1, 2), horizon=4)
-    assert fb and list(fut) == [3.0] * 4
+@pytest.mark.parametrize("y", [np.array([1.0, 2.0, 3.0]), np.arange(100) * 0.1, np.repeat(7.0, 90)])
+def test_no_maximum_gives_the_last_value(y):
+    params, sigma2, loglik, n = arima.fit(y)
+    assert params is None and sigma2 is None and loglik is None and n == len(y) - 1
+    fut, fallback = arima.forecast(y, params, horizon=4)
+    assert fallback and list(fut) == [y[-1]] * 4
 
 
-def test_grouped_forecast_many_series_equal_each_alone(spark):
+def test_many_series_equal_each_alone(spark):
     rng = np.random.default_rng(3)
-    rows = []
-    for c in ["A", "B"]:
-        y = np.cumsum(rng.normal(size=90)) + 50
-        for i, v in enumerate(y):
-            rows.append((c, f"{2000 + i // 12}-{i % 12 + 1:02d}-01", float(v)))
-    df = spark.createDataFrame(rows, "country string, ds string, y double").selectExpr(
-        "country", "to_date(ds) AS ds", "y")
-    both = {(r.country, r.h): r.yhat for r in arima.forecast_grouped(df, ["country"]).collect()}
-    alone = {(r.country, r.h): r.yhat for r in arima.forecast_grouped(
-        df.where("country = 'B'"), ["country"]).collect()}
-    for k, v in alone.items():
-        assert both[k] == pytest.approx(v)
+    rows = [(c, f"{2000 + i // 12}-{i % 12 + 1:02d}-01", float(v))
+            for c in "AB" for i, v in enumerate(np.cumsum(rng.normal(size=90)) + 50)]
+    rows += [("flat", f"{2000 + i // 12}-{i % 12 + 1:02d}-01", 4.0) for i in range(90)]
+    df = spark.createDataFrame(rows, "country string, ds string, y double").selectExpr("country", "to_date(ds) ds", "y")
+    fitted = arima.fit_grouped(df, ["country"])
+    got = {(r.country, r.h): r.yhat for r in arima.forecast_grouped(df, fitted, ["country"]).collect()}
+    y = np.array([r[2] for r in rows if r[0] == "B"])
+    assert [got["B", h] for h in range(1, 13)] == pytest.approx(list(arima.forecast(y, arima.fit(y)[0])[0]))
+    assert {got["flat", h] for h in range(1, 13)} == {4.0}

@@ -4,8 +4,10 @@ import itertools
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wattframe.operators import customers as cu
+from wattframe.operators.ranking import dense_codes
 from wattframe.plans import customers as plans
 
 SCHEMA = ("user_id long, average_daily_consumption double, area double, "
@@ -147,9 +149,62 @@ def test_segment_csv_upload(spark, tmp_path):
         plans.segment_upload(spark, str(tmp_path / "customers.txt"))
 
 
-def test_large_dictionary_path_matches_broadcast_path(spark):
+def test_codes_are_joined_alike_by_broadcast_and_by_shuffle(spark):
     df = six(spark)
-    small = {r.user_id: r.marital_status_encoded for r in cu.encode_labels(df, ["marital_status"]).collect()}
-    large = {r.user_id: r.marital_status_encoded
-             for r in cu.encode_labels(df, ["marital_status"], broadcast_rows=0).collect()}
-    assert small == large == {1: 2, 2: 1, 3: 1, 4: 0, 5: 2, 6: 3}
+    want = {1: 2, 2: 1, 3: 1, 4: 0, 5: 2, 6: 3}
+    for size in ("10MB", "-1"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+        try:
+            got = {r.user_id: r.marital_status_encoded for r in cu.encode_labels(df, ["marital_status"]).collect()}
+        finally:
+            spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        assert got == want
+
+
+def test_codes_do_not_depend_on_exchange_reuse(spark):
+    # Enough distinct values for range partitioning to sample them.
+    df = spark.range(20_000).selectExpr("sha2(cast(id AS string), 256) AS v")
+    want = {v: i for i, v in enumerate(sorted(r.v for r in df.collect()))}
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert {r.v: r.code for r in dense_codes(df, "v").collect()} == want
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
+# Made-up customers with texts that CSV files easily spoil.
+ODD_TEXTS = ["a,b", ' "quoted" ', "back\\slash\\", "two\r\nlines\nmore", "\u00e9t\u00e9", "", None]
+
+
+def upload(spark, path, *without):
+    rows = [(i, 1.5 + i, 60.25, -3.0, 40, "Single", "T1", t) for i, t in enumerate(ODD_TEXTS)]
+    df = spark.createDataFrame(rows, "user_id long, average_daily_consumption double, area double, "
+                               "average_days_to_bill_payment double, age int, marital_status string, tariff_plan string, notes string")
+    df = df.withColumn("customer_since", F.expr("timestamp_ntz'2020-05-01 10:11:12.123456'")).drop(*without)
+    df.write.options(header=True, quoteAll=True, escape='"', ignoreLeadingWhiteSpace=False,
+                     ignoreTrailingWhiteSpace=False, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
+    return df
+
+
+def test_upload_keeps_texts_numbers_and_times(spark, tmp_path):
+    path = str(tmp_path / "odd.csv")
+    sent = upload(spark, path).replace("", None)
+    got = plans.load_upload(spark, path).select(*sent.columns)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, sent.collect()))
+    features = plans.upload_features(spark, path)
+    assert features.columns == plans.prepare(sent).columns
+    assert sorted(map(repr, features.collect())) == sorted(map(repr, plans.prepare(sent).collect()))
+    report = plans.upload_report(spark, path, 2)
+    assert [r.user_id for r in report["preview"].collect()] == [0, 1]
+    assert {r.column_name: r["count"] for r in report["summary"].collect()}["area"] == len(ODD_TEXTS)
+
+
+def test_upload_columns_are_checked(spark, tmp_path):
+    upload(spark, str(tmp_path / "short.csv"), "customer_since", "average_days_to_bill_payment")
+    columns = plans.upload_features(spark, str(tmp_path / "short.csv")).columns
+    assert not [c for c in columns if "payment" in c or "customer" in c]
+    upload(spark, str(tmp_path / "bad.csv"), "notes", "age")
+    with pytest.raises(ValueError, match="age.*notes"):
+        plans.upload_features(spark, str(tmp_path / "bad.csv"))
+    with pytest.raises(ValueError):
+        plans.load_upload(spark, str(tmp_path / "short.CSV"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattframe.functions.labels import intensity_label, peak_hour_label
 from wattframe.functions.scalars import peak_hour
 from wattframe.operators import meters as mt
+from wattframe.plans import meters
 from wattframe.session import output_root
 from wattframe.sources import geo
 from wattframe.sources import meter_log as ml
@@ -179,3 +180,29 @@ def test_clock_hours_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert hours == [2, 3]
+
+
+def test_current_readings_do_not_depend_on_the_order_of_deliveries(spark, tmp_path):
+    # Made-up readings of one meter: re-sent, late, tied and repeated rows, and an impossible date.
+    def rows(seq, *cells):
+        return spark.createDataFrame([(1, day, "10:00:00", power, *["2.5"] * 6, region, seq)
+                                      for day, power, region in cells], ml.RAW_SCHEMA)
+    deliveries = [rows(1, ("7/3/2024", "1.5", "r"), ("8/3/2024", "1.0", "r"), ("31/11/2024", "1.0", "r")),
+                  rows(2, ("7/3/2024", "?", "r"), ("9/4/2024", "9.0", "a"), ("9/4/2024", "10.0", None), ("9/4/2024", "10.0", None))]
+    want = [("2024-03-07", None, 2), ("2024-03-08", 1.0, 1), ("2024-04-09", 10.0, 2)]
+    for i, order in enumerate([(0, 1), (1, 0), (0, 1, 0, 1)]):
+        table = str(tmp_path / f"current{i}")
+        for d in order:
+            ml.apply_delivery(spark, deliveries[d], table)
+        got = ml.current_readings(spark, table).orderBy("ts").collect()
+        assert [(str(r.ts)[:10], r.global_active_power, r.file_seq) for r in got] == want
+        assert [r.read_date for r in spark.read.parquet(f"{table}_quarantine").collect()] == ["31/11/2024"]
+
+
+def test_new_days_are_scored_with_the_stored_model(spark, data_root, tmp_path):
+    args = (spark, f"{data_root}/sf0.001")
+    first = meters.load_shape_day_scoring(*args, cutoff="2024-01-01", model_dir=str(tmp_path / "m")).collect()
+    assert meters.load_shape_day_scoring(*args, cutoff="2024-01-01", model_dir=str(tmp_path / "m")).collect() == first
+    later = meters.load_shape_day_scoring(*args, cutoff="2024-06-01", model_dir=str(tmp_path / "m")).collect()
+    assert {(r.meter_id, r.day): r for r in later}.items() <= {(r.meter_id, r.day): r for r in first}.items()
+    assert meters.load_shape_day_scoring(*args, cutoff="1990-01-01").collect() == []

@@ -67,3 +67,13 @@ def test_pca_matches_numpy_eigenvectors(spark):
         assert mine[np.argmax(np.abs(mine))] > 0
     proj = np.array([r.pc for r in z.withColumn("pc", project("_z", comps.tolist())).collect()])
     assert proj == pytest.approx(Z @ comps.T, abs=1e-6)
+
+
+def test_several_cluster_counts_cost_no_more_than_each_alone(spark):
+    rng = np.random.default_rng(5)
+    X = np.concatenate([rng.normal(c, 0.3, (60, 4)) for c in (-6, -2, 2, 6)])
+    df = spark.createDataFrame([(x.tolist(),) for x in X], "profile array<double>")
+    fits = kmeans_batch.fit_counts(df, "profile", [2, 4], n_init=5)
+    for k, (cost, smallest) in fits.items():
+        assert cost <= kmeans_batch.fit(df, "profile", k, n_init=5)[1] * 1.03
+        assert smallest == 240 // k

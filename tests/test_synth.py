@@ -33,3 +33,18 @@ def test_ranges_and_counts(spark):
     stats = {(r.grouping, r.group_value): r.n for r in synth.group_stats(
         synth.synthetic_readings(meters, regions)).collect()}
     assert sum(v for (g, _), v in stats.items() if g == "region") == 20 * 720
+
+
+def test_demographics_follow_the_regional_weights(spark, data_root):
+    weights = {"Northmere": (0.1, 0.1, 0.8)}
+    regions = spark.read.parquet(f"{data_root}/sf0.001/region_provinces.parquet")
+    ids = spark.range(40_000).union(spark.range(100))
+    rows = synth.demographics(ids, "id", regions, 7, weights).join(regions, "region").collect()
+    assert len(rows) == 40_000
+    for name, share in (("Northmere", 0.8), ("Highcrest", 0.2)):
+        mine = [r for r in rows if r.region == name]
+        assert abs(len(mine) / 40_000 - 1 / regions.count()) < 0.01
+        assert abs(sum(r.income_category == "High" for r in mine) / len(mine) - share) < 0.04
+    for r in rows:
+        low, high = synth.INCOME_RANGES[r.income_category]
+        assert low <= r.income < high and r.lat_min <= r.lat <= r.lat_max and r.lon_min <= r.lon <= r.lon_max

@@ -1,12 +1,14 @@
-"""(Seasonal) ARIMA fitted per series inside a grouped pandas function.
-
-Each group is one monthly series (already reduced to one row per month, so a
-group is small however many raw rows fed it).  The model is fitted by
-conditional sum of squares on the differenced series (Box and Jenkins), with a
-Nelder-Mead search over stationary and invertible parameters, then forecast
-and integrated back.  Without SciPy the numbers differ from an exact maximum
-likelihood fit; a fit that fails or is not finite falls back to repeating the
-last value and is flagged.
+"""(Seasonal) ARIMA by exact maximum likelihood, one fit per series inside a grouped pandas function.
+
+Each group is one monthly series (already reduced to one row per month, so a group is small however
+many raw rows fed it).  Fitting and forecasting are separate jobs: ``fit_grouped`` returns one row of
+parameters per series, which can be stored, and ``forecast_grouped`` forecasts from such rows.
+
+The likelihood is that of the whole differenced series w under a stationary model.  With pre-sample
+values set to zero the innovations are e0; the true pre-sample values add H c to them, where c (one
+value per lag) is normal with a covariance known from the coefficients.  Determinant and squares then
+need only matrices as wide as the longest lag.  The search runs over partial autocorrelations, which
+keeps every candidate stationary and invertible.
 """
 
 from __future__ import annotations
@@ -19,9 +21,7 @@ from pyspark.sql import DataFrame
 import wattframe.operators.arima as _self
 from wattframe.session import materialize
 
-
-def _poly_mul(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.convolve(a, b)
+NO_SEASON = (0, 0, 0, 0)
 
 
 def lag_polynomials(params: np.ndarray, p: int, q: int, P: int, Q: int, s: int):
@@ -34,41 +34,94 @@ def lag_polynomials(params: np.ndarray, p: int, q: int, P: int, Q: int, s: int):
         sar = np.zeros(P * s + 1)
         sar[0] = 1.0
         sar[s::s] = -sphi
-        ar = _poly_mul(ar, sar)
+        ar = np.convolve(ar, sar)
     if Q:
         sma = np.zeros(Q * s + 1)
         sma[0] = 1.0
         sma[s::s] = stheta
-        ma = _poly_mul(ma, sma)
+        ma = np.convolve(ma, sma)
     return ar, ma
 
 
-def _roots_ok(poly: np.ndarray) -> bool:
-    """All roots of the lag polynomial lie outside the unit circle."""
-    if len(poly) <= 1 or np.allclose(poly[1:], 0):
-        return True
-    r = np.roots(poly[::-1])
-    return bool(np.all(np.abs(r) > 1.0 + 1e-6))
+def inverse_series(poly: np.ndarray, n: int) -> np.ndarray:
+    """First ``n`` coefficients of 1 / poly(B); only nonzero lags recurse."""
+    lags = [(j, float(poly[j])) for j in range(1, len(poly)) if poly[j] != 0.0]
+    out = [1.0] + [0.0] * (n - 1)
+    for t in range(1, n):
+        out[t] = -sum(c * out[t - j] for j, c in lags if j <= t)
+    return np.array(out[:n])
 
 
-def residuals(w: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """e_t = sum_i ar_i w_{t-i} - sum_{j>=1} ma_j e_{t-j}, with pre-sample values zero.
+def presample_covariance(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
+    """Covariance (unit innovations) of what values before the sample add to its first m equations."""
+    p, q = len(ar) - 1, len(ma) - 1
+    m = max(p, q)
+    psi = np.convolve(inverse_series(ar, m + 1), ma)[:m + 1]  # weights of w on past innovations
+    # Autocovariances g_0..g_p solve sum_i ar_i g_|k-i| = sum_j ma_j psi_(j-k).
+    A = np.zeros((p + 1, p + 1))
+    for k in range(p + 1):
+        for i in range(p + 1):
+            A[k, abs(k - i)] += ar[i]
+    b = [sum(ma[j] * psi[j - k] for j in range(k, q + 1)) for k in range(p + 1)]
+    g = np.linalg.solve(A, b)
+    # Pre-sample values: w_0, w_-1, .. (p of them), then e_0, e_-1, .. (q of them).
+    S = np.eye(p + q)
+    for i in range(p):
+        for j in range(p):
+            S[i, j] = g[abs(i - j)]
+        for j in range(i, q):
+            S[i, p + j] = S[p + j, i] = psi[j - i]
+    M = np.zeros((m, p + q))
+    for t in range(m):
+        for i in range(t + 1, p + 1):
+            M[t, i - t - 1] = -ar[i]
+        for j in range(t + 1, q + 1):
+            M[t, p + j - t - 1] = ma[j]
+    return M @ S @ M.T
 
-    The AR side is one convolution; only the nonzero MA lags recurse.
-    """
+
+def innovations(w: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """(expected innovations given all of w, their generalised sum of squares, log determinant)."""
+    n, m = len(w), max(len(ar), len(ma)) - 1
+    inv = inverse_series(ma, n)
+    e0 = np.convolve(inv, np.convolve(w, ar)[:n])[:n]
+    if m == 0:
+        return e0, float(e0 @ e0), 0.0
+    H = np.zeros((n, m))
+    for j in range(min(m, n)):
+        H[j:, j] = inv[:n - j]
+    G = presample_covariance(ar, ma)
+    K = np.eye(m) + G @ (H.T @ H)
+    e = e0 - H @ np.linalg.solve(K, G @ (H.T @ e0))
+    sign, logdet = np.linalg.slogdet(K)
+    return e, float(e0 @ e), float(logdet) if sign > 0 else np.inf
+
+
+def log_likelihood(w: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> tuple[float, float]:
+    """Exact Gaussian log-likelihood of w at its best innovation variance, and that variance."""
     n = len(w)
-    a = np.convolve(w, ar)[:n]
-    lags = [(j, float(ma[j])) for j in range(1, len(ma)) if ma[j] != 0.0]
-    if not lags:
-        return a
-    e = np.empty(n)
-    for t in range(n):
-        acc = a[t]
-        for j, c in lags:
-            if t >= j:
-                acc -= c * e[t - j]
-        e[t] = acc
-    return e
+    _, squares, logdet = innovations(w, ar, ma)
+    if not (squares > 0 and np.isfinite(squares) and np.isfinite(logdet)):
+        return -np.inf, np.nan
+    return -0.5 * (n * (np.log(2 * np.pi * squares / n) + 1) + logdet), squares / n
+
+
+def from_partial(r: np.ndarray) -> np.ndarray:
+    """Coefficients of a stationary autoregression from its partial autocorrelations (Durbin-Levinson)."""
+    phi = np.zeros(0)
+    for x in r:
+        phi = np.r_[phi - x * phi[::-1], x]
+    return phi
+
+
+def _coefficients(x: np.ndarray, sizes: tuple[int, int, int, int]) -> np.ndarray:
+    """Unbounded search values to (phi, theta, seasonal phi, seasonal theta)."""
+    out, at = [], 0
+    for size, sign in zip(sizes, (1, -1, 1, -1)):
+        # Kept a hair inside the bounds, so that rounding leaves the roots on the allowed side.
+        out.append(sign * from_partial(np.clip(np.tanh(x[at:at + size]), -1 + 1e-7, 1 - 1e-7)))
+        at += size
+    return np.concatenate(out)
 
 
 def nelder_mead(f, x0: np.ndarray, step: float = 0.1, iters: int = 300, tol: float = 1e-9) -> np.ndarray:
@@ -129,72 +182,111 @@ def integrate(y: np.ndarray, w_future: np.ndarray, d: int, D: int, s: int) -> np
     return fut
 
 
-def fit_forecast(y: np.ndarray, order=(2, 1, 2), seasonal=(0, 0, 0, 0), horizon: int = 12):
-    """(forecast, used_fallback) for one series."""
-    p, d, q = order
-    P, D, Q, s = seasonal
-    k = p + q + P + Q
-    w = difference(np.asarray(y, dtype=float), d, D, s)
-    if len(w) < max(k + 2, 3 * (p + P * s + q + Q * s) // 2 + 2) or not np.all(np.isfinite(w)):
-        return np.repeat(float(y[-1]), horizon), True
-    scale = np.std(w) or 1.0
+def fit(y: np.ndarray, order=(2, 1, 2), seasonal=NO_SEASON):
+    """(coefficients, sigma2, log-likelihood, number of differences) of one series.
+
+    The first three are None where no maximum exists: fewer differences than coefficients, missing
+    values, or differences that are all equal but for rounding.
+    """
+    (p, d, q), (P, D, Q, s) = order, seasonal
+    sizes, k = (p, q, P, Q), p + q + P + Q
+    y = np.asarray(y, dtype=float)
+    w = difference(y, d, D, s)
+    if len(w) <= k or not np.all(np.isfinite(w)) or np.ptp(w) <= 1e-10 * np.abs(y).max():
+        return None, None, None, len(w)
+    scale = float(np.sqrt(np.mean(w * w)))
     wn = w / scale
 
-    def css(params):
-        ar, ma = lag_polynomials(params, p, q, P, Q, s)
-        if not (_roots_ok(ar) and _roots_ok(ma)):
-            return 1e12
-        e = residuals(wn, ar, ma)
-        return float(np.sum(e * e))
-
-    try:
-        best = nelder_mead(css, np.zeros(k)) if k else np.zeros(0)
-        if css(best) >= 1e12:
-            raise ValueError("no admissible parameters")
-        ar, ma = lag_polynomials(best, p, q, P, Q, s)
-        e = residuals(wn, ar, ma)
-        ext_w, ext_e = list(wn), list(e)
-        for _ in range(horizon):
-            t = len(ext_w)
-            val = -sum(ar[i] * ext_w[t - i] for i in range(1, len(ar)) if t - i >= 0)
-            val += sum(ma[j] * ext_e[t - j] for j in range(1, len(ma)) if t - j >= 0)
-            ext_w.append(val)
-            ext_e.append(0.0)
-        fut = integrate(np.asarray(y, dtype=float), np.array(ext_w[len(wn):]) * scale, d, D, s)
-        if not np.all(np.isfinite(fut)):
-            raise ValueError("non-finite forecast")
-        return fut, False
-    except (ValueError, np.linalg.LinAlgError, FloatingPointError):
-        return np.repeat(float(y[-1]), horizon), True
+    def cost(x):
+        try:
+            return -log_likelihood(wn, *lag_polynomials(_coefficients(x, sizes), p, q, P, Q, s))[0]
+        except np.linalg.LinAlgError:
+            return np.inf
+
+    best = np.zeros(k)
+    if k:
+        # From white noise and from a slowly changing series; the better end is searched again
+        # from new simplexes until it no longer gains.
+        slow = np.zeros(k)
+        slow[:1] = 1.5
+        with np.errstate(all="ignore"):
+            best = min((nelder_mead(cost, x0, 0.3, 60 * k, 1e-8) for x0 in (best, slow)), key=cost)
+            for step in (0.5, -0.2, 0.1, -0.05, 0.3, -0.1):
+                again = nelder_mead(cost, best, step, 60 * k, 1e-10)
+                gain = cost(best) - cost(again)
+                best = again if gain > 0 else best
+                if gain < 1e-5 and step != 0.5:
+                    break
+    params = _coefficients(best, sizes)
+    loglik, sigma2 = log_likelihood(wn, *lag_polynomials(params, p, q, P, Q, s))
+    if not np.isfinite(loglik):
+        return None, None, None, len(w)
+    return params, sigma2 * scale ** 2, loglik - len(w) * np.log(scale), len(w)
+
+
+def forecast(y: np.ndarray, params, order=(2, 1, 2), seasonal=NO_SEASON, horizon: int = 12):
+    """(forecast, used_fallback): expected values after the series, or its last value without parameters."""
+    (p, d, q), (P, D, Q, s) = order, seasonal
+    y = np.asarray(y, dtype=float)
+    last = np.repeat(y[-1], horizon)
+    if params is None:
+        return last, True
+    w = difference(y, d, D, s)
+    ar, ma = lag_polynomials(np.asarray(params, dtype=float), p, q, P, Q, s)
+    ext_w, ext_e = list(w), list(innovations(w, ar, ma)[0])
+    for _ in range(horizon):
+        t = len(ext_w)
+        val = -sum(ar[i] * ext_w[t - i] for i in range(1, len(ar)) if t >= i)
+        val += sum(ma[j] * ext_e[t - j] for j in range(1, len(ma)) if t >= j)
+        ext_w.append(val)
+        ext_e.append(0.0)
+    fut = integrate(y, np.array(ext_w[len(w):]), d, D, s)
+    return (fut, False) if np.all(np.isfinite(fut)) else (last, True)
 
 
 cloudpickle.register_pickle_by_value(_self)
 
 
-def forecast_grouped(train: DataFrame, keys: list[str], order=(2, 1, 2), seasonal=(0, 0, 0, 0),
-                     horizon: int = 12, model: str = "arima") -> DataFrame:
-    """(keys, model, h, ds, yhat, used_fallback): one fit per series with ``applyInPandas``.
+def _key_schema(df: DataFrame, keys: list[str]) -> str:
+    return ", ".join(f"{k} {dict(df.dtypes)[k]}" for k in keys)
+
 
-    ``train`` holds (keys, ds, y) training points; only those columns reach Python.
+def _dealt(series: DataFrame, keys: list[str]) -> DataFrame:
+    """Series hash-partitioned with an explicit count.
+
+    Fits are CPU-heavy while their input is small, so adaptive execution would merge all series into
+    one task; an explicit count is kept as is, and the grouping reuses the partitioning.
     """
-    key_schema = ", ".join(f"{k} {dict(train.dtypes)[k]}" for k in keys)
-    schema = f"{key_schema}, model string, h int, ds date, yhat double, used_fallback boolean"
+    spark = series.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return series.repartition(n, *keys)
+
+
+def fit_grouped(train: DataFrame, keys: list[str], order=(2, 1, 2), seasonal=NO_SEASON) -> DataFrame:
+    """(keys, params, sigma2, loglik, n_obs): one fit per series of training points (keys, ds, y)."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        params, sigma2, loglik, n = fit(pdf.sort_values("ds")["y"].to_numpy(), order, seasonal)
+        row = {k: [pdf[k].iloc[0]] for k in keys}
+        return pd.DataFrame(row | {"params": [params], "sigma2": [sigma2], "loglik": [loglik], "n_obs": [n]})
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+    # Written once, which cuts the lineage of the upsampling.
+    series = materialize(train.select(*keys, "ds", "y"), "arima_series")
+    return _dealt(series, keys).groupBy(*keys).applyInPandas(
+        run, f"{_key_schema(train, keys)}, params array<double>, sigma2 double, loglik double, n_obs int")
+
+
+def forecast_grouped(train: DataFrame, fitted: DataFrame, keys: list[str], order=(2, 1, 2), seasonal=NO_SEASON,
+                     horizon: int = 12, model: str = "arima") -> DataFrame:
+    """(keys, model, h, ds, yhat, used_fallback) from training points and the rows of :func:`fit_grouped`."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds")
-        fut, fb = fit_forecast(pdf["y"].to_numpy(), order, seasonal, horizon)
+        fut, fallback = forecast(pdf["y"].to_numpy(), pdf["params"].iloc[0], order, seasonal, horizon)
         last = pd.Timestamp(pdf["ds"].iloc[-1])
-        out = {k: [pdf[k].iloc[0]] * horizon for k in keys}
-        out.update({"model": [model] * horizon, "h": list(range(1, horizon + 1)),
-                    "ds": [(last + pd.DateOffset(months=h)).date() for h in range(1, horizon + 1)],
-                    "yhat": fut.astype(float), "used_fallback": [fb] * horizon})
-        return pd.DataFrame(out)
-
-    # Fits are CPU-heavy while their input is small, so adaptive execution would
-    # merge all series into one task.  The series are written once (which also
-    # cuts the lineage of the upsampling) and hash-partitioned with an explicit
-    # count, which is kept as is; the grouping reuses that partitioning.
-    spark = train.sparkSession
-    n_parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    series = materialize(train.select(*keys, "ds", "y"), "arima_series")
-    return series.repartition(n_parts, *keys).groupBy(*keys).applyInPandas(fit, schema)
+        steps = range(1, horizon + 1)
+        return pd.DataFrame({k: [pdf[k].iloc[0]] * horizon for k in keys} | {
+            "model": model, "h": list(steps), "ds": [(last + pd.DateOffset(months=h)).date() for h in steps],
+            "yhat": fut, "used_fallback": fallback})
+
+    series = train.select(*keys, "ds", "y").join(fitted.select(*keys, "params"), keys)
+    return series.groupBy(*keys).applyInPandas(
+        run, f"{_key_schema(train, keys)}, model string, h int, ds date, yhat double, used_fallback boolean")

@@ -54,40 +54,28 @@ def label_codes(df: DataFrame, cols: list[str]) -> DataFrame:
     return dense_codes(long, "value", groups=["column_name"])
 
 
-BROADCAST_DICTIONARY_ROWS = 1_000_000
-
-
-def encode_labels(df: DataFrame, cols: list[str], codes: DataFrame | None = None,
-                  broadcast_rows: int = BROADCAST_DICTIONARY_ROWS) -> DataFrame:
+def encode_labels(df: DataFrame, cols: list[str], codes: DataFrame | None = None) -> DataFrame:
     """Add ``<col>_encoded`` for each text column by joining its dictionary back.
 
-    A dictionary is broadcast only after its size is checked against
-    ``broadcast_rows``.  A larger one (free text) is shuffle-joined on its
-    non-null values only: null, typically the commonest value of such a
-    column, would otherwise send all its rows to one task, so null rows take
-    the null entry's code directly.
+    Adaptive execution broadcasts a dictionary whose measured bytes are small;
+    a larger one (free text) is shuffle-joined.  Null, typically the commonest
+    value of such a column, takes its code directly; its rows join on numbers
+    that match nothing, so they do not meet in one task.
     """
     if codes is None:
         checkpoint_root(df.sparkSession)
         # Read once per text column below: materialized once.
         codes = materialize(label_codes(df, cols), "label_codes")
-    sizes = {r["column_name"]: (r["n"], r["null_code"]) for r in codes.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.when(F.col("value").isNull(), F.col("code"))).alias("null_code")
-    ).collect()}
+    null_codes = {r["column_name"]: r["code"] for r in codes.where(F.col("value").isNull()).collect()}
     out = df
     for c in cols:
-        n, null_code = sizes.get(c, (0, None))
         d = codes.where((F.col("column_name") == c) & F.col("value").isNotNull()).select(
-            F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
-        if n <= broadcast_rows:
-            out = out.join(F.broadcast(d), out[c] == d[f"_v_{c}"], "left")
-        else:
-            nulls = out.where(F.col(c).isNull()).withColumn(f"_v_{c}", F.lit(None).cast("string")) \
-                .withColumn(f"_code_{c}", F.lit(None).cast("int"))
-            present = out.where(F.col(c).isNotNull()).join(d, F.col(c) == d[f"_v_{c}"], "left")
-            out = present.unionByName(nulls)
-        code = F.when(F.col(c).isNull(), F.lit(null_code)).otherwise(F.col(f"_code_{c}")).cast("int")
-        out = out.withColumn(f"{c}_encoded", code).drop(f"_v_{c}", f"_code_{c}")
+            F.lit(0).alias(f"_s_{c}"), F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
+        spread = F.when(F.col(c).isNull(), F.xxhash64(*[F.col(x) for x in df.columns]) % 4096 + 5000).otherwise(F.lit(0))
+        out = out.withColumn(f"_n_{c}", spread.cast("int"))
+        out = out.join(d, (F.col(f"_n_{c}") == F.col(f"_s_{c}")) & (F.col(c) == F.col(f"_v_{c}")), "left")
+        code = F.when(F.col(c).isNull(), F.lit(null_codes.get(c))).otherwise(F.col(f"_code_{c}")).cast("int")
+        out = out.withColumn(f"{c}_encoded", code).drop(f"_v_{c}", f"_code_{c}", f"_n_{c}", f"_s_{c}")
     return out
 
 

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 import wattframe.operators.kmeans_batch as _self
 from wattframe.session import materialize
 
+# Coordinates of a centre that is out of use: too far away to be the nearest of any row.
+_UNUSED = 1e12
 _MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -102,10 +104,46 @@ def fit(df: DataFrame, features: str, k: int, n_init: int = 10, seed: int = 42,
 
     Rows whose features are null or hold a null are not fitted.
     """
+    data = _rows(df, features, weight)
+    centres, cost, _ = _refine(data, _seeds(data, k, n_init, seed), max_iter, tol)
+    data.unpersist()
+    best = int(np.argmin(cost))
+    return centres[best].tolist(), float(cost[best])
+
+
+def fit_counts(df: DataFrame, features: str, ks: list[int], n_init: int = 10, seed: int = 42, max_iter: int = 300,
+               tol: float = 1e-9) -> dict[int, tuple[float, int]]:
+    """Per number of clusters: (lowest cost of ``n_init`` starts, size of its smallest cluster).
+
+    The first k centres of a k-means++ start are themselves a start for k clusters, so all counts
+    share one seeding, and their passes over the data too.  Needs as many distinct vectors as the
+    largest count.
+    """
+    data = _rows(df, features, None)
+    seeds = _seeds(data, max(ks), n_init, seed)
+    starts = np.concatenate([seeds] * len(ks))
+    for i, k in enumerate(ks):
+        starts[i * n_init:(i + 1) * n_init, k:] = _UNUSED
+    _, cost, sizes = _refine(data, starts, max_iter, tol)
+    data.unpersist()
+    out = {}
+    for i, k in enumerate(ks):
+        mine = range(i * n_init, (i + 1) * n_init)
+        # A start that lost a cluster on the way counts only if all did.
+        best = min(mine, key=lambda r: (sizes[r, :k].min() == 0, cost[r]))
+        out[k] = float(cost[best]), int(sizes[best, :k].min())
+    return out
+
+
+def _rows(df: DataFrame, features: str, weight: str | None) -> DataFrame:
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
     complete = F.forall(features, lambda v: v.isNotNull())
     rows = df.where(complete).select(F.col(features).alias("_x"), w.alias("_w")).withColumn("_id", F.monotonically_increasing_id())
-    data = materialize(rows, "kmeans_rows").persist()
+    return materialize(rows, "kmeans_rows").persist()
+
+
+def _seeds(data: DataFrame, k: int, n_init: int, seed: int) -> np.ndarray:
+    """(starts, k, width): k-means++ centres of every start, drawn from all rows."""
     chosen: list[list[np.ndarray]] = [[] for _ in range(n_init)]
     for j in range(k):
         current = [np.array(c) if c else None for c in chosen]
@@ -119,12 +157,15 @@ def fit(df: DataFrame, features: str, k: int, n_init: int = 10, seed: int = 42,
                 chosen[r].append(list(best[r][1]))
             else:  # fewer distinct points than k: repeat the last centre
                 chosen[r].append(chosen[r][-1])
-    return _refine(data, np.array(chosen, dtype=float), n_init, max_iter, tol)
+    return np.array(chosen, dtype=float)
+
 
+def _refine(data: DataFrame, centres: np.ndarray, max_iter: int, tol: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Batched Lloyd passes on the full data until every start's centres stop moving.
 
-def _refine(data: DataFrame, centres: np.ndarray, n_init: int, max_iter: int,
-            tol: float) -> tuple[list[list[float]], float]:
-    """Batched Lloyd passes on the full data until every start's centres stop moving."""
+    Returns the centres, the cost of every start and the weight of each of its clusters.
+    """
+    n_init = len(centres)
     moving = np.arange(n_init)  # finished starts take no part in later passes
     for _ in range(max_iter):
         now = centres[moving]
@@ -141,9 +182,8 @@ def _refine(data: DataFrame, centres: np.ndarray, n_init: int, max_iter: int,
             break
     # One more pass gives the cost of the final centres.
     got = data.mapInPandas(_lloyd_step(centres), "start int, cluster int, n double, s array<double>, sse double").collect()
-    cost = np.zeros(n_init)
+    cost, sizes = np.zeros(n_init), np.zeros(centres.shape[:2])
     for row in got:
         cost[row["start"]] += row["sse"]
-    data.unpersist()
-    best = int(np.argmin(cost))
-    return centres[best].tolist(), float(cost[best])
+        sizes[row["start"], row["cluster"]] += row["n"]
+    return centres, cost, sizes

@@ -33,22 +33,16 @@ def meter_means(readings: DataFrame, measures: list[str], key: str = "meter_id")
     return readings.groupBy(key).agg(*[F.avg(m).alias(f"{m}_mean") for m in measures])
 
 
-BROADCAST_METER_ROWS = 2_000_000
-
-
-def impute_with_meter_mean(readings: DataFrame, measure: str, key: str = "meter_id",
-                           broadcast_rows: int = BROADCAST_METER_ROWS) -> DataFrame:
+def impute_with_meter_mean(readings: DataFrame, measure: str, key: str = "meter_id") -> DataFrame:
     """Row-level imputation: missing values become the meter's mean.
 
-    The per-meter means (one row per meter) are written once and counted; they
-    are broadcast when that count is within ``broadcast_rows``, so the readings
-    are never shuffled and a meter with a third of all rows costs nothing
-    extra.  Beyond it the join is a shuffle join, where adaptive execution
-    splits the busy meter's partition.
+    The per-meter means (one row per meter) are written once.  Adaptive
+    execution broadcasts them while their measured bytes are small, so the
+    readings are not shuffled; beyond that it splits the busy meter's part of
+    the shuffle join.
     """
     means = materialize(meter_means(readings, [measure], key), "meter_means")
-    side = F.broadcast(means) if means.count() <= broadcast_rows else means
-    return (readings.join(side, key, "left")
+    return (readings.join(means, key, "left")
             .withColumn("was_missing", F.col(measure).isNull())
             .withColumn(measure, F.coalesce(F.col(measure), F.col(f"{measure}_mean")))
             .drop(f"{measure}_mean"))

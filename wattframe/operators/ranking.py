@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattframe.session import checkpoint_root, materialize
+
 
 def dense_codes(df: DataFrame, value: str, groups: list[str] | None = None,
                 num_partitions: int | None = None, null_code: bool = True) -> DataFrame:
@@ -30,6 +32,9 @@ def dense_codes(df: DataFrame, value: str, groups: list[str] | None = None,
     ranged = (distinct.where(F.col(value).isNotNull())
               .repartitionByRange(n_parts, *groups, value)
               .withColumn("_pid", F.spark_partition_id()))
+    # Ranks and counts must see the same ranges: written once, not computed twice.
+    checkpoint_root(df.sparkSession)
+    ranged = materialize(ranged, "value_ranges")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid", *groups).orderBy(value)) - 1)
     counts = ranged.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_cnt"))

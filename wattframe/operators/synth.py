@@ -26,6 +26,9 @@ INCOME_RANGES = {"Low": (2_000_000, 8_000_000), "Medium": (8_000_000, 20_000_000
 INCOME_FACTORS = {"Low": 0.8, "Medium": 1.0, "High": 1.4}
 # Income-class weights (Low, Medium, High) for a region without its own weights.
 DEFAULT_INCOME_WEIGHTS = (0.4, 0.4, 0.2)
+# The same weights in developed and in remote regions.
+DEVELOPED_INCOME_WEIGHTS = (0.3, 0.4, 0.3)
+REMOTE_INCOME_WEIGHTS = (0.5, 0.3, 0.2)
 # Customer profiles: peak hours, base consumption, peak multiplier.
 PROFILES = {
     "nighttime": ((22, 23, 0, 1, 2), 0.8, 2.5),
@@ -66,57 +69,57 @@ def weighted_choice(u: Column, labels, weights) -> Column:
     return expr.otherwise(F.lit(labels[-1]))
 
 
-def synthetic_readings(meters: DataFrame, regions: DataFrame, days: int = 30,
-                       start: str = "2006-12-16 00:00:00", seed: int = 42,
-                       income_weights: dict[str, tuple[float, float, float]] | None = None) -> DataFrame:
-    """(meter_id, date, time, global_active_power, income, income_category, region, lat, lon).
+def demographics(ids: DataFrame, key: str, regions: DataFrame, seed: int = 42,
+                 income_weights: dict[str, tuple[float, float, float]] | None = None) -> DataFrame:
+    """(key, region, lat, lon, income_category, income, profile) drawn once per distinct key.
 
-    ``regions`` is the small fixed region table (region, lat/lon bounds); it is
-    broadcast with its index for the uniform region draw.
+    ``regions`` is the small fixed region table (region, lat/lon bounds); it is broadcast with its
+    index for the uniform region draw.  ``income_weights`` gives a region its own weights of the
+    income classes.
     """
-    income_weights = income_weights or {}
     reg = regions.select("region", "lat_min", "lat_max", "lon_min", "lon_max")
     n_regions = reg.count()
     # The region table is a fixed dimension (a handful of rows): ranking it in one task is fine.
     indexed = reg.withColumn("_ri", F.row_number().over(Window.orderBy("region")) - 1)
-    m = meters.select("meter_id").distinct()
-    m = m.withColumn("_ri", F.floor(uniform(seed, F.col("meter_id"), "region") * n_regions).cast("int"))
+    m = ids.select(key).distinct()
+    m = m.withColumn("_ri", F.floor(uniform(seed, F.col(key), "region") * n_regions).cast("int"))
     m = m.join(F.broadcast(indexed), "_ri")
-    u_inc = uniform(seed, F.col("meter_id"), "income_class")
-    cls = None
-    for region_name, w in income_weights.items():
-        c = F.col("region") == F.lit(region_name)
-        choice = weighted_choice(u_inc, INCOME_CLASSES, w)
-        cls = F.when(c, choice) if cls is None else cls.when(c, choice)
-    default = weighted_choice(u_inc, INCOME_CLASSES, DEFAULT_INCOME_WEIGHTS)
-    m = m.withColumn("income_category", default if cls is None else cls.otherwise(default))
-    u_prof = uniform(seed, F.col("meter_id"), "profile")
-    prof = None
-    for c in INCOME_CLASSES:
-        choice = weighted_choice(u_prof, list(PROFILES), PROFILE_WEIGHTS[c])
-        cond = F.col("income_category") == F.lit(c)
-        prof = F.when(cond, choice) if prof is None else prof.when(cond, choice)
-    m = m.withColumn("_profile", prof)
-    lo = F.element_at(F.create_map(*[x for c in INCOME_CLASSES for x in (F.lit(c), F.lit(INCOME_RANGES[c][0]))]),
-                      F.col("income_category"))
-    hi = F.element_at(F.create_map(*[x for c in INCOME_CLASSES for x in (F.lit(c), F.lit(INCOME_RANGES[c][1]))]),
-                      F.col("income_category"))
-    m = m.withColumn("income", F.floor(lo + (hi - lo) * uniform(seed, F.col("meter_id"), "income")).cast("long"))
-    m = m.withColumn("lat", F.round(F.col("lat_min") + (F.col("lat_max") - F.col("lat_min")) *
-                                    uniform(seed, F.col("meter_id"), "lat"), 6))
-    m = m.withColumn("lon", F.round(F.col("lon_min") + (F.col("lon_max") - F.col("lon_min")) *
-                                    uniform(seed, F.col("meter_id"), "lon"), 6))
+    u = uniform(seed, F.col(key), "income_class")
+    category = weighted_choice(u, INCOME_CLASSES, DEFAULT_INCOME_WEIGHTS)
+    for name, weights in (income_weights or {}).items():
+        category = F.when(F.col("region") == name, weighted_choice(u, INCOME_CLASSES, weights)).otherwise(category)
+    m = m.withColumn("income_category", category)
+    u = uniform(seed, F.col(key), "profile")
+    profile = F.coalesce(*[F.when(F.col("income_category") == c, weighted_choice(u, list(PROFILES), PROFILE_WEIGHTS[c]))
+                           for c in INCOME_CLASSES])
+    lo, hi = (F.element_at(F.create_map(*[F.lit(x) for c in INCOME_CLASSES for x in (c, INCOME_RANGES[c][i])]),
+                           F.col("income_category")) for i in (0, 1))
+
+    def within(axis: str) -> Column:
+        low, high = F.col(f"{axis}_min"), F.col(f"{axis}_max")
+        return F.round(low + (high - low) * uniform(seed, F.col(key), axis), 6).alias(axis)
+
+    return m.select(key, "region", within("lat"), within("lon"), "income_category",
+                    F.floor(lo + (hi - lo) * uniform(seed, F.col(key), "income")).cast("long").alias("income"),
+                    profile.alias("profile"))
+
+
+def synthetic_readings(meters: DataFrame, regions: DataFrame, days: int = 30,
+                       start: str = "2006-12-16 00:00:00", seed: int = 42,
+                       income_weights: dict[str, tuple[float, float, float]] | None = None) -> DataFrame:
+    """(meter_id, date, time, global_active_power, income, income_category, region, lat, lon)."""
+    m = demographics(meters, "meter_id", regions, seed, income_weights)
     rows = m.withColumn("_k", F.explode(F.sequence(F.lit(0), F.lit(24 * days - 1))))
     day = F.floor(F.col("_k") / 24)
     hour = F.col("_k") % 24
     ts = F.lit(start).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("_k").cast("int"))
     base = F.element_at(F.create_map(*[x for p, (_, b, _) in PROFILES.items() for x in (F.lit(p), F.lit(b))]),
-                        F.col("_profile"))
+                        F.col("profile"))
     mult = F.element_at(F.create_map(*[x for p, (_, _, k) in PROFILES.items() for x in (F.lit(p), F.lit(k))]),
-                        F.col("_profile"))
+                        F.col("profile"))
     peak_hours = F.element_at(F.create_map(*[x for p, (hrs, _, _) in PROFILES.items()
                                              for x in (F.lit(p), F.array(*[F.lit(h) for h in hrs]))]),
-                              F.col("_profile"))
+                              F.col("profile"))
     peak = F.when(F.array_contains(peak_hours, hour.cast("int")), mult).otherwise(F.lit(1.0))
     factor = F.element_at(F.create_map(*[x for c in INCOME_CLASSES for x in (F.lit(c), F.lit(INCOME_FACTORS[c]))]),
                           F.col("income_category"))

@@ -22,6 +22,8 @@ from wattframe.operators import evaluate as ev
 from wattframe.operators import forecast as fc
 from wattframe.operators import timeseries as ts
 from wattframe.operators.ranking import dense_codes
+from wattframe.session import output_root, table_path
+from wattframe.sources import model_store
 from wattframe.sources.annual import annual_panel
 from wattframe.sources.tables import read_table, write_result
 
@@ -32,6 +34,7 @@ MIN_HISTORY = 72
 # menu as "LSTM" and "N-BEATS", and the monthly and yearly assumption baselines.
 BACKTEST_MODELS = ("trend_seasonal", "quadratic_seasonal", "mean_reversion", "yearly_growth")
 STANDALONE_MIN_HISTORY = 24
+ARIMA = (2, 1, 2)
 
 
 def annual_totals_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,15 +230,39 @@ def training_part(spark: SparkSession, data_dir: str, horizon: int = HORIZON,
     return split.where(F.col("split") == "train").select("country", "ds", "y")
 
 
-def forecast_arima(spark: SparkSession, data_dir: str, order=(2, 1, 2)) -> DataFrame:
-    """ARIMA(2,1,2) without drift fitted to every gated training series; 12 months ahead."""
-    return arima.forecast_grouped(training_part(spark, data_dir), KEYS, order=order, model="arima")
+def fitted_models(spark: SparkSession, data_dir: str, order=ARIMA, seasonal=arima.NO_SEASON) -> DataFrame:
+    """Stored (or freshly fitted) ARIMA parameters, one row per gated country."""
+    tag = "_".join(str(i) for i in (*order, *seasonal))
+    data = model_store.data_fingerprint(spark, table_path(data_dir, "annual_consumption"))
+
+    def fit():
+        return {"parameters": arima.fit_grouped(training_part(spark, data_dir), KEYS, order, seasonal)}
+
+    path = f"{output_root(spark)}/models/arima-{tag}-{data}"
+    return model_store.load_or_fit(spark, path, ["parameters"], fit)["parameters"]
+
+
+def arima_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maximum-likelihood parameters of every gated country's ARIMA(2,1,2), kept for later forecasts.
+
+    Parameters and likelihood are null where a series changes by the same amount every month, as
+    then no maximum exists.
+    """
+    names = ["ar1", "ar2", "ma1", "ma2"]
+    return fitted_models(spark, data_dir).select(
+        "country", *[F.col("params")[i].alias(n) for i, n in enumerate(names)], "sigma2", "loglik", "n_obs")
+
+
+def forecast_arima(spark: SparkSession, data_dir: str, order=ARIMA) -> DataFrame:
+    """ARIMA(2,1,2) without drift of every gated training series; 12 months ahead."""
+    return arima.forecast_grouped(training_part(spark, data_dir), fitted_models(spark, data_dir, order), KEYS,
+                                  order, model="arima")
 
 
 def forecast_sarima(spark: SparkSession, data_dir: str, order=(1, 1, 1), seasonal=(1, 1, 1, 12)) -> DataFrame:
-    """Seasonal ARIMA (1,1,1)(1,1,1,12) fitted to every gated training series; 12 months ahead."""
-    return arima.forecast_grouped(training_part(spark, data_dir), KEYS, order=order, seasonal=seasonal,
-                                  model="sarima")
+    """Seasonal ARIMA (1,1,1)(1,1,1,12) of every gated training series; 12 months ahead."""
+    return arima.forecast_grouped(training_part(spark, data_dir), fitted_models(spark, data_dir, order, seasonal),
+                                  KEYS, order, seasonal, model="sarima")
 
 
 def annual_backtest_arima(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,7 +270,22 @@ def annual_backtest_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     fcst = forecast_arima(spark, data_dir)
     test = ts.holdout_split(gated_series(spark, data_dir), HORIZON).where(F.col("split") == "test")
     test = test.select("country", (F.col("pos") - F.col("n") + HORIZON + 1).cast("int").alias("h"), "y")
-    aligned = ev.align_forecasts(test, fcst, KEYS)
-    errs = ev.forecast_errors(aligned, KEYS)
-    flags = aligned.groupBy("country").agg(F.max("used_fallback").alias("used_fallback"))
-    return errs.join(flags, "country")
+    # The flag is the same in all steps of a country, so it can be a key of the one aggregate.
+    errors = ev.forecast_errors(ev.align_forecasts(test, fcst, KEYS), [*KEYS, "used_fallback"])
+    return errors.select(*[c for c in errors.columns if c != "used_fallback"], "used_fallback")
+
+
+# ---------------------------------------------------------------- planning
+
+
+def consumption_outlook(spark: SparkSession, data_dir: str, tariff: float = 0.1) -> DataFrame:
+    """The next twelve months of every country by the model that won its backtest, priced at a flat tariff.
+
+    The winner is trained again on the whole series, held-out months included.
+    """
+    best = best_model_per_country(spark, data_dir).select("country", F.col("best_model").alias("model"))
+    stats = fc.series_stats(gated_series(spark, data_dir), KEYS, horizon=HORIZON)
+    steps = stats.join(best, "country").withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(HORIZON))))
+    yhat = F.coalesce(*[F.when(F.col("model") == m, fc.model_expression(m, F.col("h"))) for m in BACKTEST_MODELS])
+    return steps.select("country", "model", "h", F.add_months("last_ds", F.col("h")).alias("ds"),
+                        yhat.alias("yhat")).withColumn("cost", F.lit(tariff) * F.col("yhat"))

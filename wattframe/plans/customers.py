@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from wattframe.functions.labels import TIER_LABELS
 from wattframe.operators import customers as cu
+from wattframe.operators.basic import preview
 from wattframe.operators.kmeans import fit_kmeans
 from wattframe.operators.quantiles import approx_percentiles, column_summary
-from wattframe.sources.csv_io import check_csv_name, csv_scan
+from wattframe.session import checkpoint_root, materialize
+from wattframe.sources.csv_io import check_csv_name
 from wattframe.sources.tables import read_table, require_columns, write_result
 
 AS_OF = "2025-01-01 00:00:00"
@@ -23,6 +25,11 @@ TEXT_COLUMNS = ["marital_status", "tariff_plan", "notes"]
 DESCRIBE_COLUMNS = ["user_id", "average_daily_consumption", "area", "average_days_to_bill_payment", "age"]
 FEATURES = ["average_daily_consumption", "area", "average_days_to_bill_payment", "age",
             "customer_year", "days_as_customer"]
+# Columns of an uploaded CSV file and their types.
+UPLOAD_TYPES = {"user_id": "long", "average_daily_consumption": "double", "area": "double",
+                "average_days_to_bill_payment": "double", "customer_since": "timestamp_ntz", "age": "int",
+                "marital_status": "string", "tariff_plan": "string", "notes": "string"}
+OPTIONAL = ("average_days_to_bill_payment", "customer_since")
 REQUIRED = ["user_id", "average_daily_consumption", "area", "average_days_to_bill_payment", "age"]
 
 
@@ -33,21 +40,43 @@ def customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_upload(spark: SparkSession, path: str) -> DataFrame:
-    """A customer upload: rejected unless named *.csv, then checked for the key and features."""
+    """A customer upload with exact texts: named ``*.csv`` (lower case), key and features present.
+
+    Empty fields, quoted or not, are missing.  ``customer_since`` and the days to payment may be
+    absent.  Other columns are ignored.
+    """
     check_csv_name(path)
-    df = csv_scan(spark, path)
-    require_columns(df, REQUIRED, path)
-    return df
+    raw = (spark.read.options(header=True, multiLine=True, quote='"', escape='"', nullValue="", emptyValue="",
+                              ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path))
+    require_columns(raw, [c for c in UPLOAD_TYPES if c not in OPTIONAL], path)
+    return raw.select(*[F.when(F.col(c) != "", F.col(c)).try_cast(t).alias(c)
+                        for c, t in UPLOAD_TYPES.items() if c in raw.columns])
+
+
+def upload_report(spark: SparkSession, path: str, n: int = 5) -> dict[str, DataFrame]:
+    """The first rows of an upload by customer, and summary statistics of its numeric columns."""
+    df = load_upload(spark, path)
+    return {"preview": preview(df, "user_id", n),
+            "summary": cu.describe(df, [c for c in DESCRIBE_COLUMNS if c in df.columns])}
+
+
+def upload_features(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
+    """Model-ready features of every row of a customer upload; see :func:`prepare`."""
+    # Parsed once: files with line breaks inside texts are read whole, one task a file.
+    checkpoint_root(spark)
+    return prepare(materialize(load_upload(spark, path), "customer_upload"), as_of)
 
 
 def prepare(df: DataFrame, as_of: str = AS_OF) -> DataFrame:
-    """Tenure, payment status, text codes and median-imputed features of a customer table."""
+    """Tenure, payment status, text codes and median-imputed features of a customer table.
+
+    Columns derived from an absent ``customer_since`` or days to payment are left out.
+    """
     out = cu.preprocess(df, as_of)
-    return out.select(
-        "user_id", F.col("customer_year").cast("int"), F.col("days_as_customer").cast("long"),
-        "payment_status",
-        *[F.col(f"{c}_encoded").cast("int") for c in TEXT_COLUMNS + ["payment_status"]],
-        *[F.col(f"{c}_imputed") for c in FEATURES])
+    types = {"user_id": "long", "customer_year": "int", "days_as_customer": "long", "payment_status": "string"}
+    types |= {f"{c}_encoded": "int" for c in [*TEXT_COLUMNS, "payment_status"]}
+    types |= {f"{c}_imputed": "double" for c in FEATURES}
+    return out.select(*[F.col(c).cast(t).alias(c) for c, t in types.items() if c in out.columns])
 
 
 def tiers(df: DataFrame, as_of: str = AS_OF, k: int = 3, n_init: int = 10, seed: int = 42,

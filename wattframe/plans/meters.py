@@ -7,15 +7,21 @@ reports are computed from that hourly table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattframe.functions.labels import intensity_label, peak_hour_label
 from wattframe.functions.scalars import peak_hour, round_half_even
+from wattframe.operators import customers as cu
+from wattframe.operators import kmeans_batch
 from wattframe.operators import meters as mt
+from wattframe.operators.kmeans import standardize_arrays
 from wattframe.operators.segments import cluster_days, projection
-from wattframe.session import checkpoint_root, materialize
+from wattframe.session import checkpoint_root, materialize, output_root
 from wattframe.sources import meter_log as ml
+from wattframe.sources import model_store
 from wattframe.sources.tables import read_table, write_result
 
 LOAD_SHAPE_K = 4
@@ -132,7 +138,9 @@ def load_shape_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_shape_projection(spark: SparkSession, data_dir: str, k: int = LOAD_SHAPE_K) -> DataFrame:
     """Leading principal components of standardized day profiles (3 if k > 2, else 2)."""
-    return projection(day_profiles(spark, data_dir), 24, k).select("meter_id", "day", "pc")
+    checkpoint_root(spark)
+    days = materialize(day_profiles(spark, data_dir), "load_shape_days")
+    return projection(days, 24, k).select("meter_id", "day", "pc")
 
 
 def hourly_submeter_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,11 +218,13 @@ def _per_meter_power(r, by=("meter_id",)):
 
 
 def _merge_moments(parts, group: str):
-    """Per ``group``: count, mean, sample std, min and max from per-part moments (Chan et al.)."""
-    w = Window.partitionBy(group)
-    total = F.sum("_n").over(w)
-    mean = F.sum(F.col("_n") * F.col("_mean")).over(w) / total
-    spread = parts.where(F.col("_n") > 0).withColumn("_gmean", mean)
+    """Per ``group``: count, mean, sample std, min and max from per-part moments (Chan et al.).
+
+    The group means are an aggregate of their own, joined back, so no group is gathered in one task.
+    """
+    parts = materialize(parts.where(F.col("_n") > 0), "power_moments")
+    means = parts.groupBy(group).agg((F.sum(F.col("_n") * F.col("_mean")) / F.sum("_n")).alias("_gmean"))
+    spread = parts.join(means, group)
     dev = F.col("_m2") + F.col("_n") * (F.col("_mean") - F.col("_gmean")) ** 2
     return spread.groupBy(group).agg(
         F.sum("_n").alias("n"), F.first("_gmean").alias("mean"),
@@ -262,3 +272,96 @@ def readings_overview(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("_rows").alias("n_rows"), F.min("_first").alias("first_ts"), F.max("_last").alias("last_ts"),
         F.array_join(F.array_sort(F.collect_set("region")), ", ").alias("regions"),
         F.array_join(F.array_sort(F.collect_set("income_category")), ", ").alias("income_categories"))
+
+
+def current_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current reading per meter and instant, kept as a table that every delivery updates."""
+    table = f"{output_root(spark)}/current_meter_readings-{_folder_tag(data_dir)}"
+    ml.apply_delivery(spark, raw_log(spark, data_dir), table)
+    return ml.current_readings(spark, table)
+
+
+def segment_load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean 24-hour load of each customer segment, with its peak hour, meters and meter-days.
+
+    Days are summed per meter before the joins, so these see one row per meter however long it has
+    been read.  A customer whose repeated rows fall into several segments counts in each of them.
+    """
+    hours = range(24)
+    per_meter = day_profiles(spark, data_dir).groupBy("meter_id").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        *[F.sum(F.col("profile")[h]).alias(f"_s{h}") for h in hours],
+        *[F.count(F.col("profile")[h]).alias(f"_n{h}") for h in hours])
+    segments = cu.quadrant_segments(read_table(spark, data_dir, "customer_profiles")).select(
+        "user_id", F.col("cluster_label").alias("segment")).distinct()
+    owners = read_table(spark, data_dir, "meters", ["meter_id", "user_id"]).where(F.col("user_id").isNotNull())
+    out = per_meter.join(owners, "meter_id").join(segments, "user_id").groupBy("segment").agg(
+        F.count(F.lit(1)).alias("n_meters"), F.sum("n_days").alias("n_days"),
+        F.array(*[F.try_divide(F.sum(f"_s{h}"), F.sum(f"_n{h}")) for h in hours]).alias("profile"))
+    return out.withColumn("peak_hour", peak_hour("profile"))
+
+
+def load_shape_cluster_count(spark: SparkSession, data_dir: str, n_init: int = 10) -> DataFrame:
+    """How much of the variation between days 2 to 8 load-shape clusters explain.
+
+    Counts above the number of distinct profiles give no row.
+    """
+    checkpoint_root(spark)
+    days = materialize(_whole_profiles(day_profiles(spark, data_dir)), "load_shape_days")
+    scaled = standardize_arrays(days, "profile", "_z", 24).select("_z")
+    distinct = scaled.distinct().limit(8).count()
+    square = F.aggregate("_z", F.lit(0.0), lambda acc, x: acc + x * x)
+    n_days, total = scaled.agg(F.count(F.lit(1)), F.sum(square)).first()
+    ks = [k for k in range(2, 9) if k <= distinct]
+    fits = kmeans_batch.fit_counts(scaled, "_z", ks, n_init=n_init) if ks else {}
+    rows = [(k, n_days, total, cost, 1.0 - cost / total, smallest) for k, (cost, smallest) in fits.items()]
+    return spark.createDataFrame(rows, "k int, n_days long, total_ss double, within_ss double, explained double, "
+                                       "smallest_cluster long")
+
+
+def _whole_profiles(days: DataFrame) -> DataFrame:
+    return days.where(F.forall("profile", lambda v: v.isNotNull()))
+
+
+def _folder_tag(data_dir: str) -> str:
+    return hashlib.sha256(data_dir.encode()).hexdigest()[:12]
+
+
+def _load_shape_model(history: DataFrame) -> dict[str, DataFrame]:
+    """Tables ``hours`` (mean, deviation of each hour) and ``clusters`` (mean profile, label)."""
+    cells = history.select(F.posexplode("profile").alias("hour", "v"))
+    hours = cells.groupBy("hour").agg(
+        F.avg("v").alias("mean"),
+        F.when(F.max("v") > F.min("v"), F.stddev_pop("v")).otherwise(F.lit(0.0)).alias("deviation"))
+    clusters = mt.cluster_mean_profiles(history.withColumn("cluster", mt.peak_group_cluster("profile")))
+    return {"hours": hours, "clusters": clusters.withColumn("label", peak_hour_label(peak_hour("profile")))}
+
+
+def load_shape_day_scoring(spark: SparkSession, data_dir: str, cutoff: str = "2024-01-01",
+                           model_dir: str | None = None) -> DataFrame:
+    """Assign the days from ``cutoff`` on to the load-shape clusters of a stored model.
+
+    The model is built from the days before ``cutoff`` only where ``model_dir`` (by default a folder
+    for this data folder and cutoff) holds none yet.  Each new day gets the cluster whose mean
+    profile is nearest after scaling every hour by the history's mean and deviation.
+    """
+    checkpoint_root(spark)
+    days = materialize(_whole_profiles(day_profiles(spark, data_dir)), "load_shape_days")
+    new = F.col("day") >= F.lit(cutoff).cast("date")
+    path = model_dir or f"{output_root(spark)}/models/load_shape-{cutoff}-{_folder_tag(data_dir)}"
+    model = model_store.load_or_fit(spark, path, ["hours", "clusters"], lambda: _load_shape_model(days.where(~new)))
+    # At most 24 hours and four clusters.
+    scale = [(r["mean"], r["deviation"]) for r in model["hours"].orderBy("hour").collect()]
+    clusters = model["clusters"].orderBy("cluster").collect()
+    if not clusters:
+        return spark.createDataFrame([], "meter_id long, day date, cluster int, label string, distance double")
+
+    def squares(profile) -> Column:
+        return sum(((F.col("profile")[h] - F.lit(profile[h])) / F.lit(sd)) ** 2
+                   for h, (_, sd) in enumerate(scale) if sd > 0) + F.lit(0.0)
+
+    nearest = F.array_min(F.array(*[
+        F.struct(F.sqrt(squares(c["profile"])).alias("distance"), F.lit(c["cluster"]).alias("cluster"),
+                 F.lit(c["label"]).alias("label")) for c in clusters]))
+    return days.where(new).withColumn("_c", nearest).select(
+        "meter_id", "day", "_c.cluster", "_c.label", "_c.distance")

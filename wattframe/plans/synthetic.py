@@ -30,3 +30,16 @@ def synthetic_meter_readings(spark: SparkSession, data_dir: str, seed: int = SEE
 def synthetic_group_stats(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Power statistics per income class and per region over the generated readings."""
     return synth.group_stats(generated(spark, data_dir, seed=seed))
+
+
+def synthetic_customer_demographics(spark: SparkSession, data_dir: str, seed: int = SEED,
+                                    developed=("Northmere", "Eastvale", "Coral Isles"),
+                                    remote=("Highcrest", "Far Atolls")) -> DataFrame:
+    """An invented region, position, income and daily-use profile for every customer.
+
+    Developed regions have more high incomes, remote ones more low incomes.  Draws depend only on
+    the seed and the customer.
+    """
+    weights = dict.fromkeys(developed, synth.DEVELOPED_INCOME_WEIGHTS) | dict.fromkeys(remote, synth.REMOTE_INCOME_WEIGHTS)
+    return synth.demographics(read_table(spark, data_dir, "customer_profiles", ["user_id"]), "user_id",
+                              read_table(spark, data_dir, "region_provinces"), seed, weights)

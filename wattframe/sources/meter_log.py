@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from wattframe.functions.scalars import parse_date_time, to_measure
-from wattframe.session import output_root
+from wattframe.session import materialize, output_root
 
 MEASURES = ["global_active_power", "global_reactive_power", "voltage", "global_intensity",
             "sub_metering_1", "sub_metering_2", "sub_metering_3"]
@@ -89,3 +89,47 @@ def ingest(spark: SparkSession, raw: DataFrame, name: str = "meter_log", date_fm
     bad = quarantined(raw, date_fmt)
     bad.write.mode("overwrite").parquet(f"{root}/{name}_quarantine/delivery={delivery}")
     return parsed, bad
+
+
+def apply_delivery(spark: SparkSession, raw: DataFrame, table: str) -> None:
+    """Bring the table of current readings up to date with one delivery, in whatever order they come.
+
+    Of several rows for a meter and instant the one of the highest ``file_seq`` stands, whole; within
+    a file the greatest, by measures in column order and then region, missing lowest.  Only the months
+    that the delivery touches are read and rewritten, from a written copy, so applying it again after
+    a failure mends them.  Rows whose time does not parse go, unchanged, to ``<table>_quarantine``.
+    """
+    order = ["file_seq", *MEASURES, "region"]
+    columns = ["meter_id", "ts", *order]
+    rows = parse_readings(raw).select(*columns)
+    if _exists(spark, table):
+        # Declared, as a first delivery that failed may have left an empty folder.
+        schema = StructType([*rows.schema.fields, StructField("month", IntegerType())])
+        # A delivery spans few months, however many rows it has.
+        months = [r[0] for r in rows.select(_month()).distinct().collect()]
+        rows = rows.unionByName(
+            spark.read.schema(schema).parquet(table).where(F.col("month").isin(months)).select(*columns))
+    newest = rows.groupBy("meter_id", "ts").agg(F.max(F.struct(*order)).alias("_r")).select("meter_id", "ts", "_r.*")
+    newest = materialize(newest.withColumn("month", _month()), "current_readings")
+    _replace_parts(newest, table, "month")
+    _replace_parts(quarantined(raw).withColumn("delivery", F.col("file_seq")), f"{table}_quarantine", "delivery")
+
+
+def current_readings(spark: SparkSession, table: str) -> DataFrame:
+    """The table kept by :func:`apply_delivery`."""
+    return spark.read.parquet(table).select("meter_id", "ts", *MEASURES, "region", "file_seq")
+
+
+def _month():
+    return (F.year("ts") * 100 + F.month("ts")).alias("month")
+
+
+def _replace_parts(df: DataFrame, path: str, part: str) -> None:
+    """Replace the partitions that ``df`` has rows for; others stay."""
+    (df.sortWithinPartitions(part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(part).parquet(path))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
