@@ -60,10 +60,15 @@ def hourly_partials(readings: DataFrame, measures: list[str], key: str = "meter_
     aggs = [F.count(F.lit(1)).alias("n_rows"), F.count("ts").alias("_parsed")]
     for m in measures:
         aggs += [F.sum(m).alias(f"{m}_sum"), F.count(m).alias(f"{m}_obs")]
+    hours = readings.groupBy(key, clock_hour().alias("hour"), *(["region"] if with_region else [])).agg(*aggs)
     if with_region:
-        aggs.append(F.mode("region", deterministic=True).alias("region"))
-    return (readings.groupBy(key, clock_hour().alias("hour")).agg(*aggs)
-            .where(F.col("_parsed") > 0).drop("_parsed"))
+        # Readings are counted by region first; the most frequent one, ties to the smallest, is then
+        # picked from a few rows an hour.
+        votes = F.when(F.col("region").isNotNull(), F.struct((-F.col("n_rows")).alias("votes"), "region"))
+        hours = hours.groupBy(key, "hour").agg(
+            *[F.sum(c).alias(c) for c in hours.columns if c not in (key, "hour", "region")],
+            F.min(votes)["region"].alias("region"))
+    return hours.where(F.col("_parsed") > 0).drop("_parsed")
 
 
 def _with_meter_means(partials: DataFrame, measures: list[str], key: str) -> DataFrame:
