@@ -16,7 +16,7 @@ The current table is the latest emitted row per meter and hour
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +24,19 @@ from wattframe.functions.scalars import parse_date_time, to_measure
 from wattframe.sources.meter_log import DATE_FORMAT, POWER, RAW_SCHEMA
 
 
+# Event times must be instants.  Wall-clock times are carried as if they were UTC, so that the session's
+# time zone, with hours that repeat or do not exist, plays no part.
+EPOCH = "1970-01-01 00:00:00"
+
+
+def _instant(ts: Column) -> Column:
+    return F.timestamp_seconds(F.timestamp_diff("SECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts))
+
+
+def _wall_clock(instant: Column) -> Column:
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit(EPOCH).cast("timestamp_ntz"))
+
+
 def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
           lateness: str = "100 days", files_per_batch: int = 100,
           available_now: bool = True, date_fmt: str = DATE_FORMAT) -> list[StreamingQuery]:
@@ -38,14 +51,14 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: st
              .option("checkpointLocation", f"{checkpoint_dir}/quarantine").trigger(**trigger).start())
 
     good = (with_ts.where(F.col("ts").isNotNull())
-            .select("meter_id", F.col("ts").cast("timestamp").alias("event_time"), to_measure(POWER).alias("p"))
+            .select("meter_id", _instant(F.col("ts")).alias("event_time"), to_measure(POWER).alias("p"))
             .where(F.col("p").isNotNull()))
     hourly = (good.withWatermark("event_time", lateness)
               .groupBy("meter_id", F.window("event_time", "1 hour").alias("w"))
               .agg(F.sum("p").alias("y"), F.count(F.lit(1)).cast("int").alias("n_rows")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("meter_id", F.col("w.start").cast("timestamp_ntz").alias("hour"), "y", "n_rows")
+        (batch.select("meter_id", _wall_clock(F.col("w.start")).alias("hour"), "y", "n_rows")
          .write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id}"))
 
     q_sum = (hourly.writeStream.outputMode("update").foreachBatch(upsert)
