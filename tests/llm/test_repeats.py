@@ -29,3 +29,14 @@ def test_same_as_counting_every_window(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in texts.items()], "doc_id long, text string, windows int")
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in without_repeats(docs).collect()} == expected
     assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_rows_with_missing_or_repeated_numbers(spark):
+    passage = " ".join(f"w{k}" for k in range(WINDOW))
+    long, other = "a b c " + passage, " ".join(f"v{k}" for k in range(90)) + " " + passage
+    rows = [(1, long), (1, other), (1, "short"), (None, passage + " end"), (None, None), (2, "x " + " ".join("abcdefghij" * 4)),
+            (2, "x " + " ".join("abcdefghij" * 4))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.n_words, r.n_removed, r.kept[:5]) for r in without_repeats(docs).collect())
+    assert found == sorted([(38, 35, "a b c"), (125, 35, "v0 v1"), (1, 0, "short"), (36, 35, "end"), (0, 0, ""),
+                            (41, 41, ""), (41, 41, "")])

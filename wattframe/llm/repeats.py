@@ -11,7 +11,8 @@ windows of 35 words around them, which are counted exactly by their 64-bit hashe
 Probes are packed into arrays, one for each range of hashes, with no more than two equal ones from
 each array, so neither their number nor a frequent passage burdens a single task.
 
-Null, empty and short texts hold no window and lose nothing.  Rows with one ``doc_id`` should not occur.
+Null, empty and short texts hold no window and lose nothing.  Every row is a text of its own, also where
+its ``doc_id`` is missing or repeated; a text that is there twice is a repeat of itself.
 """
 
 from __future__ import annotations
@@ -32,6 +33,12 @@ BLOCK = (WINDOW + 1) // 2
 RANGE_BYTES = 32 << 20  # bytes of text for each range of hashes
 LEAST_RANGES = 256
 HELD = 3_000_000  # probes held by a task before they are passed on
+KEY = ["id", "digest"]  # rows that agree on both have the same text, and so the same repeats
+
+
+def _keyed(documents: DataFrame) -> DataFrame:
+    return documents.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
+                            F.xxhash64("text").alias("digest"))
 
 
 def _at_most_two(x: np.ndarray) -> np.ndarray:
@@ -93,20 +100,24 @@ def _repeated_blocks(documents: DataFrame, bits: int) -> DataFrame:
     return packed.groupBy("part").applyInArrow(match, "hash long")
 
 
+def _keys(part: pa.RecordBatch, rows: np.ndarray) -> dict[str, pa.Array]:
+    return {name: part.column(name).take(pa.array(rows)) for name in KEY}
+
+
 def _own_blocks(documents: DataFrame, bits: int) -> DataFrame:
     def run(part: pa.RecordBatch) -> dict:
         w = split_words(part.column("text"))
         at, hashes, is_block = _blocks_of(w)
         at, hashes = at[is_block], hashes[is_block] >> np.uint64(32 - bits)
         rows = w.rows()[at]
-        return {"doc_id": part.column("doc_id").take(pa.array(rows)), "at": pa.array((at - w.first[rows]).astype(np.int32)),
+        return {**_keys(part, rows), "at": pa.array((at - w.first[rows]).astype(np.int32)),
                 "hash": pa.array(hashes.astype(np.int64))}
 
-    return map_slices(documents.select("doc_id", "text"), "text", "doc_id long, at int, hash long", run)
+    return map_slices(documents.select(*KEY, "text"), "text", "id long, digest long, at int, hash long", run)
 
 
 def _windows_around(documents: DataFrame) -> DataFrame:
-    """Windows that hold a repeated block (``blocks``: their first words): doc_id, at, hash."""
+    """Windows that hold a repeated block (``blocks``: their first words)."""
     def run(part: pa.RecordBatch) -> dict:
         w = split_words(part.column("text"))
         lists = part.column("blocks")
@@ -117,26 +128,27 @@ def _windows_around(documents: DataFrame) -> DataFrame:
         near = total[at + WINDOW - BLOCK + 1] > total[at]
         at, hashes = at[near], hashes[near]
         rows = w.rows()[at]
-        return {"doc_id": part.column("doc_id").take(pa.array(rows)), "at": pa.array((at - w.first[rows]).astype(np.int32)),
+        return {**_keys(part, rows), "at": pa.array((at - w.first[rows]).astype(np.int32)),
                 "hash": pa.array(hashes.view(np.int64))}
 
-    return map_slices(documents, "text", "doc_id long, at int, hash long", run)
+    return map_slices(documents, "text", "id long, digest long, at int, hash long", run)
 
 
-def repeated_windows(documents: DataFrame) -> DataFrame:
-    """Per document with repeats: doc_id and the first words of all windows that start elsewhere too."""
+def _repeated_windows(documents: DataFrame) -> DataFrame:
+    """Per keyed text with repeats: the first words of all windows that start elsewhere too."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(LEAST_RANGES - 1, size // RANGE_BYTES).bit_length()
     repeated = materialize(_repeated_blocks(documents, bits), "blocks")
-    hits = _own_blocks(documents, bits).join(repeated, "hash", "left_semi").groupBy("doc_id").agg(F.collect_list("at").alias("blocks"))
-    windows = materialize(_windows_around(documents.select("doc_id", "text").join(hits, "doc_id")), "windows")
+    hits = _own_blocks(documents, bits).join(repeated, "hash", "left_semi").groupBy(*KEY).agg(F.collect_set("at").alias("blocks"))
+    windows = materialize(_windows_around(documents.select(*KEY, "text").join(hits, KEY)), "windows")
     often = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    return windows.join(often, "hash", "left_semi").groupBy("doc_id").agg(F.collect_list("at").alias("windows"))
+    return windows.join(often, "hash", "left_semi").groupBy(*KEY).agg(F.collect_set("at").alias("windows"))
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
     """Words left of every text: doc_id, n_words, n_removed, and ``kept``, the other words joined by spaces."""
-    rows = documents.select("doc_id", "text").join(materialize(repeated_windows(documents), "repeats"), "doc_id", "left")
+    documents = _keyed(documents)
+    rows = documents.join(materialize(_repeated_windows(documents), "repeats"), KEY, "left").drop(*KEY)
 
     def run(part: pa.RecordBatch) -> dict:
         sizes, removed, kept = [], [], []
