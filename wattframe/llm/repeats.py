@@ -139,10 +139,10 @@ def _repeated_windows(documents: DataFrame) -> DataFrame:
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(LEAST_RANGES - 1, size // RANGE_BYTES).bit_length()
     repeated = materialize(_repeated_blocks(documents, bits), "blocks")
-    hits = _own_blocks(documents, bits).join(repeated, "hash", "left_semi").groupBy(*KEY).agg(F.collect_set("at").alias("blocks"))
+    hits = _own_blocks(documents, bits).join(repeated, "hash", "left_semi").groupBy(*KEY).agg(F.collect_list("at").alias("blocks"))
     windows = materialize(_windows_around(documents.select(*KEY, "text").join(hits, KEY)), "windows")
     often = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    return windows.join(often, "hash", "left_semi").groupBy(*KEY).agg(F.collect_set("at").alias("windows"))
+    return windows.join(often, "hash", "left_semi").groupBy(*KEY).agg(F.collect_list("at").alias("windows"))
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
