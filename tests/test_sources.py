@@ -1,9 +1,14 @@
 """CSV uploads, semicolon meter logs and the CSV sink."""
 
+import os
+import zipfile
+
 import pytest
 
-from wattframe.sources import csv_io
+from wattframe import session
+from wattframe.sources import csv_io, zipped
 from wattframe.sources import meter_log as ml
+from wattframe.sources.tables import write_result
 
 
 def test_semicolon_log_is_read_as_text_and_parsed(spark, tmp_path):
@@ -43,3 +48,28 @@ def test_basic_operators(spark):
     assert basic.drop_incomplete(df, ["k", "n", "x"]).count() == 2
     assert basic.numeric_features(df, exclude=("n",)) == ["x"]
     assert [r.n for r in basic.preview(df, ["k", "n"], 2).collect()] == [None, 4]
+
+
+def test_zipped_logs_are_read_in_parts(spark, tmp_path):
+    # Made-up log whose columns are in another order, with an empty field, a blank line and a bad date.
+    lines = [f"{k % 24:02}:00:00;7/3/2024;{k};" for k in range(zipped.BATCH_LINES + 5)]
+    with zipfile.ZipFile(tmp_path / "m42.zip", "w") as archive:
+        archive.writestr("a.txt", "\n".join(["read_time;read_date;global_active_power;sub_metering_1", *lines, "", "x;31/2/2024;1;1"]))
+        archive.writestr("empty.txt", "")
+    rows = zipped.read_zipped_logs(spark, str(tmp_path)).collect()
+    assert sorted(r.global_active_power for r in rows) == list(range(len(lines)))
+    assert {(r.meter_id, r.sub_metering_1, r.sub_metering_2) for r in rows} == {(42, None, None)}
+
+
+def test_results_of_two_folders_stay_apart(spark):
+    one, two = (write_result(spark.range(n), folder, "apart") for n, folder in ((3, "/a"), (5, "/b")))
+    assert (one.count(), two.count()) == (3, 5)
+
+
+def test_scratch_tables_can_be_deleted(spark, monkeypatch):
+    monkeypatch.setattr(session, "_scratch", [])  # tables of other tests stay
+    df = session.materialize(spark.range(3), "gone")
+    folder = os.path.dirname(df.inputFiles()[0].removeprefix("file://"))
+    assert os.path.exists(folder)
+    session.clear_scratch(spark)
+    assert not os.path.exists(folder)

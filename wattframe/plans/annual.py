@@ -155,7 +155,7 @@ def annual_backtest(spark: SparkSession, data_dir: str, models=BACKTEST_MODELS)
     The aligned rows are written as a table partitioned by model.
     """
     rows = backtest_rows(spark, data_dir, models)
-    return write_result(rows, spark, "annual_backtest", partition_by=["model"])
+    return write_result(rows, data_dir, "annual_backtest", partition_by=["model"])
 
 
 def backtest_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,7 +140,7 @@ def customer_quadrant_segmentation(spark: SparkSession, data_dir: str) -> DataFr
     """Four segments split at the exact medians of consumption and area; written as a table."""
     seg = cu.quadrant_segments(customers(spark, data_dir))
     out = seg.select("user_id", cu.CONSUMPTION, cu.AREA, "median_consumption", "median_area", "cluster_label")
-    return write_result(out, spark, "customer_quadrant_segmentation")
+    return write_result(out, data_dir, "customer_quadrant_segmentation")
 
 
 def approx_quadrant_medians(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -159,7 +159,7 @@ def approx_quadrant_medians(spark: SparkSession, data_dir: str, accuracy: int =
 def customer_tier_segmentation(spark: SparkSession, data_dir: str, k: int = 3, n_init: int = 10) -> DataFrame:
     """Low, Middle and High consumption tiers by k-means; written as a table."""
     out = tiers(customers(spark, data_dir), k=k, n_init=n_init)
-    return write_result(out, spark, "customer_tier_segmentation")
+    return write_result(out, data_dir, "customer_tier_segmentation")
 
 
 def segmented(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,8 +216,8 @@ def segment_upload(spark: SparkSession, path: str, k: int = 3, n_init: int = 10)
     are checked before any job runs.
     """
     df = load_upload(spark, path)
-    tiered = write_result(tiers(df, k=k, n_init=n_init), spark, "upload_tier_segmentation")
+    tiered = write_result(tiers(df, k=k, n_init=n_init), path, "upload_tier_segmentation")
     seg = cu.quadrant_segments(df).select("user_id", cu.CONSUMPTION, cu.AREA, "median_consumption",
                                           "median_area", "cluster_label")
-    quadrants = write_result(seg, spark, "upload_quadrant_segmentation")
+    quadrants = write_result(seg, path, "upload_quadrant_segmentation")
     return {"tiers": tiered, "quadrants": quadrants}

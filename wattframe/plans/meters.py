@@ -7,7 +7,6 @@ reports are computed from that hourly table.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from wattframe.operators.segments import cluster_days, projection
 from wattframe.session import checkpoint_root, materialize, output_root
 from wattframe.sources import meter_log as ml
 from wattframe.sources import model_store
-from wattframe.sources.tables import read_table, write_result
+from wattframe.sources.tables import folder_tag, read_table, write_result
 
 LOAD_SHAPE_K = 4
 SUBMETER_K = 4
@@ -76,7 +75,7 @@ def _intensity_table(days: DataFrame, low: float = 50.0, high: float = 200.0) ->
 
 def meter_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw log, quarantine bad times, write parsed rows partitioned by reading date."""
-    parsed, _ = ml.ingest(spark, raw_log(spark, data_dir))
+    parsed, _ = ml.ingest(spark, raw_log(spark, data_dir), f"meter_log-{folder_tag(data_dir)}")
     return parsed
 
 
@@ -118,10 +117,10 @@ def load_shape_segmentation(spark: SparkSession, data_dir: str, k: int = LOAD_SH
         [(c, p, n) for c, p, n in profiles], "cluster int, profile array<double>, n_days long").select(
         "cluster", "profile", "n_days", peak_hour("profile").alias("peak_hour"),
         peak_hour_label(peak_hour("profile")).alias("label"))
-    write_result(prof, spark, "load_shape_cluster_profiles")
+    write_result(prof, data_dir, "load_shape_cluster_profiles")
     out = assigned.join(F.broadcast(prof.select("cluster", "label")), "cluster").select(
         "meter_id", "day", "profile", "cluster", "label")
-    return write_result(out, spark, "load_shape_days")
+    return write_result(out, data_dir, "load_shape_days")
 
 
 def load_shape_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,12 +174,12 @@ def submeter_segmentation(spark: SparkSession, data_dir: str, k: int = SUBMETER_
     prof = spark.createDataFrame(
         [(c, p, n) for c, p, n in profiles], "cluster int, profile array<double>, n_days long").select(
         "cluster", "profile", "n_days", intensity_label("profile").alias("label"))
-    write_result(prof, spark, "submeter_cluster_profiles")
+    write_result(prof, data_dir, "submeter_cluster_profiles")
     out = assigned.join(F.broadcast(prof.select("cluster", "label")), "cluster").select(
         "meter_id", "day", "region", "profile", "cluster", "label")
-    out = write_result(out, spark, "submeter_days")
+    out = write_result(out, data_dir, "submeter_days")
     regional = regions.cluster_map(spark, data_dir, out, prof.select("cluster", "label"))
-    write_result(regional, spark, "submeter_regional_map")
+    write_result(regional, data_dir, "submeter_regional_map")
     return out
 
 
@@ -276,7 +275,7 @@ def readings_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_meter_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current reading per meter and instant, kept as a table that every delivery updates."""
-    table = f"{output_root(spark)}/current_meter_readings-{_folder_tag(data_dir)}"
+    table = f"{output_root(spark)}/current_meter_readings-{folder_tag(data_dir)}"
     ml.apply_delivery(spark, raw_log(spark, data_dir), table)
     return ml.current_readings(spark, table)
 
@@ -323,10 +322,6 @@ def _whole_profiles(days: DataFrame) -> DataFrame:
     return days.where(F.forall("profile", lambda v: v.isNotNull()))
 
 
-def _folder_tag(data_dir: str) -> str:
-    return hashlib.sha256(data_dir.encode()).hexdigest()[:12]
-
-
 def _load_shape_model(history: DataFrame) -> dict[str, DataFrame]:
     """Tables ``hours`` (mean, deviation of each hour) and ``clusters`` (mean profile, label)."""
     cells = history.select(F.posexplode("profile").alias("hour", "v"))
@@ -348,7 +343,7 @@ def load_shape_day_scoring(spark: SparkSession, data_dir: str, cutoff: str = "20
     checkpoint_root(spark)
     days = materialize(_whole_profiles(day_profiles(spark, data_dir)), "load_shape_days")
     new = F.col("day") >= F.lit(cutoff).cast("date")
-    path = model_dir or f"{output_root(spark)}/models/load_shape-{cutoff}-{_folder_tag(data_dir)}"
+    path = model_dir or f"{output_root(spark)}/models/load_shape-{cutoff}-{folder_tag(data_dir)}"
     model = model_store.load_or_fit(spark, path, ["hours", "clusters"], lambda: _load_shape_model(days.where(~new)))
     # At most 24 hours and four clusters.
     scale = [(r["mean"], r["deviation"]) for r in model["hours"].orderBy("hour").collect()]

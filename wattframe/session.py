@@ -17,9 +17,15 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Months of hourly totals per meter outgrow the memory of executors.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
+_scratch: list[str] = []  # folders written by materialize in this process
+
+
 def build_session(master: str = "local[*]", app: str = "wattframe",
                   shuffle_partitions: int = 200, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults."""
@@ -71,13 +77,21 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     epochs, reports over the same days): the plan runs once, and a lost
     executor re-reads the written files instead of recomputing from the raw
     scan.  Unlike ``Dataset.checkpoint``, the plan is not computed a second
-    time to write the checkpoint.
+    time to write the checkpoint.  The table stays until :func:`clear_scratch`.
     """
     spark = df.sparkSession
     path = fresh_path(spark, name)
+    _scratch.append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def clear_scratch(spark: SparkSession) -> None:
+    """Delete the tables that :func:`materialize` wrote in this process, once no result reads them any more."""
+    while _scratch:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_scratch.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")

@@ -76,19 +76,20 @@ def ingest(spark: SparkSession, raw: DataFrame, name: str = "meter_log", date_fm
     last ``file_seq``.  Ingesting the same files again replaces their rows; other deliveries keep
     theirs, also where late rows fall on the same dates.  Files arrive daily, so an input split
     holds about one reading date: rows are sorted by date within each split and written without a
-    shuffle.  Returns the parsed rows and the quarantined rows as lazy plans.
+    shuffle.  Returns the parsed and the quarantined rows as written.
     """
     root = output_root(spark)
     if delivery is None:
         first, last = raw.agg(F.min("file_seq"), F.max("file_seq")).first() if "file_seq" in raw.columns else (None, None)
         delivery = f"{first}-{last}"
     parsed = parse_readings(raw, date_fmt=date_fmt)
+    table, quarantine = (f"{root}/{t}/delivery={delivery}" for t in (name, f"{name}_quarantine"))
     (parsed.withColumn("read_day", F.to_date("ts"))
-     .sortWithinPartitions("read_day").write.mode("overwrite")
-     .partitionBy("read_day").parquet(f"{root}/{name}/delivery={delivery}"))
+     .sortWithinPartitions("read_day").write.mode("overwrite").partitionBy("read_day").parquet(table))
     bad = quarantined(raw, date_fmt)
-    bad.write.mode("overwrite").parquet(f"{root}/{name}_quarantine/delivery={delivery}")
-    return parsed, bad
+    bad.write.mode("overwrite").parquet(quarantine)
+    return (spark.read.schema(parsed.schema).parquet(table).select(*parsed.columns),
+            spark.read.schema(bad.schema).parquet(quarantine).select(*bad.columns))
 
 
 def apply_delivery(spark: SparkSession, raw: DataFrame, table: str) -> None:
@@ -102,7 +103,7 @@ def apply_delivery(spark: SparkSession, raw: DataFrame, table: str) -> None:
     order = ["file_seq", *MEASURES, "region"]
     columns = ["meter_id", "ts", *order]
     rows = parse_readings(raw).select(*columns)
-    if _exists(spark, table):
+    if exists(spark, table):
         # Declared, as a first delivery that failed may have left an empty folder.
         schema = StructType([*rows.schema.fields, StructField("month", IntegerType())])
         # A delivery spans few months, however many rows it has.
@@ -111,8 +112,8 @@ def apply_delivery(spark: SparkSession, raw: DataFrame, table: str) -> None:
             spark.read.schema(schema).parquet(table).where(F.col("month").isin(months)).select(*columns))
     newest = rows.groupBy("meter_id", "ts").agg(F.max(F.struct(*order)).alias("_r")).select("meter_id", "ts", "_r.*")
     newest = materialize(newest.withColumn("month", _month()), "current_readings")
-    _replace_parts(newest, table, "month")
-    _replace_parts(quarantined(raw).withColumn("delivery", F.col("file_seq")), f"{table}_quarantine", "delivery")
+    replace_parts(newest, table, "month")
+    replace_parts(quarantined(raw).withColumn("delivery", F.col("file_seq")), f"{table}_quarantine", "delivery")
 
 
 def current_readings(spark: SparkSession, table: str) -> DataFrame:
@@ -124,12 +125,12 @@ def _month():
     return (F.year("ts") * 100 + F.month("ts")).alias("month")
 
 
-def _replace_parts(df: DataFrame, path: str, part: str) -> None:
+def replace_parts(df: DataFrame, path: str, part: str) -> None:
     """Replace the partitions that ``df`` has rows for; others stay."""
     (df.sortWithinPartitions(part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part).parquet(path))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

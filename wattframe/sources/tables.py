@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattframe.session import output_root, table_path
@@ -23,14 +25,21 @@ def require_columns(df: DataFrame, columns, what: str = "input") -> None:
         raise ValueError(f"{what} lacks required columns {missing}; has {df.columns}")
 
 
-def write_result(df: DataFrame, spark: SparkSession, name: str, partition_by: list[str] | None = None,
+def folder_tag(data_dir: str) -> str:
+    """Short name for a data folder, to keep apart what jobs store for different ones."""
+    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def write_result(df: DataFrame, data_dir: str, name: str, partition_by: list[str] | None = None,
                  fmt: str = "parquet") -> DataFrame:
     """Write a job's result as a table under the output folder and read it back.
 
-    Overwrite mode makes a rerun replace the earlier output instead of adding
-    to it; reading back hands callers a plan that starts at the written files.
+    Each data folder (or upload) has tables of its own.  Overwrite mode makes a
+    rerun replace the earlier output instead of adding to it; reading back
+    hands callers a plan that starts at the written files.
     """
-    path = f"{output_root(spark)}/{name}"
+    spark = df.sparkSession
+    path = f"{output_root(spark)}/{name}-{folder_tag(data_dir)}"
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

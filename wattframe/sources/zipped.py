@@ -1,18 +1,18 @@
 """Many zipped, semicolon-separated meter logs read in parallel.
 
 ``binaryFile`` lists the archives and hands each task whole archives; inside
-``mapInPandas`` an archive's text members are split into fields by their
-header.  Timestamps and measures are then parsed with the same JVM-side
-expressions as every other log, so the Python step does no more than unzip
-and split lines.  One archive is one task's unit of work: deliveries should be
-split into archives of bounded size, as daily or per-meter files are.
+``mapInPandas`` an archive's text members are unpacked into lines, a bounded
+number at a time.  Fields, timestamps and measures are parsed by JVM-side
+expressions, as for every other log.  One archive is one task's unit of work:
+deliveries should be split into archives of bounded size, as daily or
+per-meter files are.
 """
 
 from __future__ import annotations
 
 import io
-
 import zipfile
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,34 +22,20 @@ from wattframe.functions.scalars import parse_date_time, to_measure
 
 LOG_FIELDS = ["read_date", "read_time", "global_active_power", "sub_metering_1", "sub_metering_2",
               "sub_metering_3"]
+BATCH_LINES = 20_000
 
 
-def _split_archives(fields: list[str], sep: str):
-    def run(batches):
-        for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                name = path.rsplit("/", 1)[-1]
-                out = {f: [] for f in fields}
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    for member in zf.namelist():
-                        if member.endswith("/"):
-                            continue
-                        lines = io.TextIOWrapper(zf.open(member), encoding="utf-8").read().splitlines()
-                        if not lines:
-                            continue
-                        header = lines[0].split(sep)
-                        pos = {h: i for i, h in enumerate(header)}
-                        for line in lines[1:]:
-                            if not line:
-                                continue
-                            parts = line.split(sep)
-                            for f in fields:
-                                i = pos.get(f)
-                                v = parts[i] if i is not None and i < len(parts) else None
-                                out[f].append(v if v != "" else None)
-                n = len(out[fields[0]])
-                yield pd.DataFrame({"archive": [name] * n, **out})
-    return run
+def _lines(batches):
+    for pdf in batches:
+        for path, content in zip(pdf["path"], pdf["content"]):
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                for member in archive.namelist():
+                    if member.endswith("/"):
+                        continue
+                    lines = (line.rstrip("\n") for line in io.TextIOWrapper(archive.open(member), encoding="utf-8"))
+                    header = next(lines, "")
+                    while part := list(islice(lines, BATCH_LINES)):
+                        yield pd.DataFrame({"archive": path.rsplit("/", 1)[-1], "header": header, "line": part})
 
 
 def read_zipped_logs(spark: SparkSession, path: str, sep: str = ";", fields=LOG_FIELDS,
@@ -60,14 +46,14 @@ def read_zipped_logs(spark: SparkSession, path: str, sep: str = ";", fields=LOG_
     rows whose date or time does not parse are dropped.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
-    schema = "archive string, " + ", ".join(f"{f} string" for f in fields)
-    lines = files.select("path", "content").mapInPandas(_split_archives(list(fields), sep), schema)
+    lines = files.select("path", "content").mapInPandas(_lines, "archive string, header string, line string")
+    split = lines.where("line <> ''").select(
+        "archive", *[F.split(c, rf"\Q{sep}\E").alias(c) for c in ("header", "line")])
+    fields_of = split.select("archive", *[
+        F.nullif(F.get("line", (F.array_position("header", f) - 1).cast("int")), F.lit("")).alias(f) for f in fields])
     measures = [f for f in fields if f not in ("read_date", "read_time")]
-    parsed = lines.select(
+    parsed = fields_of.select(
         "archive", F.regexp_extract("archive", r"(\d+)", 1).try_cast("bigint").alias("meter_id"),
         parse_date_time("read_date", "read_time", date_fmt).alias("ts"),
         *[to_measure(m).alias(m) for m in measures])
     return parsed.where(F.col("ts").isNotNull())
-
-
-

@@ -7,11 +7,10 @@ clock hour held in the state store, so late rows still update their hour for
 ``lateness`` behind the newest reading; older state is dropped.
 
 The aggregation runs in update mode: every micro-batch emits the hours whose
-totals changed, and the sink writes them under that batch's id.  Rewriting a
-batch id replaces its output, so a replay after a failure never double
-counts, and the checkpoint makes a restarted job resume where it stopped.
-The current table is the latest emitted row per meter and hour
-(``read_hourly_table``); ``compact`` rewrites it as one table.
+totals changed, and the sink puts them in the place of the earlier ones in a
+table with one row per meter and hour.  These are whole totals, so a replay
+after a failure never double counts, and the checkpoint makes a restarted job
+resume where it stopped.
 """
 
 from __future__ import annotations
@@ -21,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattframe.functions.scalars import parse_date_time, to_measure
-from wattframe.sources.meter_log import DATE_FORMAT, POWER, RAW_SCHEMA
+from wattframe.sources.meter_log import DATE_FORMAT, POWER, RAW_SCHEMA, exists, replace_parts
 
+HOURLY = "meter_id long, hour timestamp_ntz, y double, n_rows int"
 
 # Event times must be instants.  Wall-clock times are carried as if they were UTC, so that the session's
 # time zone, with hours that repeat or do not exist, plays no part.
@@ -58,8 +58,7 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: st
               .agg(F.sum("p").alias("y"), F.count(F.lit(1)).cast("int").alias("n_rows")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("meter_id", _wall_clock(F.col("w.start")).alias("hour"), "y", "n_rows")
-         .write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id}"))
+        update_table(batch.select("meter_id", _wall_clock(F.col("w.start")).alias("hour"), "y", "n_rows"), batch_id, out_dir)
 
     q_sum = (hourly.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", f"{checkpoint_dir}/hourly").trigger(**trigger).start())
@@ -73,16 +72,29 @@ def run_until_done(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
+def update_table(changed: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Bring the hourly table up to date with the totals that a batch changed.
+
+    The months that the batch touches are first written whole to a staged copy.  If replacing them in
+    the table fails, the replayed batch finds that copy and starts from there.
+    """
+    spark, table, staged = changed.sparkSession, f"{out_dir}/hourly", f"{out_dir}/staged"
+    schema = f"{HOURLY}, month int, batch long"
+    done = exists(spark, f"{staged}/_SUCCESS") and spark.read.schema(schema).parquet(staged).select("batch").first()
+    if not done or done.batch != batch_id:
+        changes = f"{out_dir}/changes"
+        changed.withColumn("month", F.year("hour") * 100 + F.month("hour")).write.mode("overwrite").parquet(changes)
+        rows = spark.read.schema(f"{HOURLY}, month int").parquet(changes)
+        months = [r.month for r in rows.select("month").distinct().collect()]
+        if not months:
+            return
+        if exists(spark, table):
+            kept = spark.read.schema(f"{HOURLY}, month int").parquet(table).where(F.col("month").isin(months))
+            rows = rows.unionByName(kept.join(rows, ["meter_id", "hour"], "left_anti"))
+        rows.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(staged)
+    replace_parts(spark.read.schema(schema).parquet(staged).drop("batch"), table, "month")
+
+
 def read_hourly_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """(meter_id, hour, y, n_rows): the latest emitted totals per meter and hour."""
-    updates = spark.read.parquet(f"{out_dir}/updates")
-    latest = updates.groupBy("meter_id", "hour").agg(
-        F.max_by(F.struct("y", "n_rows"), "batch").alias("v"))
-    return latest.select("meter_id", "hour", "v.y", "v.n_rows")
-
-
-def compact(spark: SparkSession, out_dir: str, table_dir: str) -> DataFrame:
-    """Write the current hourly table as one Parquet table partitioned by day."""
-    t = read_hourly_table(spark, out_dir)
-    t.withColumn("day", F.to_date("hour")).write.mode("overwrite").partitionBy("day").parquet(table_dir)
-    return spark.read.parquet(table_dir).drop("day")
+    """(meter_id, hour, y, n_rows): the current total of every meter and hour."""
+    return spark.read.schema(HOURLY).parquet(f"{out_dir}/hourly").select("meter_id", "hour", "y", "n_rows")
