@@ -65,6 +65,25 @@ def test_classes_match_comparing_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in near_copy_classes(docs).collect()} == expected
 
 
+def _edited(rng, words, edits):
+    """``words`` with single words changed at ``edits`` places, each to a new word."""
+    step = len(words) // edits
+    at = {k * step + rng.randrange(step - 5) for k in range(edits)}
+    return [f"e{rng.randrange(10 ** 9)}" if k in at else w for k, w in enumerate(words)]
+
+
+def test_many_edits_of_one_original_are_one_class(spark):
+    rng = random.Random(6)
+    original = [f"t{rng.randrange(3000)}" for _ in range(300)]
+    edits = [_edited(rng, original, 6) for _ in range(400)]
+    further = [_edited(rng, words, 6) for words in edits[:40]]  # like their edit, not like the original
+    texts = [" ".join(words) for words in [*edits, original, *further]]
+    assert _similar(texts[0], texts[400]) > 0.8 > 0.7 > _similar(texts[0], texts[1])
+    assert _similar(texts[401], texts[400]) < 0.7 < 0.8 < _similar(texts[401], texts[0])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.class_id for r in near_copy_classes(docs).collect()} == {0}
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "one two"), (5, "one  two"), (6, "one three"), (None, "one two"),
             (7, "long " * 200_000), (7, "long " * 200_000), (8, "x " * 3)]

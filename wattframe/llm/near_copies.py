@@ -2,11 +2,14 @@
 
 Texts are sequences of five-word shingles, each labelled with its occurrence number.  Each of
 several hash functions picks the shingles with the smallest values and joins them in the order of
-the text; texts that agree on such a key share wording and order.  Every text is compared with the
-centre of each group of texts that have a key in common, and with the centre of each smaller group
-that also agrees on the next key.  Centres are chosen by a hash that differs from key to key, so
-texts that resemble each other meet through many of them, while the number of comparisons grows
-with the number of texts only.
+the text; texts that agree on such a key share wording and order, and are candidates.
+
+Candidates are compared until each pair is in one class or ruled out.  First every text is compared
+with the centre of each group of texts that have a key in common.  The centre is the text whose keys
+are the most common ones: the original of many edited copies, which resemble it more than one
+another.  What a centre has joined needs no comparison among itself; groups that still hold several
+classes get new centres, and once few pairs are left, or centres join nothing more, all the rest are
+compared.
 
 Two texts are near copies if the shingles that match in order, within the band that the similarity
 allows, are at least 0.8 of all their shingles.  Classes are the connected components of near copies.
@@ -33,6 +36,7 @@ SHINGLE = 5
 KEYS = 12  # hash functions
 PICKED = 3  # shingles picked by each
 SIMILAR = 0.8
+PART = 256  # texts that a centre is compared with in one task, about
 _PLACE = np.uint64((1 << 26) - 1)  # low bits of a value: place of the shingle in its text
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -114,23 +118,45 @@ def _sketches(documents: DataFrame) -> DataFrame:
                       "doc_id long, d1 long, d2 long, n long, keys array<long>", run)
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs of a text and the centre of each group that it shares keys with: a > b."""
-    rows = texts.where("n > 0").select("doc_id", F.posexplode("keys").alias("k", "key"), "keys").select(
-        "doc_id", "key", F.expr(f"keys[(k + 1) % {KEYS}]").alias("next"))
-    rows = rows.select("doc_id", F.explode(F.array("key", F.xxhash64("key", "next"))).alias("key"))
-    centre = F.min(F.struct(F.xxhash64("doc_id", "key").alias("h"), "doc_id"))["doc_id"]
-    groups = rows.groupBy("key").agg(centre.alias("centre"), F.count("*").alias("size")).where("size > 1")
-    return rows.join(groups, "key").where("doc_id <> centre").select(
-        F.greatest("doc_id", "centre").alias("a"), F.least("doc_id", "centre").alias("b")).distinct()
+def _members(texts: DataFrame) -> DataFrame:
+    """Texts by the keys that they share with others; ``rank`` is how many texts share a text's keys in all."""
+    rows = texts.where("n > 0").select("doc_id", "n", F.explode("keys").alias("key"))
+    rows = rows.join(rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key")
+    return rows.join(rows.groupBy("doc_id").agg(F.sum("size").alias("rank")), "doc_id").select("key", "doc_id", "n", "rank")
+
+
+def _open_groups(members: DataFrame) -> DataFrame:
+    """Groups with texts of several components: their size, open pairs, largest component and next centre."""
+    parts = members.groupBy("key", "component").agg(
+        F.count("*").alias("size"), F.max(F.struct("rank", "doc_id", "n")).alias("best"))
+    return parts.groupBy("key").agg(
+        F.sum("size").alias("size"),
+        ((F.sum("size") * F.sum("size") - F.sum(F.col("size") * F.col("size"))) / 2).alias("pairs"),
+        F.max(F.struct("size", "component"))["component"].alias("largest"),
+        F.max(F.struct(-F.col("size"), "best", "component")).alias("centre"), F.count("*").alias("parts")).where("parts > 1")
+
+
+def _pairs(centres: DataFrame, members: DataFrame, every: bool) -> DataFrame:
+    """Every centre with the texts of its groups that are in other components and of a fitting length.
+
+    With ``every`` text outside a group's largest component as a centre, each pair is taken once.
+    ``part`` deals the pairs of a centre with many texts over several tasks.
+    """
+    fits = F.least("n", "centre_n") >= SIMILAR * F.greatest("n", "centre_n")
+    once = F.expr("component = largest OR doc_id > centre") if every else F.lit(True)
+    return centres.join(members, "key").where((F.col("component") != F.col("centre_component")) & fits & once).groupBy(
+        F.col("centre").alias("a"), F.col("doc_id").alias("b")).agg(
+        F.min(F.expr(f"pmod(xxhash64(doc_id), 1 + size div {PART})")).alias("part"))
 
 
 def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs whose texts are near copies by alignment."""
     texts = documents.select("doc_id", "text").where("doc_id IS NOT NULL")
-    rows = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b"))
+    centres = pairs.groupBy("a").agg(F.max("part").alias("last")).join(
+        texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").select(
+        "a", F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("part"), "text_a")
+    rows = (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+            .join(centres, ["a", "part"]).select("a", "b", "text_a", "text_b"))
 
     def run(part: pa.RecordBatch) -> pa.RecordBatch:
         (ha, fa), (hb, fb) = (shingles(split_words(part.column(c))) for c in ("text_a", "text_b"))
@@ -140,13 +166,47 @@ def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     return map_slices(rows, "text_a", "a long, b long", run)
 
 
+def _linked(texts: DataFrame, documents: DataFrame) -> DataFrame:
+    """Node and component of the texts that are near copies of others, as :func:`components` gives them."""
+    members = materialize(_members(texts), "members").withColumn("component", F.col("doc_id"))
+    few, found, every = texts.count(), None, False
+    while True:
+        groups = materialize(_open_groups(members), "groups")
+        pairs = groups.agg(F.sum("pairs")).first()[0] or 0
+        if found is not None and not pairs:
+            return found
+        every = every or pairs <= few
+        if every:  # Each open pair has a text outside the largest component of its group.
+            centres = members.join(groups.select("key", "size", "largest"), "key").where("component <> largest").select(
+                "key", "size", "largest", F.col("doc_id").alias("centre"), F.col("n").alias("centre_n"),
+                F.col("component").alias("centre_component"))
+        else:
+            centres = groups.select("key", "size", "largest", F.col("centre.best.doc_id").alias("centre"),
+                                    F.col("centre.best.n").alias("centre_n"),
+                                    F.col("centre.component").alias("centre_component"))
+        links = materialize(_verified(materialize(_pairs(centres, members, every), "pairs"), documents), "near")
+        known = links if found is None else links.union(found.toDF("a", "b"))
+        if every:
+            return components(known)
+        every = links.isEmpty()
+        if not every:
+            found = materialize(components(known), "found")
+        # A centre has met all texts of its group and leaves it.
+        rest = members.drop("component").join(groups.select("key", F.col("centre.best.doc_id").alias("met")), "key").where(
+            "doc_id <> met").drop("met")
+        if found is None:
+            members = materialize(rest.withColumn("component", F.col("doc_id")), "members")
+        else:
+            members = materialize(rest.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+                "component", F.coalesce("component", "doc_id")), "members")
+
+
 def near_copy_classes(documents: DataFrame) -> DataFrame:
     """doc_id and class_id (the smallest doc_id of its near copies, itself included) of every document."""
     known = materialize(_sketches(documents.where("doc_id IS NOT NULL")), "sketches")
     texts = known.groupBy("d1", "d2").agg(F.min(F.struct("doc_id", "n", "keys")).alias("t"))
     texts = materialize(texts.select("d1", "d2", "t.*"), "texts")
-    pairs = materialize(_candidates(texts), "pairs")
-    found = components(_verified(pairs, documents))
+    found = _linked(texts, documents)
     classes = texts.select("d1", "d2", F.col("doc_id").alias("node")).join(found, "node", "left").select(
         "d1", "d2", F.coalesce("component", "node").alias("class_id"))
     return known.select("doc_id", "d1", "d2").join(classes, ["d1", "d2"]).groupBy("doc_id").agg(
