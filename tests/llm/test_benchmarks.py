@@ -42,6 +42,15 @@ def test_values_must_change_alike(spark):
     assert got == {1: pytest.approx(1.0)}
 
 
+def test_single_edits_and_merged_values_are_found(spark):
+    texts = [ITEM.replace("in 12 days", "in 13 days"),  # one of two equal numbers
+             ITEM.replace("12", "7").replace("buys 5", "buys 7"),  # two numbers become one
+             ITEM.replace("so Tom", "so Jim").replace("named Tom", "named Bob")]  # copied but for two names
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(10, ITEM)], "item_id long, text string")
+    assert sorted(r.doc_id for r in find_items(docs, bench).collect()) == [0, 1, 2]
+
+
 def test_short_items_match_as_a_whole(spark):
     docs = spark.createDataFrame([(1, f"x {_padding(1)} who wrote that old book {_padding(2)}"), (2, "who wrote that old")],
                                  "doc_id long, text string")

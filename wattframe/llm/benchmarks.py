@@ -3,9 +3,9 @@
 Texts are brought to templates: words in lower case without punctuation, with numbers, units after
 numbers and names replaced by a placeholder of their type.  Windows of template words are hashed
 and joined with those of the benchmark items.  Where windows meet, the values behind the
-placeholders are compared: one substitution must turn the item's values into the document's, each
-into one other, or the match is a coincidence.  A document holds an item if matching windows cover
-at least half of the item's words.
+placeholders are compared: one substitution must turn the item's values that were changed into the
+document's, or only windows with all of the item's own values match.  A document holds an item if
+matching windows cover at least half of the item's words.
 
 Items with fewer words than a window are matched as a whole if they have five words or more;
 shorter ones, and null or empty texts, match nothing.  Repeated rows are reported each.
@@ -112,22 +112,22 @@ class Index:
 
 
 def _consistent(item: np.ndarray, found: np.ndarray) -> bool:
-    """Whether one substitution turns every value of ``item`` into the value beside it, one to one."""
-    pairs = len(set(zip(item.tolist(), found.tolist())))
-    return pairs == len(np.unique(item)) == len(np.unique(found))
+    """Whether one substitution turns every value of ``item`` into the value beside it."""
+    return len(set(zip(item.tolist(), found.tolist()))) == len(np.unique(item))
 
 
 def _covered(index: Index, item: int, n: int, at: np.ndarray, places: np.ndarray, values: np.ndarray) -> float:
-    """Share of an item's words under consistent windows; windows lie at ``places`` in the document."""
+    """Share of an item's words under unchanged or consistent windows; windows lie at ``places`` in the document."""
     own, kinds = index.values[item], index.kinds[item]
     steps = np.arange(n)
-    here, there = (at[:, None] + steps).ravel(), (places[:, None] + steps).ravel()
-    shift, best = there - here, 0.0
-    for group in [np.ones(len(here), bool), *(shift == s for s in np.unique(shift))]:
-        a, b = here[group], there[group]
-        slot = kinds[a] > 0
-        words = np.unique(a)
-        if (kinds[words] == 0).sum() >= min(LEAST_WORDS, n) - 1 and _consistent(own[a[slot]], values[b[slot]]):
+    here, there = at[:, None] + steps, places[:, None] + steps
+    changed = (kinds[here] > 0) & (own[here] != values[there])
+    copied = here[~changed.any(axis=1)].ravel()
+    shift, best = places - at, 0.0
+    for group in [np.ones(len(at), bool), np.zeros(len(at), bool), *(shift == s for s in np.unique(shift))]:
+        a, b, new = here[group], there[group], changed[group]
+        words = np.union1d(a, copied)
+        if (kinds[words] == 0).sum() >= min(LEAST_WORDS, n) - 1 and _consistent(own[a[new]], values[b[new]]):
             best = max(best, len(words) / len(own))
             if group.all():
                 break
