@@ -33,3 +33,9 @@ def test_site_template_goes_and_shared_paragraphs_stay(spark):
     assert got[3] == "story 3\nsame note" and got[55] == "part 5\nsame note"
     assert got[90] == "Our site\nis great" and got[91] == got[92] == ""
     assert main_text(pages.limit(0)).count() == 0
+
+
+def test_template_of_a_few_pages_on_a_large_host(spark):
+    rows = [(i, "http://a.example/x", f"{'<div>Section menu</div>' * (i < 6)}<p>story {i}</p>") for i in range(300)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"story {i}" for i in range(300)}

@@ -26,8 +26,7 @@ from wattframe.llm.words import map_slices
 from wattframe.session import materialize
 from wattframe.sources.tables import read_table
 
-LEAST_PAGES = 5  # pages of a host that a template element is on, at least ...
-LEAST_SHARE = 0.05  # ... and as a share of the host's pages, which bounds the elements kept for a host
+LEAST_PAGES = 5  # pages of a host that a template element is on, however many pages the host has
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+(?=>)|[^>]*+)>|<[!?/][^>]*+>""", re.S)
 MARKED = re.compile(r"""\b(class|id|role|aria-hidden|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.I)
@@ -160,34 +159,33 @@ class Page:
         return "\n".join(filter(None, texts))
 
 
-def _with_host(pages: DataFrame) -> DataFrame:
+def _with_keys(pages: DataFrame) -> DataFrame:
+    """``pages`` with the hash of their host, and of host and html."""
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    return pages.select("page_id", "url", "html", F.coalesce(host, F.lit("")).alias("host"))
+    host = F.coalesce(host, F.lit(""))
+    return pages.select("page_id", "url", "html", F.xxhash64(host).alias("host"), F.xxhash64(host, "html").alias("page"))
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """Per host, the hashes of the elements that recur on many of its pages: host, template."""
+    """Per page, the hashes of its elements that recur on other pages of its host: page, template."""
     def run(part: pa.RecordBatch) -> dict:
-        out: tuple[list, list] = ([], [])
-        for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
-            found = {digest for digest, _, _, may in Page(html or "").containers if may}
-            out[0].extend([host] * (len(found) + 1))
-            out[1].extend([None, *found])  # the null counts the page
-        return {"host": pa.array(out[0], pa.string()), "hash": pa.array(out[1], pa.int64())}
+        found = [{digest for digest, _, _, may in Page(html or "").containers if may}
+                 for html in part.column("html").to_pylist()]
+        rows = pa.array([r for r, hashes in enumerate(found) for _ in hashes], pa.int64())
+        return {"host": part.column("host").take(rows), "page": part.column("page").take(rows),
+                "hash": pa.array([h for hashes in found for h in hashes], pa.int64())}
 
-    counts = map_slices(_with_host(pages).select("host", "html"), "html", "host string, hash long", run).groupBy(
-        "host", "hash").agg(F.count("*").alias("n"))
-    total = counts.where("hash IS NULL").select("host", F.col("n").alias("pages"))
-    often = (F.col("n") >= LEAST_PAGES) & (F.col("n") >= LEAST_SHARE * F.col("pages"))
-    return counts.where(F.col("hash").isNotNull() & (F.col("n") >= LEAST_PAGES)).join(total, "host").where(often).groupBy(
-        "host").agg(F.collect_list("hash").alias("template"))
+    elements = materialize(map_slices(_with_keys(pages).select("host", "page", "html"), "html",
+                                      "host long, page long, hash long", run), "elements")
+    often = elements.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    return elements.join(often, ["host", "hash"]).groupBy("page").agg(F.collect_set("hash").alias("template"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """Main text of every row of ``pages``: page_id, url, text."""
-    # Written first, its size is known: small, it is sent to the pages; large, a host with many pages is split.
+    # Written first, its size is known: small, it is sent to the pages.
     templates = materialize(site_templates(pages), "templates")
-    rows = _with_host(pages).join(templates, "host", "left").select("page_id", "url", "html", "template")
+    rows = _with_keys(pages).join(templates, "page", "left").select("page_id", "url", "html", "template")
 
     def run(part: pa.RecordBatch) -> dict:
         texts = [Page(html or "").text(frozenset(template or ())) for html, template in
