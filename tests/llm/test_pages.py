@@ -39,3 +39,9 @@ def test_template_of_a_few_pages_on_a_large_host(spark):
     rows = [(i, "http://a.example/x", f"{'<div>Section menu</div>' * (i < 6)}<p>story {i}</p>") for i in range(300)]
     got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: f"story {i}" for i in range(300)}
+
+
+def test_copies_of_a_page_are_one_page(spark):
+    rows = [(i, "http://a.example/x", "<div><p>The story</p></div>") for i in range(8)]
+    got = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in got] == ["The story"] * 8

@@ -1,7 +1,7 @@
 """Main text of web pages, without what the pages of a site share.
 
 Every container element of a page (menus, boxes, lists, forms and so on) is hashed with all that it
-holds, and Spark counts on how many pages of a host each hash recurs.  Elements that recur on many
+holds, and Spark counts on how many different pages of a host each hash recurs.  Elements that recur on many
 pages of their host are the site's template and are deleted, together with elements whose tag, role
 or class says that they are not part of the article.  If a page marks its article, the text comes
 from there only, and a recurring element inside it is deleted only if most of its text is links:
@@ -177,7 +177,7 @@ def site_templates(pages: DataFrame) -> DataFrame:
 
     elements = materialize(map_slices(_with_keys(pages).select("host", "page", "html"), "html",
                                       "host long, page long, hash long", run), "elements")
-    often = elements.groupBy("host", "hash").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    often = elements.groupBy("host", "hash").agg(F.countDistinct("page").alias("n")).where(F.col("n") >= LEAST_PAGES)
     return elements.join(often, ["host", "hash"]).groupBy("page").agg(F.collect_set("hash").alias("template"))
 
 
