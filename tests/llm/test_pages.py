@@ -12,6 +12,7 @@ SHELL = ("<html><head><title>T</title><style>p{}</style><script>var a='</p>';</s
     (SHELL % "<article><h1>A &amp;&amp; B</h1><p><b>one<br><p>two  <i>three</i>\n four</p></article>", "A && B\none\ntwo three four"),
     (SHELL % "<article><header><h1>Top</h1></header><p>a<b>b</b>c</p><section id='comments'><p>Nice!</p></section></article>", "Top\nabc"),
     (SHELL % "<div><p>No article</p> mark 1 < 2 &lt;b&gt;</div>", "No article\nmark 1 < 2 <b>"),
+    ("<body class='single sidebar'><article class='post comments'><div class='has-sidebar'>Story</div></article>", "Story"),
     ("<article><p>open end", "open end"),
     ("<p title='a>b'>x<p>y<script>never", "x\ny"),
     ("<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>", "a\nb\nc\nd"),

@@ -38,7 +38,8 @@ CONTAINERS = set("div section aside nav header footer ul ol dl table form center
 NEVER = set("""head script style title noscript template iframe svg math object nav aside footer form button select
 textarea menu dialog canvas video audio map""".split())
 ARTICLE = {"article", "main"}
-# Words in a class, id or role that mark what is not part of an article.
+WHOLE = ARTICLE | {"html", "body"}  # their classes tell what a page has, not what it is
+# Class names, ids and roles that mark what is not part of an article.
 SIDE = set("""ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary
 contentinfo cookie cookies consent disqus menu modal nav navbar navigation newsletter notice notices pagination popup
 promo promoted promotion related replies search share sharing sidebar skip social sponsor sponsored subscribe toolbar
@@ -54,8 +55,8 @@ def _beside(tag: str, attributes: str, in_article: bool) -> bool:
         name, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
             return True
-        words = set(re.split(r"[^a-z]+", value))
-        if name in ("class", "id", "role") and (words & SIDE or not in_article and words & SIDE_OUTSIDE):
+        words = set(value.split())
+        if name in ("class", "id", "role") and tag not in WHOLE and (words & SIDE or not in_article and words & SIDE_OUTSIDE):
             return True
     return False
 
