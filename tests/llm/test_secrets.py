@@ -44,6 +44,18 @@ def test_encoded_secrets_map_to_their_source(wrapped):
     assert end - start > len(wrapped) * 0.9
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+@pytest.mark.parametrize("before,after", [("", ""), ("see ", " end"), ("attachment-follows\n", "\nend"), ("data: ", "\n\nend")])
+@pytest.mark.parametrize("shift", [0, 7, 40])
+def test_secret_in_wrapped_base64(pack, before, after, shift):
+    notes = " ".join(f"note {i * i} of day {i}" for i in range(20))  # made up, like the password
+    run = base64.b64encode(pack(f"{notes[:40 + shift]} {PLAIN} {notes}".encode())).decode()
+    block = "\n".join(run[k:k + 76] for k in range(0, len(run), 76))
+    (start, kind, end, _), *more = secrets_of(before + block + after)
+    assert (kind, more) == (0, [])
+    assert start == len(before) and end >= len(before + block) - 78
+
+
 def test_rows_and_redaction(spark):
     rows = [(1, None, 5), (2, "", 5), (3, f"a {PLAIN} b", 5), (3, f"a {PLAIN} b", 5), (None, "0a" * 20, 5),
             (4, "word " * 300_000 + PLAIN, 5)]

@@ -41,6 +41,9 @@ REPLACEMENT = "[secret]"
 URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#[xX]([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{12,}={0,2}")
+# Base64 is often wrapped: lines of one length, and a last one that may be shorter.
+LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}+(?:\r?\n[\x20\t>]*+[A-Za-z0-9+/_-]++)+={0,2}")
+LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 # A text without any of these has neither a secret nor a layer to unwrap.
 WORTH_A_LOOK = (r"(?i:passw|secret|token|api_?key)|AKIA|[0-9a-f]{24}|%[0-9A-Fa-f]{2}|\\[ux]|&#"
                 r"|[A-Za-z0-9+/_-]{16}")
@@ -141,11 +144,32 @@ def _base64(run: str) -> str | None:
     return text if text and plain >= 0.9 * len(text) else None
 
 
+def _blocks(text: str) -> Iterator[tuple[str, int, int]]:
+    """Wrapped base64 in ``text``, with its lines joined: run, start, end."""
+    for m in LINES.finditer(text):
+        lines = [(line.start(), line.end()) for line in LINE.finditer(text, m.start(), m.end())]
+        sizes, first = [end - start for start, end in lines], 0
+        while first < len(lines) - 1:
+            last = first + 1  # the first line may have a length of its own, after other text
+            while last + 1 < len(lines) and sizes[last + 1] == sizes[first + 1]:
+                last += 1
+            shorter = last + 1 < len(lines) and sizes[last + 1] < sizes[last]
+            # The line after the block, or the one before it, may be a word of the text around it.
+            for a in (first, first + 1):
+                for b in (last + shorter, last, last - 1):
+                    if b > a:
+                        yield "".join(text[s:e] for s, e in lines[a:b + 1]), lines[a][0], lines[b][1]
+            first = last
+
+
 def unwrapped(layer: Layer) -> Iterator[Layer]:
     """The layers directly below this one."""
     for pattern, decode in ((URL, _url), (ESCAPE, _escape)):
         if (found := layer.replaced(pattern, decode)) is not None:
             yield found
+    for run, start, end in _blocks(layer.text):
+        if (text := _base64(run)) is not None:
+            yield layer.inner(text, start, end)
     for m in BASE64.finditer(layer.text):
         if (text := _base64(m.group())) is not None:
             yield layer.inner(text, m.start(), m.end())
