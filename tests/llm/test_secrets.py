@@ -1,10 +1,12 @@
 """Secrets on made-up credentials: plain patterns, nested encodings, span mapping, odd rows."""
 
 import base64
+import bz2
 import gzip
 from urllib.parse import quote
 
 import pytest
+import zstandard
 
 from wattframe.llm.secrets import find_secrets, redact, scan, secrets_of
 
@@ -44,6 +46,14 @@ def test_encoded_secrets_map_to_their_source(wrapped):
     assert end - start > len(wrapped) * 0.9
 
 
+@pytest.mark.parametrize("pack", [gzip.compress, bz2.compress, zstandard.compress])
+def test_secret_below_many_layers_and_in_later_members(pack):
+    data = pack(b"first part, ") + pack(PLAIN.encode())
+    for _ in range(12):
+        data = pack(data)
+    assert [k for _, k, _, _ in secrets_of(base64.b64encode(data).decode())] == [0]
+
+
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 @pytest.mark.parametrize("before,after", [("", ""), ("see ", " end"), ("attachment-follows\n", "\nend"), ("data: ", "\n\nend")])
 @pytest.mark.parametrize("shift", [0, 7, 40])

@@ -111,15 +111,31 @@ def _escape(m: re.Match) -> list[tuple[str, int]] | None:
     return [(chr(code), len(m.group()))] if code < 0x110000 and not 0xD800 <= code < 0xE000 else None
 
 
+def _joined(data: bytes, new) -> bytes:
+    """All members of joined compressed data; ``new`` makes a decompressor for one."""
+    out, size, magic = [], 0, data[:2]
+    while data[:2] == magic and size < MOST_UNPACKED:
+        member = new()
+        try:
+            out.append(member.decompress(data, MOST_UNPACKED - size))
+        except (zlib.error, OSError):
+            if not out:
+                raise
+            break
+        size += len(out[-1])
+        data = member.unused_data
+    return b"".join(out)
+
+
 def unpack(data: bytes) -> bytes:
     """Decompressed gzip, zlib, bzip2 or zstandard data; other data as it is."""
     try:
         if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0):
-            return zlib.decompressobj(47).decompress(data, MOST_UNPACKED)
+            return _joined(data, lambda: zlib.decompressobj(47))
         if data[:3] == b"BZh":
-            return bz2.BZ2Decompressor().decompress(data, MOST_UNPACKED)
+            return _joined(data, bz2.BZ2Decompressor)
         if data[:4] == b"\x28\xb5\x2f\xfd":
-            return zstandard.ZstdDecompressor().stream_reader(data).read(MOST_UNPACKED)
+            return zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True).read(MOST_UNPACKED)
     except (zlib.error, OSError, ValueError, zstandard.ZstdError):
         pass
     return data
@@ -132,10 +148,10 @@ def _base64(run: str) -> str | None:
         data = base64.b64decode(body[:len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
     except binascii.Error:
         return None
-    for _ in range(8):  # compressed data may be compressed once more
-        if (inner := unpack(data)) == data:
-            break
-        data = inner
+    seen = set()
+    while data not in seen:  # compressed data may be compressed once more
+        seen.add(data)
+        data = unpack(data)
     try:
         text = data.decode()
     except UnicodeDecodeError:
