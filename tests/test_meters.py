@@ -133,20 +133,6 @@ def test_dominant_cluster_ties_and_counts(spark):
     assert (row.dominant_cluster, row.data_points) == (1, 4)
 
 
-def test_ingest_rerun_replaces(spark):
-    rows = raw_rows([(1, "1/1/2024", "00:10:00", "1", "1", "1", "1", "A", 1),
-                     (1, "2/1/2024", "00:10:00", "2", "1", "1", "1", "A", 2),
-                     (1, "x", "00:10:00", "2", "1", "1", "1", "A", 2)])
-    raw = spark.createDataFrame(rows, RAW)
-    for _ in range(2):
-        ml.ingest(spark, raw, name="ingest_rerun_test")
-    table = spark.read.parquet(f"{output_root(spark)}/ingest_rerun_test")
-    assert table.count() == 2
-    assert spark.read.parquet(f"{output_root(spark)}/ingest_rerun_test_quarantine").count() == 1
-    assert {str(r.read_day) for r in table.select("read_day").collect()} == {"2024-01-01", "2024-01-02"}
-    assert table.where(F.col("ts").isNull()).count() == 0
-
-
 def test_region_profiles_cover_every_complete_day(spark, data_root):
     import os
 
@@ -160,17 +146,6 @@ def test_region_profiles_cover_every_complete_day(spark, data_root):
         assert len(r.profile) == 24
 
 
-def test_later_delivery_keeps_earlier_rows(spark):
-    def rows(seq, good):  # made-up readings; the second row's date does not exist
-        text = ("1.5",) * 7
-        return spark.createDataFrame([(1, day, "10:00:00", *text, "r", seq) for day in (good, "31/11/2024")], ml.RAW_SCHEMA)
-    for seq in (1, 2, 1):
-        ml.ingest(spark, rows(seq, "7/3/2024"), name="deliveries_test")
-    root = f"{output_root(spark)}/deliveries_test"
-    assert sorted(r.file_seq for r in spark.read.parquet(root).collect()) == [1, 2]
-    assert sorted(r.file_seq for r in spark.read.parquet(f"{root}_quarantine").collect()) == [1, 2]
-
-
 def test_clock_hours_ignore_the_session_time_zone(spark):
     df = spark.sql("SELECT explode(array(timestamp_ntz'2024-03-31 02:30:00', timestamp_ntz'2024-03-31 03:10:00')) AS ts")
     before = spark.conf.get("spark.sql.session.timeZone")

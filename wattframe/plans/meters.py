@@ -19,8 +19,8 @@ from wattframe.operators import meters as mt
 from wattframe.operators.kmeans import standardize_arrays
 from wattframe.operators.segments import cluster_days, projection
 from wattframe.session import checkpoint_root, materialize, output_root
+from wattframe.sources import deliveries, model_store
 from wattframe.sources import meter_log as ml
-from wattframe.sources import model_store
 from wattframe.sources.tables import folder_tag, read_table, write_result
 
 LOAD_SHAPE_K = 4
@@ -74,9 +74,10 @@ def _intensity_table(days: DataFrame, low: float = 50.0, high: float = 200.0) ->
 
 
 def meter_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse the raw log, quarantine bad times, write parsed rows partitioned by reading date."""
-    parsed, _ = ml.ingest(spark, raw_log(spark, data_dir), f"meter_log-{folder_tag(data_dir)}")
-    return parsed
+    """Parse the raw log, quarantine bad times, and store every file's rows once, by reading date."""
+    table = f"{output_root(spark)}/meter_log-{folder_tag(data_dir)}"
+    deliveries.ingest(spark, raw_log(spark, data_dir), table)
+    return deliveries.stored_log(spark, table).drop("read_day")
 
 
 def meter_power_impute(spark: SparkSession, data_dir: str) -> DataFrame:

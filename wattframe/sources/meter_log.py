@@ -68,30 +68,6 @@ def read_csv_log(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     return spark.read.option("header", True).option("sep", sep).schema(RAW_SCHEMA).csv(path)
 
 
-def ingest(spark: SparkSession, raw: DataFrame, name: str = "meter_log", date_fmt: str = DATE_FORMAT,
-           delivery: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Write the parsed rows of one delivery, partitioned by reading date, and its quarantine.
-
-    Every delivery has a folder of its own in both tables, named by ``delivery`` or by its first and
-    last ``file_seq``.  Ingesting the same files again replaces their rows; other deliveries keep
-    theirs, also where late rows fall on the same dates.  Files arrive daily, so an input split
-    holds about one reading date: rows are sorted by date within each split and written without a
-    shuffle.  Returns the parsed and the quarantined rows as written.
-    """
-    root = output_root(spark)
-    if delivery is None:
-        first, last = raw.agg(F.min("file_seq"), F.max("file_seq")).first() if "file_seq" in raw.columns else (None, None)
-        delivery = f"{first}-{last}"
-    parsed = parse_readings(raw, date_fmt=date_fmt)
-    table, quarantine = (f"{root}/{t}/delivery={delivery}" for t in (name, f"{name}_quarantine"))
-    (parsed.withColumn("read_day", F.to_date("ts"))
-     .sortWithinPartitions("read_day").write.mode("overwrite").partitionBy("read_day").parquet(table))
-    bad = quarantined(raw, date_fmt)
-    bad.write.mode("overwrite").parquet(quarantine)
-    return (spark.read.schema(parsed.schema).parquet(table).select(*parsed.columns),
-            spark.read.schema(bad.schema).parquet(quarantine).select(*bad.columns))
-
-
 def apply_delivery(spark: SparkSession, raw: DataFrame, table: str) -> None:
     """Bring the table of current readings up to date with one delivery, in whatever order they come.
 
