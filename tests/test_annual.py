@@ -1,6 +1,7 @@
 """Monthly backtest on hand-derived series."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from wattframe.plans import annual
 
@@ -112,3 +113,22 @@ def test_summary_text(spark, table_dir):
     s = by(annual.backtest_summary(spark, d).collect(), "metric")
     assert s["MAE"].ai_forecast == "1.50"
     assert s["MSE"].ai_forecast == "2.98e+00"
+
+
+def test_reports_take_fitted_models_and_one_country(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    alone = annual.country_backtest_report(spark, d, country := annual.backtest_stats(spark, d).first()["country"]).collect()
+    whole = annual.country_backtest_report(spark, d)
+    assert len(alone) == 12 and sorted(alone) == sorted(whole.where(F.col("country") == country).collect())
+    steps = {(r.country, f"{r.ds:%Y-%m}"): r for r in annual.forecast_arima(spark, d).collect()}
+    rows = whole.collect()
+    assert len(rows) == len(steps)
+    for r in rows:
+        step = steps[r.country, r.month]
+        assert abs(r.ai_forecast - step.yhat) < 0.01 and r.used_fallback == step.used_fallback == (r.coefficients is None)
+    detail = annual.backtest_detail(spark, d, "ARIMA", country).collect()
+    assert [(r.month, r.ai_forecast) for r in detail] == [(r.month, r.ai_forecast) for r in alone]
+    assert [r.metric for r in annual.backtest_summary(spark, d, "SARIMA", country).collect()] == ["MSE", "MAE"]
+    assert annual.country_backtest_report(spark, d, "Nowhere", "N-BEATS").count() == 0
+    with pytest.raises(ValueError):
+        annual.country_backtest_report(spark, d, algorithm="Monthly Assumption")

@@ -181,3 +181,15 @@ def test_new_days_are_scored_with_the_stored_model(spark, data_root, tmp_path):
     later = meters.load_shape_day_scoring(*args, cutoff="2024-06-01", model_dir=str(tmp_path / "m")).collect()
     assert {(r.meter_id, r.day): r for r in later}.items() <= {(r.meter_id, r.day): r for r in first}.items()
     assert meters.load_shape_day_scoring(*args, cutoff="1990-01-01").collect() == []
+
+
+def test_meter_without_power_readings_passes_through(spark, table_dir):
+    # Made-up readings: meter 9 sends its times but never a power value.
+    rows = [(m, f"{d}/1/2024", f"{h:02}:00:00", "?" if m == 9 else str(1 + (h + 5 * m + d) % 7), *["1"] * 6, "r", d)
+            for m in (1, 2, 9) for d in (1, 2, 3) for h in range(24)]
+    d = table_dir(meter_readings=spark.createDataFrame(rows, ml.RAW_SCHEMA))
+    for job, column in ((meters.load_shape_segmentation, "cluster"), (meters.load_shape_projection, "pc")):
+        got = job(spark, d).collect()
+        assert len(got) == 9 and all((r[column] is None) == (r.meter_id == 9) for r in got)
+    assert sum(r.n_days for r in meters.load_shape_cluster_profiles(spark, d).collect()) == 6
+    assert None not in [r.cluster for r in meters.load_shape_labels(spark, d).collect()]

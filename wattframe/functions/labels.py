@@ -43,10 +43,10 @@ def peak_hour_label(hour_col) -> Column:
 
 
 def peak_hour_group(hour_col) -> Column:
-    """0..3 for peaks in 0-5, 6-12, 13-17, 18-23: a rule-based day cluster."""
+    """0..3 for peaks in 0-5, 6-12, 13-17, 18-23: a rule-based day cluster; null without a peak."""
     h = F.col(hour_col) if isinstance(hour_col, str) else hour_col
     return (F.when(h.between(0, 5), 0).when(h.between(6, 12), 1)
-            .when(h.between(13, 17), 2).otherwise(3)).cast("int")
+            .when(h.between(13, 17), 2).when(h.isNotNull(), 3)).cast("int")
 
 
 def intensity_label(profile_col, low: float = 50.0, high: float = 200.0,

@@ -1,11 +1,8 @@
 """Exact and approximate percentiles of many columns, distributed.
 
-``exact_percentiles`` selects order statistics without gathering a column in
-one task: values are unpivoted to (column_name, v), duplicates are counted on
-the map side, the distinct values are range-partitioned, and each partition's
-running counts are shifted by the totals of the partitions before it.  Only
-the rows that hold a wanted rank survive; the driver sees one count per
-column and the handful of selected values.
+``exact_percentiles`` selects order statistics by counting values in ever finer
+cells (:mod:`wattframe.operators.histograms`): a few scans, and shuffles whose
+size does not depend on the number of values.
 
 Percentiles interpolate linearly between the closest ranks (position
 ``p * (n - 1)``), which is how NumPy and pandas define them.
@@ -15,10 +12,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattframe.session import materialize
+from wattframe.operators.histograms import values_at
 
 
 def _long(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -27,56 +24,16 @@ def _long(df: DataFrame, cols: list[str]) -> DataFrame:
             .where(F.col("v").isNotNull() & ~F.isnan("v")))
 
 
-def exact_percentiles(df: DataFrame, cols: list[str], probs: list[float],
-                      num_partitions: int | None = None) -> dict[str, dict[float, float | None]]:
+def exact_percentiles(df: DataFrame, cols: list[str], probs: list[float]) -> dict[str, dict[float, float | None]]:
     """{column: {p: value}} with exact, interpolated percentiles of non-null values."""
-    spark = df.sparkSession
-    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counted = _long(df, cols).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    ranged = (counted.repartitionByRange(n_parts, "column_name", "v")
-              .withColumn("_pid", F.spark_partition_id()))
-    # _pid is kept as a column, so the written copy keeps each value's range partition.
-    ranged = materialize(ranged, "percentile_ranges")
-    per_part = ranged.groupBy("_pid", "column_name").agg(F.sum("cnt").alias("_tot")).collect()
-    # Driver-side bookkeeping over one row per (range partition, column).
-    n = {c: 0 for c in cols}
-    offsets = {}
-    for r in sorted(per_part, key=lambda r: (r["column_name"], r["_pid"])):
-        offsets[(r["_pid"], r["column_name"])] = n[r["column_name"]]
-        n[r["column_name"]] += r["_tot"]
-    wanted = {c: sorted({k for p in probs for k in _ranks(p, n[c])}) for c in cols if n[c] > 0}
-    if not wanted:
-        return {c: {p: None for p in probs} for c in cols}
-    off_df = spark.createDataFrame([(pid, c, o) for (pid, c), o in offsets.items()],
-                                   "_pid int, column_name string, _off long")
-    w = Window.partitionBy("_pid", "column_name").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    spans = (ranged.withColumn("_cum", F.sum("cnt").over(w))
-             .join(F.broadcast(off_df), ["_pid", "column_name"])
-             .withColumn("_end", F.col("_off") + F.col("_cum"))
-             .withColumn("_start", F.col("_end") - F.col("cnt")))
-    hit = F.lit(False)
-    for c, ranks in wanted.items():
-        arr = F.array(*[F.lit(k) for k in ranks])
-        hit = hit | ((F.col("column_name") == c) &
-                     F.exists(arr, lambda k: (k >= F.col("_start")) & (k < F.col("_end"))))
-    picked = spans.where(hit).select("column_name", "v", "_start", "_end").collect()
+    found = values_at(df, {c: lambda n: {k for p in probs for k in _ranks(p, n)} for c in cols})
     out: dict[str, dict[float, float | None]] = {}
-    for c in cols:
-        rows = [r for r in picked if r["column_name"] == c]
-
-        def at(k, rows=rows):
-            return next(r["v"] for r in rows if r["_start"] <= k < r["_end"])
-
-        res = {}
-        for p in probs:
-            if n[c] == 0:
-                res[p] = None
-                continue
-            pos = p * (n[c] - 1)
-            lo, hi = math.floor(pos), math.ceil(pos)
-            a, b = at(lo), at(hi)
-            res[p] = a + (b - a) * (pos - lo)
-        out[c] = res
+    for c, (n, values) in found.items():
+        out[c] = dict.fromkeys(probs)
+        for p in probs if n else []:
+            position = p * (n - 1)
+            a, b = values[math.floor(position)], values[math.ceil(position)]
+            out[c][p] = a if a == b else a + (b - a) * (position - math.floor(position))
     return out
 
 

@@ -21,11 +21,12 @@ from wattframe.operators import arima
 from wattframe.operators import evaluate as ev
 from wattframe.operators import forecast as fc
 from wattframe.operators import timeseries as ts
+from wattframe.operators.basic import filter_key
 from wattframe.operators.ranking import dense_codes
-from wattframe.session import output_root, table_path
+from wattframe.session import materialize, output_root, table_path
 from wattframe.sources import model_store
 from wattframe.sources.annual import annual_panel
-from wattframe.sources.tables import read_table, write_result
+from wattframe.sources.tables import folder_tag, read_table, write_result
 
 KEYS = ["country"]
 HORIZON = 12
@@ -35,27 +36,33 @@ MIN_HISTORY = 72
 BACKTEST_MODELS = ("trend_seasonal", "quadratic_seasonal", "mean_reversion", "yearly_growth")
 STANDALONE_MIN_HISTORY = 24
 ARIMA = (2, 1, 2)
+FITTED_MODELS = {"ARIMA": (ARIMA, arima.NO_SEASON), "SARIMA": ((1, 1, 1), (1, 1, 1, 12))}
+MENU = ("ARIMA", "SARIMA", "LSTM", "N-BEATS")
+REPORT_COLUMNS = ("ai_forecast", "monthly_assumption", "yearly_assumption")
 
 
-def annual_totals_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_table(spark, data_dir, "annual_consumption")
-    panel = annual_panel(raw)
+def annual_totals_frame(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
+    """One row per country and year; with ``country``, of that one only (the scan filters by it)."""
+    panel = annual_panel(read_table(spark, data_dir, "annual_consumption"))
+    if country is not None:
+        panel = filter_key(panel, "country", country)
     return ts.annual_totals(panel, "country", "year", "value")
 
 
-def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_series(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
     """(country, ds, y, is_observed, pos, n): dense month-start series per country."""
-    return ts.upsample_monthly_linear(annual_totals_frame(spark, data_dir), KEYS)
+    return ts.upsample_monthly_linear(annual_totals_frame(spark, data_dir, country), KEYS)
 
 
-def gated_series(spark: SparkSession, data_dir: str, min_history: int = MIN_HISTORY) -> DataFrame:
-    return ts.history_gate(monthly_series(spark, data_dir), KEYS, min_history)
+def gated_series(spark: SparkSession, data_dir: str, min_history: int = MIN_HISTORY,
+                 country: str | None = None) -> DataFrame:
+    return ts.history_gate(monthly_series(spark, data_dir, country), KEYS, min_history)
 
 
 def backtest_stats(spark: SparkSession, data_dir: str, horizon: int = HORIZON,
-                   min_history: int = MIN_HISTORY) -> DataFrame:
+                   min_history: int = MIN_HISTORY, country: str | None = None) -> DataFrame:
     """Model inputs of every gated country's training part, plus its held-out actuals."""
-    series = gated_series(spark, data_dir, min_history)
+    series = gated_series(spark, data_dir, min_history, country)
     return fc.series_stats(series, KEYS, n_train=F.col("n") - horizon, horizon=horizon)
 
 
@@ -168,39 +175,67 @@ def best_model_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.best_model(backtest_errors(spark, data_dir), KEYS)
 
 
-def backtest_detail(spark: SparkSession, data_dir: str, ai_model: str = "trend_seasonal") -> DataFrame:
-    """Wide monthly report per country: actual, chosen model and both baselines, 2 decimals.
+def report_rows(spark: SparkSession, data_dir: str, algorithm: str, country: str | None = None) -> DataFrame:
+    """Held-out months with the forecasts of a chosen model and of both baselines, of every country or one.
 
-    Built straight from the per-country model inputs: each model is one column
-    expression, so the wide layout needs no pivot shuffle.
+    Columns: country, h, month, actual, ai_forecast, monthly_assumption, yearly_assumption, coefficients
+    (of a fitted model) and used_fallback.  Closed-form models are column expressions over each
+    country's model inputs, so the wide layout needs no pivot; ARIMA and SARIMA are joined by step.
     """
-    stats = backtest_stats(spark, data_dir)
-    steps = stats.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(HORIZON))))
+    order = FITTED_MODELS.get(algorithm.upper())
+    closed = None if order else fc.resolve_model(algorithm)
     h = F.col("h")
-    return steps.select(
-        "country",
-        F.date_format(F.add_months("last_ds", h), "yyyy-MM").alias("month"),
-        round_half_even(F.try_element_at("actual", h), 2).alias("actual"),
-        round_half_even(fc.model_expression(ai_model, h), 2).alias("ai_forecast"),
-        round_half_even(fc.model_expression("mean_reversion", h), 2).alias("monthly_assumption"),
-        round_half_even(fc.model_expression("yearly_growth", h), 2).alias("yearly_assumption"),
-    )
+    steps = backtest_stats(spark, data_dir, country=country).withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(HORIZON))))
+    rows = steps.select(
+        "country", "h", F.date_format(F.add_months("last_ds", h), "yyyy-MM").alias("month"),
+        F.try_element_at("actual", h).alias("actual"),
+        *([fc.model_expression(closed, h).alias("ai_forecast")] if closed else []),
+        fc.model_expression("mean_reversion", h).alias("monthly_assumption"),
+        fc.model_expression("yearly_growth", h).alias("yearly_assumption"))
+    if closed:
+        return rows.withColumn("coefficients", F.lit(None).cast("array<double>")).withColumn("used_fallback", F.lit(False))
+    fitted = fitted_models(spark, data_dir, *order, country=country)
+    found = arima.forecast_grouped(training_part(spark, data_dir, country=country), fitted, KEYS, *order)
+    found = found.select("country", "h", F.col("yhat").alias("ai_forecast"), "used_fallback")
+    return rows.join(found, ["country", "h"]).join(fitted.select("country", F.col("params").alias("coefficients")), "country")
+
+
+def backtest_detail(spark: SparkSession, data_dir: str, ai_model: str = "trend_seasonal",
+                    country: str | None = None) -> DataFrame:
+    """Wide monthly report per country: actual, chosen model and both baselines, 2 decimals."""
+    rows = report_rows(spark, data_dir, ai_model, country)
+    return rows.select("country", "month", *[round_half_even(c, 2).alias(c) for c in ("actual", *REPORT_COLUMNS)])
+
+
+def report_errors(rows: DataFrame) -> DataFrame:
+    """Per country, ``<column>_mse`` and ``<column>_mae`` of the three forecasts of :func:`report_rows`."""
+    off = {c: F.col(c) - F.col("actual") for c in REPORT_COLUMNS}
+    return rows.groupBy("country").agg(*[F.avg(e * e).alias(f"{c}_mse") for c, e in off.items()],
+                                       *[F.avg(F.abs(e)).alias(f"{c}_mae") for c, e in off.items()])
+
+
+def backtest_summary(spark: SparkSession, data_dir: str, ai_model: str = "trend_seasonal",
+                     country: str | None = None) -> DataFrame:
+    """MSE and MAE rows per country as report text, one column per model."""
+    errors = report_errors(report_rows(spark, data_dir, ai_model, country))
+    texts = [F.struct(F.lit(name).alias("metric"), *[text(F.col(f"{c}_{name.lower()}")).alias(c) for c in REPORT_COLUMNS])
+             for name, text in (("MSE", ev.scientific_text), ("MAE", ev.fixed_text))]
+    return errors.select("country", F.explode(F.array(*texts)).alias("r")).select("country", "r.*")
 
 
-def backtest_summary(spark: SparkSession, data_dir: str, ai_model: str = "trend_seasonal") -> DataFrame:
-    """MSE and MAE rows per country as report text, one column per model."""
-    ai = fc.resolve_model(ai_model)
-    models = [ai, "mean_reversion", "yearly_growth"]
-    errors = ev.forecast_errors(backtest_rows(spark, data_dir, models=sorted(set(models))), KEYS)
-    wide = errors.groupBy("country").agg(*[
-        F.max(F.when(F.col("model") == m, F.col(metric))).alias(f"{metric}_{i}")
-        for i, m in enumerate(models) for metric in ("mse", "mae")])
-    names = ["ai_forecast", "monthly_assumption", "yearly_assumption"]
-    mse_row = F.struct(F.lit("MSE").alias("metric"), *[
-        ev.scientific_text(F.col(f"mse_{i}")).alias(n) for i, n in enumerate(names)])
-    mae_row = F.struct(F.lit("MAE").alias("metric"), *[
-        ev.fixed_text(F.col(f"mae_{i}")).alias(n) for i, n in enumerate(names)])
-    return wide.select("country", F.explode(F.array(mse_row, mae_row)).alias("r")).select("country", "r.*")
+def country_backtest_report(spark: SparkSession, data_dir: str, country: str | None = None,
+                            algorithm: str = "ARIMA") -> DataFrame:
+    """Backtest report of one country, or all, with the model chosen from the menu; 2 decimals.
+
+    The errors of the three forecasts are written as a table, ``country_backtest_errors``.  A country
+    that is unknown or too short gives no rows.
+    """
+    if algorithm not in MENU:
+        raise ValueError(f"unknown algorithm {algorithm!r}; known: {MENU}")
+    rows = materialize(report_rows(spark, data_dir, algorithm, country), "backtest_report")
+    write_result(report_errors(rows), data_dir, "country_backtest_errors")
+    return rows.select("country", "month", *[round_half_even(c, 2).alias(c) for c in ("actual", *REPORT_COLUMNS)],
+                       "coefficients", "used_fallback")
 
 
 def forecast_cost_difference(spark: SparkSession, data_dir: str, tariff: float = 0.1) -> DataFrame:
@@ -225,20 +260,25 @@ def backtest_comparison_series(spark: SparkSession, data_dir: str, history: int
 
 
 def training_part(spark: SparkSession, data_dir: str, horizon: int = HORIZON,
-                  min_history: int = MIN_HISTORY) -> DataFrame:
-    split = ts.holdout_split(gated_series(spark, data_dir, min_history), horizon)
+                  min_history: int = MIN_HISTORY, country: str | None = None) -> DataFrame:
+    split = ts.holdout_split(gated_series(spark, data_dir, min_history, country), horizon)
     return split.where(F.col("split") == "train").select("country", "ds", "y")
 
 
-def fitted_models(spark: SparkSession, data_dir: str, order=ARIMA, seasonal=arima.NO_SEASON) -> DataFrame:
-    """Stored (or freshly fitted) ARIMA parameters, one row per gated country."""
+def fitted_models(spark: SparkSession, data_dir: str, order=ARIMA, seasonal=arima.NO_SEASON,
+                  country: str | None = None) -> DataFrame:
+    """Stored (or freshly fitted) ARIMA parameters, one row per gated country, or of one country."""
     tag = "_".join(str(i) for i in (*order, *seasonal))
     data = model_store.data_fingerprint(spark, table_path(data_dir, "annual_consumption"))
 
     def fit():
-        return {"parameters": arima.fit_grouped(training_part(spark, data_dir), KEYS, order, seasonal)}
+        return {"parameters": arima.fit_grouped(training_part(spark, data_dir, country=country), KEYS, order, seasonal)}
 
     path = f"{output_root(spark)}/models/arima-{tag}-{data}"
+    if country is not None:
+        if model_store.exists(spark, path):
+            return filter_key(model_store.load(spark, path, ["parameters"])["parameters"], "country", country)
+        path += f"-{folder_tag(country)}"
     return model_store.load_or_fit(spark, path, ["parameters"], fit)["parameters"]
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wattframe.functions.labels import TIER_LABELS
 from wattframe.operators import customers as cu
 from wattframe.operators.basic import preview
+from wattframe.operators.histograms import three_groups
 from wattframe.operators.kmeans import fit_kmeans
 from wattframe.operators.quantiles import approx_percentiles, column_summary
 from wattframe.session import checkpoint_root, materialize
@@ -83,9 +84,8 @@ def tiers(df: DataFrame, as_of: str = AS_OF, k: int = 3, n_init: int = 10, seed:
           keep: tuple[str, ...] = ()) -> DataFrame:
     """Cluster imputed daily consumption (standardized) into ``k`` tiers, numbered by centre.
 
-    Distinct values are clustered with their counts as weights, so repeated
-    values cost nothing extra.  In one dimension the nearest centre is decided
-    by the midpoints between sorted centres, applied as a column expression.
+    Three tiers are the partition with the least sum of squares of all, found by counting.  For other
+    numbers, distinct values are clustered by k-means from several starts.
     """
     col = cu.CONSUMPTION
     imputed = cu.median_impute(df.select("user_id", col, *keep), [col])
@@ -93,14 +93,14 @@ def tiers(df: DataFrame, as_of: str = AS_OF, k: int = 3, n_init: int = 10, seed:
     st = imputed.agg(F.avg(x).alias("m"), F.stddev_pop(x).alias("s")).collect()[0]
     m, s = st["m"] or 0.0, st["s"] or 0.0
     z = F.when(F.lit(s) > 0, (x - F.lit(m)) / F.lit(s)).otherwise(F.lit(0.0))
-    scaled = imputed.withColumn("_x", z)
-    weighted = scaled.groupBy("_x").agg(F.count(F.lit(1)).alias("_w")).select(
-        F.array("_x").alias("_f"), "_w")
-    centres, _ = fit_kmeans(weighted, "_f", k, n_init=n_init, seed=seed, weight="_w")
-    ordered = sorted(c[0] for c in centres)
-    cluster = F.lit(0)
-    for a, b in zip(ordered, ordered[1:]):
-        cluster = cluster + F.when(F.col("_x") > F.lit((a + b) / 2.0), 1).otherwise(0)
+    scaled = materialize(imputed.withColumn("_x", z), "scaled_consumption")
+    if k == len(TIER_LABELS):
+        cuts = three_groups(scaled, "_x")
+    else:
+        weighted = scaled.groupBy(F.array("_x").alias("_f")).agg(F.count(F.lit(1)).alias("_w"))
+        ordered = sorted(c[0] for c in fit_kmeans(weighted, "_f", k, n_init=n_init, seed=seed, weight="_w")[0])
+        cuts = [(a + b) / 2.0 for a, b in zip(ordered, ordered[1:])]
+    cluster = sum((F.when(F.col("_x") > F.lit(cut), 1).otherwise(0) for cut in cuts), F.lit(0))
     names = F.array(*[F.lit(n) for n in TIER_LABELS]) if k == len(TIER_LABELS) else None
     out = scaled.withColumn("cluster", cluster.cast("int"))
     label = F.element_at(names, F.col("cluster") + 1) if names is not None else F.concat(

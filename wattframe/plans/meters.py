@@ -17,7 +17,7 @@ from wattframe.operators import customers as cu
 from wattframe.operators import kmeans_batch
 from wattframe.operators import meters as mt
 from wattframe.operators.kmeans import standardize_arrays
-from wattframe.operators.segments import cluster_days, projection
+from wattframe.operators.segments import cluster_days, projection, whole
 from wattframe.session import checkpoint_root, materialize, output_root
 from wattframe.sources import deliveries, model_store
 from wattframe.sources import meter_log as ml
@@ -57,8 +57,11 @@ def submeter_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def peak_rule_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete day profiles with the rule-based cluster of their own peak hour."""
-    return day_profiles(spark, data_dir).withColumn("cluster", mt.peak_group_cluster("profile"))
+    """Complete day profiles with the rule-based cluster of their own peak hour.
+
+    Days of meters without any power reading have no peak and are left out.
+    """
+    return _whole_profiles(day_profiles(spark, data_dir)).withColumn("cluster", mt.peak_group_cluster("profile"))
 
 
 def _intensity_table(days: DataFrame, low: float = 50.0, high: float = 200.0) -> DataFrame:
@@ -107,7 +110,8 @@ def load_shape_segmentation(spark: SparkSession, data_dir: str, k: int = LOAD_SH
                             n_init: int = 10) -> DataFrame:
     """K-means of standardized day profiles, clusters named by their mean profile's peak hour.
 
-    Day assignments and cluster profiles are written as tables.
+    Day assignments and cluster profiles are written as tables.  Days of meters without any power
+    reading keep a null cluster and label.
     """
     if not 2 <= k <= 8:
         raise ValueError("k must be between 2 and 8")
@@ -119,7 +123,7 @@ def load_shape_segmentation(spark: SparkSession, data_dir: str, k: int = LOAD_SH
         "cluster", "profile", "n_days", peak_hour("profile").alias("peak_hour"),
         peak_hour_label(peak_hour("profile")).alias("label"))
     write_result(prof, data_dir, "load_shape_cluster_profiles")
-    out = assigned.join(F.broadcast(prof.select("cluster", "label")), "cluster").select(
+    out = assigned.join(F.broadcast(prof.select("cluster", "label")), "cluster", "left").select(
         "meter_id", "day", "profile", "cluster", "label")
     return write_result(out, data_dir, "load_shape_days")
 
@@ -320,7 +324,7 @@ def load_shape_cluster_count(spark: SparkSession, data_dir: str, n_init: int = 1
 
 
 def _whole_profiles(days: DataFrame) -> DataFrame:
-    return days.where(F.forall("profile", lambda v: v.isNotNull()))
+    return days.where(whole("profile"))
 
 
 def _load_shape_model(history: DataFrame) -> dict[str, DataFrame]:
@@ -345,12 +349,13 @@ def load_shape_day_scoring(spark: SparkSession, data_dir: str, cutoff: str = "20
     days = materialize(_whole_profiles(day_profiles(spark, data_dir)), "load_shape_days")
     new = F.col("day") >= F.lit(cutoff).cast("date")
     path = model_dir or f"{output_root(spark)}/models/load_shape-{cutoff}-{folder_tag(data_dir)}"
-    model = model_store.load_or_fit(spark, path, ["hours", "clusters"], lambda: _load_shape_model(days.where(~new)))
+    history = days.where(~new)
+    if not model_store.exists(spark, path) and history.isEmpty():  # an empty model would be kept for good
+        return spark.createDataFrame([], "meter_id long, day date, cluster int, label string, distance double")
+    model = model_store.load_or_fit(spark, path, ["hours", "clusters"], lambda: _load_shape_model(history))
     # At most 24 hours and four clusters.
     scale = [(r["mean"], r["deviation"]) for r in model["hours"].orderBy("hour").collect()]
     clusters = model["clusters"].orderBy("cluster").collect()
-    if not clusters:
-        return spark.createDataFrame([], "meter_id long, day date, cluster int, label string, distance double")
 
     def squares(profile) -> Column:
         return sum(((F.col("profile")[h] - F.lit(profile[h])) / F.lit(sd)) ** 2
