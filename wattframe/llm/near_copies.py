@@ -5,11 +5,11 @@ several hash functions picks the shingles with the smallest values and joins the
 the text; texts that agree on such a key share wording and order, and are candidates.
 
 Candidates are compared until each pair is in one class or ruled out.  First every text is compared
-with the centre of each group of texts that have a key in common.  The centre is the text whose keys
-are the most common ones: the original of many edited copies, which resemble it more than one
-another.  What a centre has joined needs no comparison among itself; groups that still hold several
-classes get new centres, and once few pairs are left, or centres join nothing more, all the rest are
-compared.
+with the centre of each group of texts that have two keys in common.  The centre is the text whose
+keys are the most common ones: the original of many edited copies, which resemble it more than one
+another.  What a centre has joined needs no comparison among itself.  Then texts that differ too much
+from all others fall out, by the shingles found nowhere else.  Groups that still hold several classes
+get new centres, many at once, and when few pairs are left, all of them are compared.
 
 Two texts are near copies if the shingles that match in order, within the band that the similarity
 allows, are at least 0.8 of all their shingles.  Classes are the connected components of near copies.
@@ -33,10 +33,13 @@ from wattframe.session import materialize
 from wattframe.sources.tables import read_table
 
 SHINGLE = 5
-KEYS = 12  # hash functions
+KEYS = 16  # hash functions
 PICKED = 3  # shingles picked by each
 SIMILAR = 0.8
 PART = 256  # texts that a centre is compared with in one task, about
+CENTRES = 64  # texts of a group that all others are compared with at once
+EACH = 8  # open pairs for each text, groups counted apart, at which all are compared
+SLACK = 1e-6  # rounding of lengths
 _PLACE = np.uint64((1 << 26) - 1)  # low bits of a value: place of the shingle in its text
 _LAST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -119,21 +122,64 @@ def _sketches(documents: DataFrame) -> DataFrame:
 
 
 def _members(texts: DataFrame) -> DataFrame:
-    """Texts by the keys that they share with others; ``rank`` is how many texts share a text's keys in all."""
+    """Texts by each two keys that they share with others; ``rank`` is how many texts share them in all.
+
+    Texts with one passage in common often agree on a single key, near copies on more: at a similarity
+    of 0.8, about one pair in 5,000 agrees on fewer than two of all keys.
+    """
     rows = texts.where("n > 0").select("doc_id", "n", F.explode("keys").alias("key"))
+    rows = rows.join(rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1").select("key"), "key")
+    shared = rows.groupBy("doc_id", "n").agg(F.sort_array(F.collect_list("key")).alias("keys")).where("size(keys) > 1")
+    ahead = F.transform("keys", lambda key, k: F.transform(F.slice("keys", k + 2, KEYS), lambda other: F.xxhash64(key, other)))
+    rows = shared.select("doc_id", "n", F.explode(F.flatten(ahead)).alias("key"))
+    rows = materialize(rows, "key-pairs")
     rows = rows.join(rows.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key")
-    return rows.join(rows.groupBy("doc_id").agg(F.sum("size").alias("rank")), "doc_id").select("key", "doc_id", "n", "rank")
+    return rows.join(rows.groupBy("doc_id").agg(F.sum("size").alias("rank")), "doc_id").select("key", "doc_id", "n", "rank").withColumn(
+        "most", F.col("n") / SIMILAR)
+
+
+def _with_partners(members: DataFrame, documents: DataFrame) -> DataFrame:
+    """``members`` that can still be near copies of a text of another component, and of which length at ``most``.
+
+    Shingles that occur in a text's own component only match nothing elsewhere.  So of many texts
+    around one long passage, which share most keys, all but the near copies fall out without a
+    comparison.  With ``own`` such shingles among n, a text of m shingles is similar only if
+    n - own >= 0.8 / 1.8 * (n + m).
+    """
+    texts = documents.join(members.select("doc_id", "component").distinct(), "doc_id")
+
+    def run(part: pa.RecordBatch) -> dict:
+        hashes, first = shingles(split_words(part.column("text")))
+        lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(hashes.view(np.int64)))
+        return {"doc_id": part.column("doc_id"), "component": part.column("component"), "hashes": lists}
+
+    rows = materialize(map_slices(texts, "text", "doc_id long, component long, hashes array<long>", run), "shingles").select(
+        "doc_id", "component", F.explode("hashes").alias("hash"))
+    single = rows.groupBy("hash").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a = b").select("hash")
+    own = rows.join(single, "hash").groupBy("doc_id").agg(F.count("*").alias("own"))
+    share = (1 + SIMILAR) / SIMILAR
+    rows = members.drop("most").join(own, "doc_id", "left").withColumn(
+        "most", F.col("n") / SIMILAR - share * F.coalesce("own", F.lit(0))).drop("own")
+    shortest = rows.groupBy("key").agg(F.min("n").alias("shortest"))
+    return rows.join(shortest, "key").where(F.col("most") + SLACK >= F.greatest("shortest", F.col("n") * SIMILAR)).drop("shortest")
 
 
 def _open_groups(members: DataFrame) -> DataFrame:
-    """Groups with texts of several components: their size, open pairs, largest component and next centre."""
-    parts = members.groupBy("key", "component").agg(
-        F.count("*").alias("size"), F.max(F.struct("rank", "doc_id", "n")).alias("best"))
+    """Groups with texts of several components: their size, open pairs and largest component."""
+    parts = members.groupBy("key", "component").agg(F.count("*").alias("size"))
     return parts.groupBy("key").agg(
         F.sum("size").alias("size"),
         ((F.sum("size") * F.sum("size") - F.sum(F.col("size") * F.col("size"))) / 2).alias("pairs"),
-        F.max(F.struct("size", "component"))["component"].alias("largest"),
-        F.max(F.struct(-F.col("size"), "best", "component")).alias("centre"), F.count("*").alias("parts")).where("parts > 1")
+        F.max(F.struct("size", "component"))["component"].alias("largest"), F.count("*").alias("parts")).where("parts > 1")
+
+
+def _centres(members: DataFrame, groups: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` texts of every open group, each of a component of its own, with the commonest keys."""
+    deal = F.pmod(F.xxhash64("component"), F.lit(most))
+    best = members.join(groups.select("key", "size", "largest"), "key").groupBy("key", "size", "largest", deal).agg(
+        F.max(F.struct("rank", "doc_id", "n", "most", "component")).alias("best"))
+    return best.select("key", "size", "largest", F.col("best.doc_id").alias("centre"), F.col("best.n").alias("centre_n"),
+                       F.col("best.most").alias("centre_most"), F.col("best.component").alias("centre_component"))
 
 
 def _pairs(centres: DataFrame, members: DataFrame, every: bool) -> DataFrame:
@@ -142,7 +188,7 @@ def _pairs(centres: DataFrame, members: DataFrame, every: bool) -> DataFrame:
     With ``every`` text outside a group's largest component as a centre, each pair is taken once.
     ``part`` deals the pairs of a centre with many texts over several tasks.
     """
-    fits = F.least("n", "centre_n") >= SIMILAR * F.greatest("n", "centre_n")
+    fits = (F.col("n") <= F.col("centre_most") + SLACK) & (F.col("centre_n") <= F.col("most") + SLACK)
     once = F.expr("component = largest OR doc_id > centre") if every else F.lit(True)
     return centres.join(members, "key").where((F.col("component") != F.col("centre_component")) & fits & once).groupBy(
         F.col("centre").alias("a"), F.col("doc_id").alias("b")).agg(
@@ -169,36 +215,35 @@ def _verified(pairs: DataFrame, documents: DataFrame) -> DataFrame:
 def _linked(texts: DataFrame, documents: DataFrame) -> DataFrame:
     """Node and component of the texts that are near copies of others, as :func:`components` gives them."""
     members = materialize(_members(texts), "members").withColumn("component", F.col("doc_id"))
-    few, found, every = texts.count(), None, False
+    # Only these are ever compared, so the other texts are moved once at most.
+    documents = materialize(documents.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
+    few, found, every, narrowed = texts.count(), None, False, False
     while True:
         groups = materialize(_open_groups(members), "groups")
         pairs = groups.agg(F.sum("pairs")).first()[0] or 0
         if found is not None and not pairs:
             return found
-        every = every or pairs <= few
+        if found is not None and not narrowed:  # once, as most components are known after one round
+            open_ = members.join(groups.select("key"), "key")
+            members, narrowed = materialize(_with_partners(open_, documents), "members"), True
+            continue
+        every = every or pairs <= EACH * few
         if every:  # Each open pair has a text outside the largest component of its group.
             centres = members.join(groups.select("key", "size", "largest"), "key").where("component <> largest").select(
-                "key", "size", "largest", F.col("doc_id").alias("centre"), F.col("n").alias("centre_n"),
+                "key", "size", "largest", F.col("doc_id").alias("centre"), F.col("n").alias("centre_n"), F.col("most").alias("centre_most"),
                 F.col("component").alias("centre_component"))
         else:
-            centres = groups.select("key", "size", "largest", F.col("centre.best.doc_id").alias("centre"),
-                                    F.col("centre.best.n").alias("centre_n"),
-                                    F.col("centre.component").alias("centre_component"))
+            centres = materialize(_centres(members, groups, CENTRES if narrowed else 1), "centres")
         links = materialize(_verified(materialize(_pairs(centres, members, every), "pairs"), documents), "near")
         known = links if found is None else links.union(found.toDF("a", "b"))
         if every:
             return components(known)
-        every = links.isEmpty()
-        if not every:
-            found = materialize(components(known), "found")
-        # A centre has met all texts of its group and leaves it.
-        rest = members.drop("component").join(groups.select("key", F.col("centre.best.doc_id").alias("met")), "key").where(
-            "doc_id <> met").drop("met")
-        if found is None:
-            members = materialize(rest.withColumn("component", F.col("doc_id")), "members")
-        else:
-            members = materialize(rest.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-                "component", F.coalesce("component", "doc_id")), "members")
+        found = materialize(components(known), "found")
+        # Centres have met all texts of their group and leave it.
+        met = centres.select("key", F.col("centre").alias("doc_id"))
+        rest = members.drop("component").join(groups.select("key"), "key", "left_semi").join(met, ["key", "doc_id"], "left_anti")
+        members = materialize(rest.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+            "component", F.coalesce("component", "doc_id")), "members")
 
 
 def near_copy_classes(documents: DataFrame) -> DataFrame:
