@@ -30,8 +30,9 @@ from wattframe.llm.words import hash_spans, map_slices, text_bytes
 from wattframe.sources.tables import read_table
 
 MODEL_FILE = "byte_bpe_50k.json"
-MOST_WORDS = 800_000  # words kept per process; beyond, only those of the last slice stay
+MOST_WORDS = 400_000  # words kept per process; beyond, only those of the last slice stay
 LONGEST_KEPT = 64  # bytes of a word that is kept
+TOGETHER = 50_000  # words merged at once; their bytes must stay below 2**22
 NEVER = np.int64(1 << 40)
 SIGN, LETTER, NUMBER, SPACE = range(4)  # classes of characters
 # Characters that count as white space besides those of the separator categories.
@@ -83,6 +84,7 @@ class BytePairs(dict):
         keys = np.array([a * len(self.output) + b for a, b in self.merges], np.int64)
         order = np.argsort(keys)
         self.keys, self.ranks = keys[order], np.array([r for r, _ in self.merges.values()], np.int64)[order]
+        self.made = np.array([joined for _, joined in self.merges.values()], np.int64)  # by rank
 
         # A token can be the result of merging its own bytes only if its parts can, and nothing
         # joins across them before.
@@ -98,6 +100,12 @@ class BytePairs(dict):
     def __reduce__(self):
         return _restored, (self.__dict__,)
 
+    def rank_of(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """When each ``a`` and ``b`` merge, or NEVER."""
+        key = a * len(self.output) + b
+        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        return np.where(self.keys[at] == key, self.ranks[at], NEVER)
+
     def apart(self, a: np.ndarray, b: np.ndarray, until: np.ndarray | None = None) -> np.ndarray:
         """Whether each ``a`` and ``b`` stay two tokens when the bytes of both are merged together.
 
@@ -112,9 +120,7 @@ class BytePairs(dict):
         good, open_ = np.ones(len(x), bool), np.arange(len(x))
         while len(open_):
             i, j = x[open_], y[open_]
-            key = i * len(self.output) + j
-            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            rank = np.where(self.keys[at] == key, self.ranks[at], NEVER)
+            rank = self.rank_of(i, j)
             good[open_] = (rank >= x_taken[open_]) | (rank > y_taken[open_]) | (rank == NEVER)
             last_y = self.rank[j] >= self.rank[i]
             go = good[open_] & (np.maximum(self.rank[i], self.rank[j]) >= 0)
@@ -137,6 +143,34 @@ class BytePairs(dict):
             at = end
         return out
 
+    def merged_together(self, words: list[bytes]) -> list[np.ndarray]:
+        """Tokens of many short words, one merge in every word at a time."""
+        tokens = self.bytes[np.frombuffer(b"".join(words), np.uint8)]
+        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        ranks = np.append(np.where(word[1:] == word[:-1], self.rank_of(tokens[:-1], tokens[1:]), NEVER), NEVER)
+        ready: list[np.ndarray] = [None] * len(words)
+        while len(tokens):
+            first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            least = np.minimum.reduceat(ranks << 22 | np.arange(len(ranks)), first)  # the leftmost of equal ranks
+            done = least >> 22 >= NEVER
+            if done.any():
+                last = np.append(first[1:], len(tokens))
+                for k, a, b in zip(word[first[done]].tolist(), first[done].tolist(), last[done].tolist()):
+                    ready[k] = tokens[a:b]
+                left = np.repeat(~done, last - first)
+                tokens, word, ranks = tokens[left], word[left], ranks[left]
+                continue
+            at = least & ((1 << 22) - 1)
+            tokens[at] = self.made[ranks[at]]
+            left = np.ones(len(tokens), bool)
+            left[at + 1] = False
+            tokens, word, ranks = tokens[left], word[left], ranks[left]
+            at -= np.arange(len(at))
+            for one in (at[at > 0] - 1, at[at < len(tokens) - 1]):
+                ranks[one] = np.where(word[one] == word[one + 1], self.rank_of(tokens[one], tokens[one + 1]), NEVER)
+            ranks[-1] = NEVER
+        return ready
+
     def merged(self, word: bytes) -> list[int]:
         """Tokens after merging neighbours, the earliest merge and leftmost pair first."""
         tokens: list[int | None] = self.bytes[np.frombuffer(word, np.uint8)].tolist()
@@ -165,8 +199,14 @@ class BytePairs(dict):
         owner = np.repeat(np.arange(len(words)), sizes)
         same = np.flatnonzero(owner[1:] == owner[:-1])
         wrong = np.unique(owner[same[~self.apart(tokens[same], tokens[same + 1])]])
+        short = [k for k in wrong.tolist() if len(words[k]) <= LONGEST_KEPT]
+        for at in range(0, len(short), TOGETHER):
+            part = short[at:at + TOGETHER]
+            for k, found in zip(part, self.merged_together([words[k] for k in part])):
+                proposals[k] = found
         for k in wrong.tolist():
-            proposals[k] = self.merged(words[k])
+            if len(words[k]) > LONGEST_KEPT:
+                proposals[k] = self.merged(words[k])
         return {w: np.array(p, np.int32).tobytes() for w, p in zip(words, proposals)}
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
