@@ -8,8 +8,8 @@ the characters of the original text that it came from; a find that a span of the
 covers is not repeated.
 
 Null and empty texts hold no secrets.  Rows are treated one by one, so repeated rows get the same
-spans each.  Compressed data is not unpacked beyond ``MOST_UNPACKED`` bytes a layer, which protects
-the task from data made to fill its memory.
+spans each.  Compressed data is unpacked to its end, but read in overlapping chunks, so that data made
+to fill the memory of a task does not.
 """
 
 from __future__ import annotations
@@ -17,13 +17,17 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +39,10 @@ KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-MOST_UNPACKED = 64 << 20
+CHUNK = 4 << 20  # unpacked bytes that are scanned at once, and on to the end of their last word
+OVERLAP = CHUNK // 4  # bytes that a chunk repeats of the one before it
+LONGEST = 16 * CHUNK  # bytes after which even a word is cut
+STEP = 1 << 16
 REPLACEMENT = "[secret]"
 
 URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
@@ -43,6 +50,7 @@ ESCAPE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{12,}={0,2}")
 # Base64 is often wrapped: lines of one length, and a last one that may be shorter.
 LINES = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{12,}+(?:\r?\n[\x20\t>]*+[A-Za-z0-9+/_-]++)+={0,2}")
+SIGN = re.compile(r"[+/_-]")
 LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 # A text without any of these has neither a secret nor a layer to unwrap.
 WORTH_A_LOOK = (r"(?i:passw|secret|token|api_?key)|AKIA|[0-9a-f]{24}|%[0-9A-Fa-f]{2}|\\[ux]|&#"
@@ -95,7 +103,7 @@ class Layer:
 
     def inner(self, text: str, start: int, end: int) -> Layer:
         """A layer whose every character came from ``start:end`` of this one."""
-        return Layer(text, np.full(len(text), self.starts[start]), np.full(len(text), self.ends[end - 1]))
+        return Layer(text, np.broadcast_to(self.starts[start], len(text)), np.broadcast_to(self.ends[end - 1], len(text)))
 
 
 def _url(m: re.Match) -> list[tuple[str, int]] | None:
@@ -111,53 +119,139 @@ def _escape(m: re.Match) -> list[tuple[str, int]] | None:
     return [(chr(code), len(m.group()))] if code < 0x110000 and not 0xD800 <= code < 0xE000 else None
 
 
-def _joined(data: bytes, new) -> bytes:
-    """All members of joined compressed data; ``new`` makes a decompressor for one."""
-    out, size, magic = [], 0, data[:2]
-    while data[:2] == magic and size < MOST_UNPACKED:
-        member = new()
-        try:
-            out.append(member.decompress(data, MOST_UNPACKED - size))
-        except (zlib.error, OSError):
-            if not out:
-                raise
-            break
-        size += len(out[-1])
-        data = member.unused_data
-    return b"".join(out)
-
-
-def unpack(data: bytes) -> bytes:
-    """Decompressed gzip, zlib, bzip2 or zstandard data; other data as it is."""
+class Source:
+    """Bytes that come in pieces, read like a file."""
+
+    def __init__(self, pieces: Iterable[bytes]):
+        self.pieces, self.held = iter(pieces), b""
+
+    def head(self, size: int) -> bytes:
+        """The next ``size`` bytes, or fewer at the end, which stay to be read."""
+        held = [self.held]
+        while size > sum(map(len, held)) and (piece := next(self.pieces, b"")):
+            held.append(piece)
+        self.held = b"".join(held)
+        return self.held[:size]
+
+    def read(self, size: int = STEP) -> bytes:
+        held = self.held or next(self.pieces, b"")
+        self.held = held[size:]
+        return held[:size]
+
+
+def _inflated(source: Source) -> Iterator[bytes]:
+    """Data of all joined gzip or zlib members."""
+    data, member = source.read(), zlib.decompressobj(47)
+    while data:
+        yield member.decompress(data, STEP)
+        data = member.unconsumed_tail
+        if member.eof:
+            data, member = member.unused_data, zlib.decompressobj(47)
+        data = data or source.read()
+    yield member.flush()
+
+
+def _frames(source: Source) -> Iterator[bytes]:
+    """Data of all joined zstandard frames."""
+    few = 1 << 10  # a few bytes may hold megabytes
+    data, member = source.read(few), zstandard.ZstdDecompressor().decompressobj()
+    while data:
+        yield member.decompress(data)
+        data = b""
+        if member.eof:
+            data, member = member.unused_data, zstandard.ZstdDecompressor().decompressobj()
+        data = data or source.read(few)
+
+
+def _unpacked(source: Source, magic: bytes) -> Iterator[bytes]:
+    """The data below one compression, as far as it can be read."""
+    if magic[:3] == b"BZh":
+        file = bz2.BZ2File(source)
+        pieces = iter(lambda: file.read1(STEP), b"")
+    elif magic == b"\x28\xb5\x2f\xfd":
+        pieces = _frames(source)
+    else:
+        pieces = _inflated(source)
     try:
-        if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0):
-            return _joined(data, lambda: zlib.decompressobj(47))
-        if data[:3] == b"BZh":
-            return _joined(data, bz2.BZ2Decompressor)
-        if data[:4] == b"\x28\xb5\x2f\xfd":
-            return zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True).read(MOST_UNPACKED)
-    except (zlib.error, OSError, ValueError, zstandard.ZstdError):
-        pass
-    return data
-
-
-def _base64(run: str) -> str | None:
-    """The text in a base64 run, unpacked if compressed; None if it holds no text."""
+        yield from filter(None, pieces)
+    except (zlib.error, EOFError, OSError, ValueError, zstandard.ZstdError):
+        return
+
+
+def _is_packed(head: bytes) -> bool:
+    """Whether data begins like gzip, zlib, bzip2 or zstandard data and can be unpacked."""
+    if head[:2] == b"\x1f\x8b" or head[:1] == b"\x78" and len(head) > 2 and int.from_bytes(head[:2]) % 31 == 0 or head[:3] == b"BZh" \
+            or head[:4] == b"\x28\xb5\x2f\xfd":
+        return bool(next(_unpacked(Source([head]), head[:4]), b""))
+    return False
+
+
+def _chunks(data: bytes) -> Iterator[bytes]:
+    """``data`` without any compression, in chunks that overlap and end with a word."""
+    source, seen = Source([data]), set()
+    while _is_packed(head := source.head(CHUNK)) and (key := xxhash.xxh3_128_digest(head)) not in seen:
+        seen.add(key)
+        source = Source(_unpacked(source if len(head) == CHUNK else Source([head]), head[:4]))
+    chunk = bytearray()
+    while piece := source.read():
+        chunk += piece
+        if len(chunk) < CHUNK:
+            continue
+        last = max(piece.rfind(b" "), piece.rfind(b"\n"))
+        if last >= 0 or len(chunk) >= LONGEST:
+            end = len(chunk) - len(piece) + last + 1 if last >= 0 else len(chunk)
+            yield bytes(chunk[:end])
+            del chunk[:max(chunk.find(b" ", end - OVERLAP, end), end - OVERLAP)]
+    if chunk:
+        yield bytes(chunk)
+
+
+def _decoded(run: str) -> bytes:
+    """Bytes of a base64 run in either alphabet, without an incomplete end."""
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
+    return base64.b64decode(body[:len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
+
+
+def _base64(run: str) -> Iterator[str]:
+    """The texts in a base64 run, unpacked if compressed; none if it holds no text."""
     try:
-        data = base64.b64decode(body[:len(body) - (len(body) % 4 == 1)] + "=" * (-len(body) % 4 % 3))
+        data = _decoded(run)
     except binascii.Error:
-        return None
-    seen = set()
-    while data not in seen:  # compressed data may be compressed once more
-        seen.add(data)
-        data = unpack(data)
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    plain = sum(c.isprintable() or c.isspace() for c in text)
-    return text if text and plain >= 0.9 * len(text) else None
+        return
+    for chunk in _chunks(data):
+        try:
+            text = chunk.decode()
+        except UnicodeDecodeError:
+            continue
+        if sum(n for c, n in Counter(text).items() if c.isprintable() or c.isspace()) >= 0.9 * len(text):
+            yield text
+
+
+def _parts(run: str) -> Iterator[tuple[str, int, int]]:
+    """Texts in base64 that follows a word and a sign of the alphabet, as in the path of a URL: text, start, end."""
+    at = 0
+    for sign in SIGN.finditer(run):
+        start = sign.end()
+        if start < at or len(run) - start < 12:
+            continue
+        head = _decoded(run[start:start + 16])
+        packed = head[:2] in (b"\x1f\x8b", b"BZ", b"\x28\xb5") or head[:1] == b"\x78"
+        try:
+            if not packed and not codecs.utf_8_decode(head[:9], "strict", False)[0].replace("\n", " ").isprintable():
+                continue
+        except UnicodeDecodeError:
+            continue
+        data = _decoded(run[start:])
+        if packed and _is_packed(data):
+            at = len(run)
+            yield from ((text, start, at) for text in _base64(run[start:]))
+            continue
+        try:
+            text = data.decode()
+        except UnicodeDecodeError as odd:  # another part of the path follows
+            text = data[:odd.start].decode()
+        at = min(len(run), start + -(-len(text.encode()) * 4 // 3))
+        yield text, start, at
 
 
 def _blocks(text: str) -> Iterator[tuple[str, int, int]]:
@@ -184,32 +278,64 @@ def unwrapped(layer: Layer) -> Iterator[Layer]:
         if (found := layer.replaced(pattern, decode)) is not None:
             yield found
     for run, start, end in _blocks(layer.text):
-        if (text := _base64(run)) is not None:
+        for text in _base64(run):
             yield layer.inner(text, start, end)
     for m in BASE64.finditer(layer.text):
-        if (text := _base64(m.group())) is not None:
+        whole = False
+        for text in _base64(m.group()):
+            whole = True
             yield layer.inner(text, m.start(), m.end())
+        if not whole:
+            for text, start, end in _parts(m.group()):
+                yield layer.inner(text, m.start() + start, m.start() + end)
+
+
+class Cover:
+    """Spans of which none lies in another, sorted."""
+
+    def __init__(self):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def holds(self, start: int, end: int) -> bool:
+        k = bisect_right(self.starts, start) - 1
+        return k >= 0 and self.ends[k] >= end
+
+    def add(self, start: int, end: int) -> None:
+        if not self.holds(start, end):
+            first, last = bisect_left(self.starts, start), bisect_right(self.ends, end)
+            self.starts[first:last], self.ends[first:last] = [start], [end]
 
 
 def secrets_of(text: str) -> list[tuple[int, int, int, int]]:
     """(start, kind number, end, layer number) of every secret, in this order; layer 0 is the text itself."""
-    found = [(start, kind, end, 0) for kind, start, end in scan(text)]
+    found, covers = [], [Cover() for _ in KINDS]
+    for kind, start, end in scan(text):
+        found.append((start, kind, end, 0))
+        covers[kind].add(start, end)
     at = np.arange(len(text) + 1, dtype=np.int64)
-    todo, seen = [(Layer(text, at[:-1], at[1:]), 0)], {text}
-    while todo:
-        layer, depth = todo.pop()
-        for below in unwrapped(layer):
-            if below.text in seen:
-                continue
-            seen.add(below.text)
-            todo.append((below, depth + 1))
-            for kind, start, end in scan(below.text):
-                a, b = int(below.starts[start]), int(below.ends[end - 1])
-                if not any(k == kind and s <= a and b <= e for s, k, e, _ in found):
-                    found.append((a, kind, b, depth + 1))
+    # Layers are unwrapped one at a time, so only those above the current one are held.
+    open_, seen = [unwrapped(Layer(text, at[:-1], at[1:]))], {_digest(text)}
+    while open_:
+        if (below := next(open_[-1], None)) is None:
+            open_.pop()
+            continue
+        if (key := _digest(below.text)) in seen:
+            continue
+        seen.add(key)
+        for kind, start, end in scan(below.text):
+            a, b = int(below.starts[start]), int(below.ends[end - 1])
+            if not covers[kind].holds(a, b):
+                covers[kind].add(a, b)
+                found.append((a, kind, b, len(open_)))
+        open_.append(unwrapped(below))
     return sorted(found)
 
 
+def _digest(text: str) -> bytes:
+    return xxhash.xxh3_128_digest(text.encode("utf-8", "surrogatepass"))
+
+
 def _found(part: pa.RecordBatch) -> dict[int, list[tuple[int, int, int, int]]]:
     """Secrets by row number, for the rows that have any."""
     column = part.column("text")
