@@ -61,6 +61,27 @@ def test_zipped_logs_are_read_in_parts(spark, tmp_path):
     assert {(r.meter_id, r.sub_metering_1, r.sub_metering_2) for r in rows} == {(42, None, None)}
 
 
+def test_one_archive_is_read_by_many_tasks(spark, tmp_path):
+    sizes = [3, 400, 1, 1, 2, 900, 5]  # lines of the made-up members, of 10 bytes each
+    with zipfile.ZipFile(tmp_path / "all.zip", "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.mkdir("folder")
+        for k, n in enumerate(sizes):
+            archive.writestr(f"folder/{k}.txt", "a;b;c;d;e\n" + "".join(f"{k};{i:07}\n" for i in range(n)))
+    (tmp_path / "notes.txt").write_text("not an archive")
+    spark.dataSource.register(zipped.ZippedLines)
+    for path in (tmp_path, tmp_path / "all.zip", f"file:{tmp_path}"):
+        lines = spark.read.format("zipped_lines").option("task_bytes", 200).load(str(path))
+        assert lines.rdd.getNumPartitions() == 5  # each large member alone
+        assert sorted(r.line for r in lines.collect()) == sorted(f"{k};{i:07}" for k, n in enumerate(sizes) for i in range(n))
+        assert {(r.archive, r.header) for r in lines.collect()} == {("all.zip", "a;b;c;d;e")}
+
+
+def test_folder_without_archives_has_no_rows(spark, tmp_path):
+    assert zipped.read_zipped_logs(spark, str(tmp_path)).count() == 0
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        zipped.read_zipped_logs(spark, str(tmp_path / "missing")).count()
+
+
 def test_results_of_two_folders_stay_apart(spark):
     one, two = (write_result(spark.range(n), folder, "apart") for n, folder in ((3, "/a"), (5, "/b")))
     assert (one.count(), two.count()) == (3, 5)

@@ -1,52 +1,110 @@
 """Many zipped, semicolon-separated meter logs read in parallel.
 
-``binaryFile`` lists the archives and hands each task whole archives; inside
-``mapInPandas`` an archive's text members are unpacked into lines, a bounded
-number at a time.  Fields, timestamps and measures are parsed by JVM-side
-expressions, as for every other log.  One archive is one task's unit of work:
-deliveries should be split into archives of bounded size, as daily or
-per-meter files are.
+A data source lists the members of all archives and deals them to tasks: small members together,
+each large one alone.  A task opens an archive where its members lie and unpacks them line by line,
+so neither an archive nor a member is ever held whole.  Fields, timestamps and measures are parsed
+by JVM-side expressions, as for every other log.
+
+Archives are opened through Arrow's file systems: local or mounted folders, HDFS, S3, GCS and Azure.
 """
 
 from __future__ import annotations
 
 import io
+import re
 import zipfile
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from wattframe.functions.scalars import parse_date_time, to_measure
 
 LOG_FIELDS = ["read_date", "read_time", "global_active_power", "sub_metering_1", "sub_metering_2",
               "sub_metering_3"]
 BATCH_LINES = 20_000
+TASK_BYTES = 32 << 20  # unpacked bytes of small members that one task reads
+LISTED_AT_ONCE = 32  # archives whose directories are read at the same time
+
+
+@dataclass
+class Members(InputPartition):
+    """Members that one task reads: archive path and member name."""
+
+    names: list[tuple[str, str]]
+
+
+class ZippedLines(DataSource):
+    """Lines of the text members of a zip archive, or of all ``*.zip`` in a folder.
+
+    Each line comes with its archive's name and its member's first line.  The option ``task_bytes``
+    sets how many unpacked bytes of small members a task reads.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "zipped_lines"
+
+    def schema(self) -> str:
+        return "archive string, header string, line string"
+
+    def reader(self, schema) -> ZippedLinesReader:
+        return ZippedLinesReader(self.options["path"], int(self.options.get("task_bytes", TASK_BYTES)))
+
+
+class ZippedLinesReader(DataSourceReader):
+    def __init__(self, path: str, task_bytes: int):
+        self.path, self.task_bytes = re.sub(r"^file:/+", "/", path), task_bytes
+
+    def partitions(self) -> list[Members]:
+        files, root = fs.FileSystem.from_uri(self.path)
+        found = files.get_file_info(root)
+        if found.type == fs.FileType.NotFound:
+            raise FileNotFoundError(self.path)
+        archives = [found] if found.is_file else [
+            f for f in files.get_file_info(fs.FileSelector(root)) if f.is_file and f.extension == "zip" and f.base_name[0] not in "._"]
+
+        def members(archive: fs.FileInfo) -> list[tuple[str, str, int]]:
+            with files.open_input_file(archive.path) as file, zipfile.ZipFile(file) as z:
+                return [(archive.path, m.filename, m.file_size) for m in z.infolist() if not m.is_dir()]
 
+        parts, size = [], self.task_bytes
+        with ThreadPoolExecutor(LISTED_AT_ONCE) as pool:
+            for path, name, length in (m for found in pool.map(members, sorted(archives, key=lambda f: f.path)) for m in found):
+                if size + length > self.task_bytes:
+                    parts.append(Members([]))
+                    size = 0
+                parts[-1].names.append((path, name))
+                size += length
+        return parts or [Members([])]
 
-def _lines(batches):
-    for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                for member in archive.namelist():
-                    if member.endswith("/"):
-                        continue
-                    lines = (line.rstrip("\n") for line in io.TextIOWrapper(archive.open(member), encoding="utf-8"))
-                    header = next(lines, "")
-                    while part := list(islice(lines, BATCH_LINES)):
-                        yield pd.DataFrame({"archive": path.rsplit("/", 1)[-1], "header": header, "line": part})
+    def read(self, partition: Members) -> Iterator[pa.RecordBatch]:
+        files, _ = fs.FileSystem.from_uri(self.path)
+        for path, name in partition.names:
+            with files.open_input_file(path) as file, zipfile.ZipFile(file) as archive, archive.open(name) as member:
+                lines = (line.rstrip("\n") for line in io.TextIOWrapper(member, encoding="utf-8"))
+                header = next(lines, "")
+                while part := list(islice(lines, BATCH_LINES)):
+                    yield pa.RecordBatch.from_pydict({
+                        "archive": pa.repeat(path.rsplit("/", 1)[-1], len(part)), "header": pa.repeat(header, len(part)),
+                        "line": pa.array(part, pa.string())})
 
 
 def read_zipped_logs(spark: SparkSession, path: str, sep: str = ";", fields=LOG_FIELDS,
                      date_fmt: str = "d/M/yyyy") -> DataFrame:
-    """(archive, meter_id, ts, measures...) from every ``*.zip`` under ``path``.
+    """(archive, meter_id, ts, measures...) from every ``*.zip`` in the folder ``path``, or from one archive.
 
     The meter id is the number in the archive name (``m<meter_id>.zip``);
     rows whose date or time does not parse are dropped.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
-    lines = files.select("path", "content").mapInPandas(_lines, "archive string, header string, line string")
+    spark.dataSource.register(ZippedLines)
+    lines = spark.read.format("zipped_lines").load(path)
     split = lines.where("line <> ''").select(
         "archive", *[F.split(c, rf"\Q{sep}\E").alias(c) for c in ("header", "line")])
     fields_of = split.select("archive", *[
