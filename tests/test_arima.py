@@ -1,5 +1,7 @@
 """Per-series ARIMA fits: the exact likelihood, its maximum, and forecasts from stored parameters."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -78,3 +80,14 @@ def test_many_series_equal_each_alone(spark):
     y = np.array([r[2] for r in rows if r[0] == "B"])
     assert [got["B", h] for h in range(1, 13)] == pytest.approx(list(arima.forecast(y, arima.fit(y)[0])[0]))
     assert {got["flat", h] for h in range(1, 13)} == {4.0}
+
+
+def test_many_series_take_little_longer_than_one():
+    y = np.cumsum(np.random.default_rng(6).normal(size=240)) + 20
+    arima.fit_many([y])
+    begin = time.process_time()
+    arima.fit_many([y])
+    one = time.process_time() - begin
+    begin = time.process_time()
+    arima.fit_many([y * (1 + i / 100) for i in range(100)])
+    assert time.process_time() - begin < 30 * one

@@ -1,158 +1,244 @@
-"""(Seasonal) ARIMA by exact maximum likelihood, one fit per series inside a grouped pandas function.
+"""(Seasonal) ARIMA by exact maximum likelihood, many series at once.
 
-Each group is one monthly series (already reduced to one row per month, so a group is small however
-many raw rows fed it).  Fitting and forecasting are separate jobs: ``fit_grouped`` returns one row of
-parameters per series, which can be stored, and ``forecast_grouped`` forecasts from such rows.
+Each series is one row with an array of its months (a row is small however many raw rows fed it), and
+a task fits hundreds of them in the same array operations.  Fitting and forecasting are separate jobs:
+``fit_grouped`` returns one row of parameters per series, which can be stored, and ``forecast_grouped``
+forecasts from such rows.
 
 The likelihood is that of the whole differenced series w under a stationary model.  With pre-sample
 values set to zero the innovations are e0; the true pre-sample values add H c to them, where c (one
 value per lag) is normal with a covariance known from the coefficients.  Determinant and squares then
 need only matrices as wide as the longest lag.  The search runs over partial autocorrelations, which
 keeps every candidate stationary and invertible.
+
+Arrays have time or lag first and series last.  Series end together: shorter ones have zeros before them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 import wattframe.operators.arima as _self
 from wattframe.session import materialize
 
 NO_SEASON = (0, 0, 0, 0)
+TOGETHER = 1024  # series fitted at once
+COLUMNS = 512  # candidates whose likelihoods are computed at once, so that their arrays stay in cache
+STEP = 1e-6  # of finite differences
+FARTHEST = 0.7  # longest move of a search value in one step
 
 
 def lag_polynomials(params: np.ndarray, p: int, q: int, P: int, Q: int, s: int):
     """AR and MA lag polynomials (1 - sum phi B^i) and (1 + sum theta B^i), seasonal parts multiplied in."""
     phi, theta = params[:p], params[p:p + q]
     sphi, stheta = params[p + q:p + q + P], params[p + q + P:p + q + P + Q]
-    ar = np.r_[1.0, -phi]
-    ma = np.r_[1.0, theta]
-    if P:
-        sar = np.zeros(P * s + 1)
-        sar[0] = 1.0
-        sar[s::s] = -sphi
-        ar = np.convolve(ar, sar)
-    if Q:
-        sma = np.zeros(Q * s + 1)
-        sma[0] = 1.0
-        sma[s::s] = stheta
-        ma = np.convolve(ma, sma)
-    return ar, ma
+
+    def product(short: np.ndarray, seasonal: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(short) + len(seasonal) * s + 1, *params.shape[1:]))
+        out[0] = 1.0
+        out[1:len(short) + 1] = short
+        for k, c in enumerate(seasonal, 1):
+            out[k * s] += c
+            out[k * s + 1:k * s + len(short) + 1] += c * short
+        return out
+
+    return product(-phi, -sphi), product(theta, stheta)
+
+
+def _multiply(x: np.ndarray, poly: np.ndarray, out: np.ndarray) -> None:
+    """``out`` = poly(B) x."""
+    out[:] = x
+    for j in range(1, min(len(poly), len(x))):
+        if poly[j].any():
+            out[j:] += poly[j] * x[:-j]
+
+
+def _divide(x: np.ndarray, poly: np.ndarray) -> None:
+    """x becomes x / poly(B), in place; only nonzero lags recurse."""
+    lags = [(j, poly[j]) for j in range(1, len(poly)) if poly[j].any()]
+    part = np.empty_like(x[0])
+    for t in range(1, len(x)):
+        for j, c in lags:
+            if j <= t:
+                np.multiply(c, x[t - j], part)
+                x[t] -= part
 
 
 def inverse_series(poly: np.ndarray, n: int) -> np.ndarray:
-    """First ``n`` coefficients of 1 / poly(B); only nonzero lags recurse."""
-    lags = [(j, float(poly[j])) for j in range(1, len(poly)) if poly[j] != 0.0]
-    out = [1.0] + [0.0] * (n - 1)
-    for t in range(1, n):
-        out[t] = -sum(c * out[t - j] for j, c in lags if j <= t)
-    return np.array(out[:n])
+    """First ``n`` coefficients of 1 / poly(B)."""
+    out = np.zeros((n, *poly.shape[1:]))
+    out[0] = 1.0
+    _divide(out, poly)
+    return out
 
 
 def presample_covariance(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    """Covariance (unit innovations) of what values before the sample add to its first m equations."""
-    p, q = len(ar) - 1, len(ma) - 1
+    """Covariances (unit innovations) of what values before the sample add to the first m equations, series first."""
+    p, q, many = len(ar) - 1, len(ma) - 1, ar.shape[1]
     m = max(p, q)
-    psi = np.convolve(inverse_series(ar, m + 1), ma)[:m + 1]  # weights of w on past innovations
+    psi = np.empty((m + 1, many))  # weights of w on past innovations
+    _multiply(inverse_series(ar, m + 1), ma, psi)
     # Autocovariances g_0..g_p solve sum_i ar_i g_|k-i| = sum_j ma_j psi_(j-k).
-    A = np.zeros((p + 1, p + 1))
+    A, b = np.zeros((many, p + 1, p + 1)), np.zeros((many, p + 1, 1))
     for k in range(p + 1):
         for i in range(p + 1):
-            A[k, abs(k - i)] += ar[i]
-    b = [sum(ma[j] * psi[j - k] for j in range(k, q + 1)) for k in range(p + 1)]
-    g = np.linalg.solve(A, b)
-    # Pre-sample values: w_0, w_-1, .. (p of them), then e_0, e_-1, .. (q of them).
-    S = np.eye(p + q)
-    for i in range(p):
-        for j in range(p):
-            S[i, j] = g[abs(i - j)]
-        for j in range(i, q):
-            S[i, p + j] = S[p + j, i] = psi[j - i]
-    M = np.zeros((m, p + q))
-    for t in range(m):
-        for i in range(t + 1, p + 1):
-            M[t, i - t - 1] = -ar[i]
-        for j in range(t + 1, q + 1):
-            M[t, p + j - t - 1] = ma[j]
-    return M @ S @ M.T
-
-
-def innovations(w: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, float, float]:
-    """(expected innovations given all of w, their generalised sum of squares, log determinant)."""
-    n, m = len(w), max(len(ar), len(ma)) - 1
-    inv = inverse_series(ma, n)
-    e0 = np.convolve(inv, np.convolve(w, ar)[:n])[:n]
+            A[:, k, abs(k - i)] += ar[i]
+        if k <= q:
+            b[:, k, 0] = np.einsum("jc,jc->c", ma[k:], psi[:q + 1 - k])
+    g = np.linalg.solve(A, b)[:, :, 0]
+    # Pre-sample values are w_0, w_-1, .. (p of them), then e_0, e_-1, .. (q of them).
+    i, j, after = np.arange(p), np.arange(q), np.arange(1, m + 1)[:, None]
+    lags = np.zeros((2, many, 2 * m + 1))
+    lags[0, :, :p + 1], lags[1, :, :q + 1] = -ar.T, ma.T
+    on_w, on_e = lags[0][:, after + i], lags[1][:, after + j]
+    back = j - i[:, None]
+    between = np.where(back >= 0, psi.T[:, np.maximum(back, 0)], 0.0)
+    mixed = on_w @ between @ on_e.transpose(0, 2, 1)
+    return (on_w @ g[:, np.abs(i - i[:, None])] @ on_w.transpose(0, 2, 1) + mixed + mixed.transpose(0, 2, 1)
+            + on_e @ on_e.transpose(0, 2, 1))
+
+
+def innovations(w: np.ndarray, first: np.ndarray, ar: np.ndarray, ma: np.ndarray):
+    """(function for the expected innovations given all of w, their generalised sum of squares, log determinant) of many series.
+
+    ``first`` is 1 at the first value of each series and 0 elsewhere.
+    """
+    (n, many), m = w.shape, max(len(ar), len(ma)) - 1
+    both = np.empty((n, 2, many))
+    _multiply(w, ar, both[:, 0])
+    both[:, 1] = first
+    _divide(both, ma)
+    e0, inv = both[:, 0], both[:, 1]
+    squares = np.einsum("tc,tc->c", e0, e0)
     if m == 0:
-        return e0, float(e0 @ e0), 0.0
-    H = np.zeros((n, m))
+        return lambda: e0, squares, np.zeros(many)
+    # Column j of H is inv, j steps later.
+    HH, He = np.zeros((many, m, m)), np.zeros((many, m, 1))
     for j in range(min(m, n)):
-        H[j:, j] = inv[:n - j]
+        HH[:, 0, j] = HH[:, j, 0] = np.einsum("tc,tc->c", inv[j:], inv[:n - j])
+        He[:, j, 0] = np.einsum("tc,tc->c", e0[j:], inv[:n - j])
+    end = np.zeros((many, m))
+    end[:, :min(m, n)] = inv[::-1][:m].T
+    for i in range(m - 1):
+        HH[:, i + 1, 1:] = HH[:, i, :-1] - end[:, i, None] * end[:, :-1]
     G = presample_covariance(ar, ma)
-    K = np.eye(m) + G @ (H.T @ H)
-    e = e0 - H @ np.linalg.solve(K, G @ (H.T @ e0))
+    K = np.eye(m) + G @ HH
+    c = np.linalg.solve(K, G @ He)
     sign, logdet = np.linalg.slogdet(K)
-    return e, float(e0 @ e), float(logdet) if sign > 0 else np.inf
+
+    def expected() -> np.ndarray:
+        e = e0.copy()
+        for j in range(min(m, n)):
+            e[j:] -= c[:, j, 0] * inv[:n - j]
+        return e
+
+    return expected, squares - np.einsum("cjk,cjk->c", He, c), np.where(sign > 0, logdet, np.inf)
+
+
+def log_likelihoods(w: np.ndarray, first: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exact Gaussian log-likelihood of each series at its best innovation variance, and that variance."""
+    n = len(w) - first.argmax(axis=0)
+    _, squares, logdet = innovations(w, first, ar, ma)
+    loglik = -0.5 * (n * (np.log(2 * np.pi * squares / n) + 1) + logdet)
+    return np.where(np.isfinite(loglik), loglik, -np.inf), squares / n
 
 
 def log_likelihood(w: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> tuple[float, float]:
-    """Exact Gaussian log-likelihood of w at its best innovation variance, and that variance."""
-    n = len(w)
-    _, squares, logdet = innovations(w, ar, ma)
-    if not (squares > 0 and np.isfinite(squares) and np.isfinite(logdet)):
-        return -np.inf, np.nan
-    return -0.5 * (n * (np.log(2 * np.pi * squares / n) + 1) + logdet), squares / n
+    """:func:`log_likelihoods` of one series."""
+    loglik, sigma2 = log_likelihoods(*_stacked([w]), ar[:, None], ma[:, None])
+    return float(loglik[0]), float(sigma2[0])
+
+
+def _stacked(series: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Series that end together, and 1 at the first value of each."""
+    n = max(map(len, series))
+    out, first = np.zeros((n, len(series))), np.zeros((n, len(series)))
+    for b, x in enumerate(series):
+        out[n - len(x):, b] = x
+        first[n - len(x), b] = 1.0
+    return out, first
 
 
 def from_partial(r: np.ndarray) -> np.ndarray:
     """Coefficients of a stationary autoregression from its partial autocorrelations (Durbin-Levinson)."""
-    phi = np.zeros(0)
+    phi = r[:0]
     for x in r:
-        phi = np.r_[phi - x * phi[::-1], x]
+        phi = np.concatenate([phi - x * phi[::-1], x[None]])
     return phi
 
 
 def _coefficients(x: np.ndarray, sizes: tuple[int, int, int, int]) -> np.ndarray:
-    """Unbounded search values to (phi, theta, seasonal phi, seasonal theta)."""
+    """Search values to (phi, theta, seasonal phi, seasonal theta).
+
+    The sine gives all values about the same uncertainty, and a maximum on the bounds a finite place.
+    """
     out, at = [], 0
     for size, sign in zip(sizes, (1, -1, 1, -1)):
         # Kept a hair inside the bounds, so that rounding leaves the roots on the allowed side.
-        out.append(sign * from_partial(np.clip(np.tanh(x[at:at + size]), -1 + 1e-7, 1 - 1e-7)))
+        out.append(sign * from_partial((1 - 1e-7) * np.sin(x[at:at + size])))
         at += size
     return np.concatenate(out)
 
 
-def nelder_mead(f, x0: np.ndarray, step: float = 0.1, iters: int = 300, tol: float = 1e-9) -> np.ndarray:
-    """Plain Nelder-Mead minimiser."""
-    n = len(x0)
-    pts = [x0] + [x0 + step * np.eye(n)[i] for i in range(n)]
-    vals = [f(x) for x in pts]
-    for _ in range(iters):
-        order = np.argsort(vals)
-        pts = [pts[i] for i in order]
-        vals = [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
+def _starts(sizes: tuple[int, int, int, int]) -> list[np.ndarray]:
+    """Where searches begin: a slowly changing series, and one that alternates or is nearly white noise."""
+    p, q = sizes[:2]
+    slow, other = np.zeros(sum(sizes)), np.full(sum(sizes), 0.05)
+    slow[:1] = 1.1
+    if p > 1 and q:
+        other[:2], other[p] = (0.3, 1.1), -1.2
+    return [slow, other]
+
+
+def minimise(cost: Callable[[np.ndarray, np.ndarray], np.ndarray], x: np.ndarray, scale: np.ndarray,
+             steps: int = 100) -> tuple[np.ndarray, np.ndarray]:
+    """Quasi-Newton (BFGS) search of many problems at once: places and values of their minima.
+
+    ``cost`` takes places, one a column, and the problem of each; ``scale`` is about the curvature of
+    each problem.  Problems leave the search as soon as they gain no more.
+    """
+    k, many = x.shape
+    x, value = x.copy(), cost(x, np.arange(many))
+    inverse = np.eye(k) / scale[:, None, None]
+    slope, move, idle = np.zeros((many, k)), np.zeros((many, k)), np.zeros(many, int)
+    live = np.flatnonzero(np.isfinite(value))
+    for _ in range(steps):
+        if not len(live):
             break
-        centroid = np.mean(pts[:-1], axis=0)
-        xr = centroid + (centroid - pts[-1])
-        fr = f(xr)
-        if fr < vals[0]:
-            xe = centroid + 2 * (centroid - pts[-1])
-            fe = f(xe)
-            pts[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
-        elif fr < vals[-2]:
-            pts[-1], vals[-1] = xr, fr
-        else:
-            xc = centroid + 0.5 * (pts[-1] - centroid)
-            fc = f(xc)
-            if fc < vals[-1]:
-                pts[-1], vals[-1] = xc, fc
-            else:
-                pts = [pts[0]] + [pts[0] + 0.5 * (x - pts[0]) for x in pts[1:]]
-                vals = [vals[0]] + [f(x) for x in pts[1:]]
-    return pts[int(np.argmin(vals))]
+        near = x[:, live][:, None, :] + STEP * np.eye(k)[:, :, None]
+        new = ((cost(near.reshape(k, -1), np.tile(live, k)).reshape(k, -1) - value[live]) / STEP).T
+        new = np.where(np.isfinite(new), new, 0.0)
+        s, y = move[live], new - slope[live]
+        curved = np.einsum("bi,bi->b", s, y)
+        known = curved > 1e-10
+        r = (1 / np.where(known, curved, 1.0))[:, None, None]
+        V = np.eye(k) - r * s[:, :, None] * y[:, None, :]
+        better = V @ inverse[live] @ V.transpose(0, 2, 1) + r * s[:, :, None] * s[:, None, :]
+        H = np.where(known[:, None, None], better, np.eye(k) / scale[live][:, None, None])
+        inverse[live], slope[live] = H, new
+        way = -(H @ new[:, :, None])[:, :, 0]
+        way *= np.minimum(1.0, FARTHEST / np.maximum(np.abs(way).max(axis=1), 1e-300))[:, None]
+        promise = -np.einsum("bi,bi->b", way, new)
+        length, gain, todo = np.ones(len(live)), np.zeros(len(live)), np.arange(len(live))
+        while len(todo):
+            rows = live[todo]
+            tried = x[:, rows] + (length[todo][:, None] * way[todo]).T
+            found = cost(tried, rows)
+            good = found < value[rows] - 1e-4 * length[todo] * promise[todo]
+            gain[todo[good]] = (value[rows] - found)[good]
+            x[:, rows[good]], value[rows[good]] = tried[:, good], found[good]
+            todo = todo[~good & (length[todo] * promise[todo] > 1e-7)]
+            length[todo] /= 4
+        move[live] = np.where(gain[:, None] > 0, length[:, None] * way, 0.0)
+        idle[live] = np.where(gain < 1e-6, idle[live] + 1, 0)
+        live = live[idle[live] < 2]
+    return x, value
 
 
 def difference(y: np.ndarray, d: int, D: int, s: int) -> np.ndarray:
@@ -168,7 +254,7 @@ def integrate(y: np.ndarray, w_future: np.ndarray, d: int, D: int, s: int) -> np
     """Undo the differencing for forecasts of the differenced series."""
     levels = [y.copy()]
     for _ in range(d):
-        levels.append(np.diff(levels[-1]))
+        levels.append(np.diff(levels[-1], axis=0))
     for _ in range(D):
         levels.append(levels[-1][s:] - levels[-1][:-s])
     fut = w_future
@@ -182,66 +268,83 @@ def integrate(y: np.ndarray, w_future: np.ndarray, d: int, D: int, s: int) -> np
     return fut
 
 
-def fit(y: np.ndarray, order=(2, 1, 2), seasonal=NO_SEASON):
-    """(coefficients, sigma2, log-likelihood, number of differences) of one series.
+def fit_many(series: list[np.ndarray], order=(2, 1, 2), seasonal=NO_SEASON) -> list[tuple]:
+    """(coefficients, sigma2, log-likelihood, number of differences) of every series.
 
     The first three are None where no maximum exists: fewer differences than coefficients, missing
     values, or differences that are all equal but for rounding.
     """
     (p, d, q), (P, D, Q, s) = order, seasonal
     sizes, k = (p, q, P, Q), p + q + P + Q
-    y = np.asarray(y, dtype=float)
-    w = difference(y, d, D, s)
-    if len(w) <= k or not np.all(np.isfinite(w)) or np.ptp(w) <= 1e-10 * np.abs(y).max():
-        return None, None, None, len(w)
-    scale = float(np.sqrt(np.mean(w * w)))
-    wn = w / scale
-
-    def cost(x):
-        try:
-            return -log_likelihood(wn, *lag_polynomials(_coefficients(x, sizes), p, q, P, Q, s))[0]
-        except np.linalg.LinAlgError:
-            return np.inf
-
-    best = np.zeros(k)
-    if k:
-        # From white noise and from a slowly changing series; the better end is searched again
-        # from new simplexes until it no longer gains.
-        slow = np.zeros(k)
-        slow[:1] = 1.5
+    changes = [difference(np.asarray(y, dtype=float), d, D, s) for y in series]
+    out = [(None, None, None, len(w)) for w in changes]
+    usable = [i for i, (y, w) in enumerate(zip(series, changes))
+              if len(w) > k and np.all(np.isfinite(w)) and np.ptp(w) > 1e-10 * np.abs(y).max()]
+    usable.sort(key=lambda i: len(changes[i]))  # series of about one length together
+    for at in range(0, len(usable), TOGETHER):
+        chosen = usable[at:at + TOGETHER]
+        n = np.array([len(changes[i]) for i in chosen])
+        scale = np.array([np.sqrt(np.mean(changes[i] ** 2)) for i in chosen])
+        w, first = _stacked([changes[i] / c for i, c in zip(chosen, scale)])
+
+        def likelihoods(x: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            begin = len(w) - n[rows].max()
+            return log_likelihoods(w[begin:, rows], first[begin:, rows], *lag_polynomials(_coefficients(x, sizes), p, q, P, Q, s))
+
+        def cost(x: np.ndarray, rows: np.ndarray) -> np.ndarray:
+            return -np.concatenate([likelihoods(x[:, c:c + COLUMNS], rows[c:c + COLUMNS])[0] for c in range(0, len(rows), COLUMNS)])
+
+        best = np.zeros((k, len(chosen)))
         with np.errstate(all="ignore"):
-            best = min((nelder_mead(cost, x0, 0.3, 60 * k, 1e-8) for x0 in (best, slow)), key=cost)
-            for step in (0.5, -0.2, 0.1, -0.05, 0.3, -0.1):
-                again = nelder_mead(cost, best, step, 60 * k, 1e-10)
-                gain = cost(best) - cost(again)
-                best = again if gain > 0 else best
-                if gain < 1e-5 and step != 0.5:
-                    break
-    params = _coefficients(best, sizes)
-    loglik, sigma2 = log_likelihood(wn, *lag_polynomials(params, p, q, P, Q, s))
-    if not np.isfinite(loglik):
-        return None, None, None, len(w)
-    return params, sigma2 * scale ** 2, loglik - len(w) * np.log(scale), len(w)
-
-
-def forecast(y: np.ndarray, params, order=(2, 1, 2), seasonal=NO_SEASON, horizon: int = 12):
-    """(forecast, used_fallback): expected values after the series, or its last value without parameters."""
+            if k:
+                least = cost(best, np.arange(len(chosen)))  # white noise
+                for start in _starts(sizes):
+                    x, value = minimise(cost, np.repeat(start[:, None], len(chosen), axis=1), n)
+                    best, least = np.where(value < least, x, best), np.minimum(value, least)
+                best, _ = minimise(cost, best, n)  # once more, with nothing assumed of the curvature
+            loglik, sigma2 = likelihoods(best, np.arange(len(chosen)))
+        params = _coefficients(best, sizes)
+        for b, i in enumerate(chosen):
+            if np.isfinite(loglik[b]):
+                out[i] = params[:, b], float(sigma2[b] * scale[b] ** 2), float(loglik[b] - n[b] * np.log(scale[b])), int(n[b])
+    return out
+
+
+def fit(y: np.ndarray, order=(2, 1, 2), seasonal=NO_SEASON) -> tuple:
+    """:func:`fit_many` of one series."""
+    return fit_many([y], order, seasonal)[0]
+
+
+def forecast_many(series: list[np.ndarray], params: list, order=(2, 1, 2), seasonal=NO_SEASON,
+                  horizon: int = 12) -> list[tuple[np.ndarray, bool]]:
+    """(forecast, used_fallback) of every series: expected values after it, or its last value without parameters."""
     (p, d, q), (P, D, Q, s) = order, seasonal
-    y = np.asarray(y, dtype=float)
-    last = np.repeat(y[-1], horizon)
-    if params is None:
-        return last, True
-    w = difference(y, d, D, s)
-    ar, ma = lag_polynomials(np.asarray(params, dtype=float), p, q, P, Q, s)
-    ext_w, ext_e = list(w), list(innovations(w, ar, ma)[0])
-    for _ in range(horizon):
-        t = len(ext_w)
-        val = -sum(ar[i] * ext_w[t - i] for i in range(1, len(ar)) if t >= i)
-        val += sum(ma[j] * ext_e[t - j] for j in range(1, len(ma)) if t >= j)
-        ext_w.append(val)
-        ext_e.append(0.0)
-    fut = integrate(y, np.array(ext_w[len(w):]), d, D, s)
-    return (fut, False) if np.all(np.isfinite(fut)) else (last, True)
+    series = [np.asarray(y, dtype=float) for y in series]
+    out = [(np.repeat(y[-1], horizon), True) for y in series]
+    fitted = sorted((i for i, x in enumerate(params) if x is not None), key=lambda i: len(series[i]))
+    for at in range(0, len(fitted), COLUMNS):
+        chosen = fitted[at:at + COLUMNS]
+        w, first = _stacked([difference(series[i], d, D, s) for i in chosen])
+        ar, ma = lag_polynomials(np.array([params[i] for i in chosen], dtype=float).T, p, q, P, Q, s)
+        past_w, past_e = list(w), list(innovations(w, first, ar, ma)[0]())
+        for t in range(len(w), len(w) + horizon):
+            value = np.zeros(len(chosen))
+            for i in range(1, min(len(ar) - 1, t) + 1):
+                value -= ar[i] * past_w[t - i]
+            for j in range(1, min(len(ma) - 1, t) + 1):
+                value += ma[j] * past_e[t - j]
+            past_w.append(value)
+            past_e.append(np.zeros(len(chosen)))
+        future = integrate(_stacked([series[i] for i in chosen])[0], np.array(past_w[len(w):]), d, D, s)
+        for b, i in enumerate(chosen):
+            if np.all(np.isfinite(future[:, b])):
+                out[i] = future[:, b], False
+    return out
+
+
+def forecast(y: np.ndarray, params, order=(2, 1, 2), seasonal=NO_SEASON, horizon: int = 12) -> tuple[np.ndarray, bool]:
+    """:func:`forecast_many` of one series."""
+    return forecast_many([y], [params], order, seasonal, horizon)[0]
 
 
 cloudpickle.register_pickle_by_value(_self)
@@ -251,42 +354,41 @@ def _key_schema(df: DataFrame, keys: list[str]) -> str:
     return ", ".join(f"{k} {dict(df.dtypes)[k]}" for k in keys)
 
 
-def _dealt(series: DataFrame, keys: list[str]) -> DataFrame:
-    """Series hash-partitioned with an explicit count.
+def _rows(series: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, last, y): one row per series, with its values in time order.
 
     Fits are CPU-heavy while their input is small, so adaptive execution would merge all series into
     one task; an explicit count is kept as is, and the grouping reuses the partitioning.
     """
     spark = series.sparkSession
     n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return series.repartition(n, *keys)
+    points = series.repartition(n, *keys).groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("ds", "y"))).alias("points"))
+    return points.select(*keys, F.element_at("points.ds", -1).alias("last"), F.col("points.y").alias("y"))
 
 
 def fit_grouped(train: DataFrame, keys: list[str], order=(2, 1, 2), seasonal=NO_SEASON) -> DataFrame:
     """(keys, params, sigma2, loglik, n_obs): one fit per series of training points (keys, ds, y)."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        params, sigma2, loglik, n = fit(pdf.sort_values("ds")["y"].to_numpy(), order, seasonal)
-        row = {k: [pdf[k].iloc[0]] for k in keys}
-        return pd.DataFrame(row | {"params": [params], "sigma2": [sigma2], "loglik": [loglik], "n_obs": [n]})
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            found = pd.DataFrame(fit_many(list(pdf["y"]), order, seasonal), columns=["params", "sigma2", "loglik", "n_obs"])
+            yield pd.concat([pdf[keys].reset_index(drop=True), found], axis=1)
 
     # Written once, which cuts the lineage of the upsampling.
     series = materialize(train.select(*keys, "ds", "y"), "arima_series")
-    return _dealt(series, keys).groupBy(*keys).applyInPandas(
+    return _rows(series, keys).select(*keys, "y").mapInPandas(
         run, f"{_key_schema(train, keys)}, params array<double>, sigma2 double, loglik double, n_obs int")
 
 
 def forecast_grouped(train: DataFrame, fitted: DataFrame, keys: list[str], order=(2, 1, 2), seasonal=NO_SEASON,
                      horizon: int = 12, model: str = "arima") -> DataFrame:
     """(keys, model, h, ds, yhat, used_fallback) from training points and the rows of :func:`fit_grouped`."""
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ds")
-        fut, fallback = forecast(pdf["y"].to_numpy(), pdf["params"].iloc[0], order, seasonal, horizon)
-        last = pd.Timestamp(pdf["ds"].iloc[-1])
-        steps = range(1, horizon + 1)
-        return pd.DataFrame({k: [pdf[k].iloc[0]] * horizon for k in keys} | {
-            "model": model, "h": list(steps), "ds": [(last + pd.DateOffset(months=h)).date() for h in steps],
-            "yhat": fut, "used_fallback": fallback})
-
-    series = train.select(*keys, "ds", "y").join(fitted.select(*keys, "params"), keys)
-    return series.groupBy(*keys).applyInPandas(
-        run, f"{_key_schema(train, keys)}, model string, h int, ds date, yhat double, used_fallback boolean")
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            found = forecast_many(list(pdf["y"]), list(pdf["params"]), order, seasonal, horizon)
+            yield pdf[[*keys, "last"]].assign(path=[f for f, _ in found], used_fallback=[b for _, b in found])
+
+    series = _rows(train.select(*keys, "ds", "y"), keys).join(fitted.select(*keys, "params"), keys)
+    paths = series.mapInPandas(run, f"{_key_schema(train, keys)}, last date, path array<double>, used_fallback boolean")
+    steps = paths.select(*keys, "last", "used_fallback", F.posexplode("path").alias("step", "yhat"))
+    return steps.select(*keys, F.lit(model).alias("model"), (F.col("step") + 1).alias("h"),
+                        F.add_months("last", F.col("step") + 1).alias("ds"), "yhat", "used_fallback")
