@@ -91,3 +91,12 @@ def test_many_series_take_little_longer_than_one():
     begin = time.process_time()
     arima.fit_many([y * (1 + i / 100) for i in range(100)])
     assert time.process_time() - begin < 30 * one
+
+
+def test_series_forecast_together_equal_each_alone():
+    rng = np.random.default_rng(7)
+    series = [np.cumsum(rng.normal(size=n)) + 20 for n in (70, 61, 130)]
+    params = [np.array([0.5, 0.2, 0.3, 0.1]), None, np.array([0.1, 0.6, -0.4, 0.2])]
+    for y, x, (path, fallback) in zip(series, params, arima.forecast_many(series, params)):
+        alone = arima.forecast(y, x)
+        assert path == pytest.approx(alone[0]) and fallback == alone[1] == (x is None)
