@@ -100,3 +100,14 @@ def test_series_forecast_together_equal_each_alone():
     for y, x, (path, fallback) in zip(series, params, arima.forecast_many(series, params)):
         alone = arima.forecast(y, x)
         assert path == pytest.approx(alone[0]) and fallback == alone[1] == (x is None)
+
+
+def test_series_fitted_together_equal_each_alone():
+    rng = np.random.default_rng(5)
+    series = [np.cumsum(rng.normal(size=n)) + 20 for n in (70, 130, 61, 200)] + [np.arange(90) * 0.5]
+    for model in (((2, 1, 2), arima.NO_SEASON), ((1, 1, 1), (1, 1, 1, 12))):
+        for y, (params, sigma2, loglik, n) in zip(series, arima.fit_many(series, *model)):
+            alone = arima.fit(y, *model)
+            assert n == alone[3] and (params is None) == (alone[0] is None)
+            if params is not None:
+                assert loglik == pytest.approx(alone[2], abs=1e-3) and sigma2 == pytest.approx(alone[1], rel=1e-3)
