@@ -111,3 +111,13 @@ def test_series_fitted_together_equal_each_alone():
             assert n == alone[3] and (params is None) == (alone[0] is None)
             if params is not None:
                 assert loglik == pytest.approx(alone[2], abs=1e-3) and sigma2 == pytest.approx(alone[1], rel=1e-3)
+
+
+def test_takes_the_higher_of_two_maxima():
+    """Straight lines between yearly values: slow and alternating coefficients each give a maximum."""
+    years = np.cumsum(np.random.default_rng(8).normal(5, 3, 30))
+    y = np.interp(np.arange(340) / 12, np.arange(30), years)
+    w = np.diff(y)
+    best = arima.fit(y)[2]
+    for start in ([1.8, -0.85, -0.9, 0.04], [0.01, 0.8, 0.995, -0.003]):
+        assert best >= arima.log_likelihood(w, *arima.lag_polynomials(np.array(start), 2, 2, 0, 0, 0))[0]
