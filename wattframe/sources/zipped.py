@@ -1,7 +1,7 @@
 """Many zipped, semicolon-separated meter logs read in parallel.
 
 A data source lists the members of all archives and deals them to tasks: small members together,
-each large one alone.  A task opens an archive where its members lie and unpacks them line by line,
+each large one alone.  A task opens an archive where its members lie and unpacks them piece by piece,
 so neither an archive nor a member is ever held whole.  Fields, timestamps and measures are parsed
 by JVM-side expressions, as for every other log.
 
@@ -16,9 +16,9 @@ import zipfile
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from itertools import islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from wattframe.functions.scalars import parse_date_time, to_measure
 
 LOG_FIELDS = ["read_date", "read_time", "global_active_power", "sub_metering_1", "sub_metering_2",
               "sub_metering_3"]
-BATCH_LINES = 20_000
+BATCH_CHARS = 1 << 20  # of text that is cut into lines at once
 TASK_BYTES = 32 << 20  # unpacked bytes of small members that one task reads
 LISTED_AT_ONCE = 32  # archives whose directories are read at the same time
 
@@ -88,12 +88,24 @@ class ZippedLinesReader(DataSourceReader):
         files, _ = fs.FileSystem.from_uri(self.path)
         for path, name in partition.names:
             with files.open_input_file(path) as file, zipfile.ZipFile(file) as archive, archive.open(name) as member:
-                lines = (line.rstrip("\n") for line in io.TextIOWrapper(member, encoding="utf-8"))
-                header = next(lines, "")
-                while part := list(islice(lines, BATCH_LINES)):
+                text = io.TextIOWrapper(member, encoding="utf-8")
+                header = text.readline().rstrip("\n")
+                for whole in _whole_lines(text):
+                    lines = pc.split_pattern(pa.array([whole]), "\n").flatten()
                     yield pa.RecordBatch.from_pydict({
-                        "archive": pa.repeat(path.rsplit("/", 1)[-1], len(part)), "header": pa.repeat(header, len(part)),
-                        "line": pa.array(part, pa.string())})
+                        "archive": pa.repeat(path.rsplit("/", 1)[-1], len(lines)), "header": pa.repeat(header, len(lines)),
+                        "line": lines})
+
+
+def _whole_lines(text: io.TextIOBase) -> Iterator[str]:
+    """The rest of a text in pieces that end where a line ends."""
+    rest = ""
+    while piece := text.read(BATCH_CHARS):
+        whole, end, rest = (rest + piece).rpartition("\n")
+        if end:
+            yield whole
+    if rest:
+        yield rest
 
 
 def read_zipped_logs(spark: SparkSession, path: str, sep: str = ";", fields=LOG_FIELDS,
@@ -105,10 +117,22 @@ def read_zipped_logs(spark: SparkSession, path: str, sep: str = ";", fields=LOG_
     """
     spark.dataSource.register(ZippedLines)
     lines = spark.read.format("zipped_lines").load(path)
-    split = lines.where("line <> ''").select(
-        "archive", *[F.split(c, rf"\Q{sep}\E").alias(c) for c in ("header", "line")])
-    fields_of = split.select("archive", *[
-        F.nullif(F.get("line", (F.array_position("header", f) - 1).cast("int")), F.lit("")).alias(f) for f in fields])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for header in pc.unique(batch.column("header")):
+                part = batch.filter(pc.and_(pc.equal(batch.column("header"), header), pc.not_equal(batch.column("line"), "")))
+                found, names = pc.split_pattern(part.column("line"), sep), header.as_py().split(sep)
+                first, sizes = found.offsets.to_numpy()[:-1], pc.list_value_length(found).to_numpy(zero_copy_only=False)
+                columns = {"archive": part.column("archive")}
+                for f in fields:
+                    at = names.index(f) if f in names else len(names)
+                    value = found.values.take(pa.array(first + at, mask=(sizes <= at) | (f not in names)))
+                    columns[f] = pc.if_else(pc.equal(value, ""), None, value)
+                yield pa.RecordBatch.from_pydict(columns)
+
+    # Spark would repeat an expression for a field wherever it is used, in the filter on the time too.
+    fields_of = lines.mapInArrow(split, ", ".join(f"{c} string" for c in ("archive", *fields)))
     measures = [f for f in fields if f not in ("read_date", "read_time")]
     parsed = fields_of.select(
         "archive", F.regexp_extract("archive", r"(\d+)", 1).try_cast("bigint").alias("meter_id"),
