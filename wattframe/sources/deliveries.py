@@ -35,8 +35,8 @@ def ingest(spark: SparkSession, raw: DataFrame, table: str, date_fmt: str = DATE
         F.when(F.col("ts").isNull(), F.struct(*RAW_SCHEMA.names)).alias("delivered"), F.date_trunc(period, "ts").cast("date").alias("read_day"))
     batch = time.time_ns()
     path = f"{table}/rows/batch={batch}"
-    # Files arrive daily, so an input split holds few dates: sorting within it saves a shuffle.
-    rows.sortWithinPartitions("read_day").write.partitionBy("read_day").parquet(path)
+    # Parts of bounded size, however large the delivered files and their row groups are: writing sorts each by date.
+    rows.hint("rebalance", "read_day").write.partitionBy("read_day").parquet(path)
     written = spark.read.schema(rows.schema).parquet(path)
     entries = written.groupBy("file_seq").agg(
         F.count("*").alias("n_rows"), F.count("ts").alias("n_stored"), F.count("delivered").alias("n_quarantined"),
