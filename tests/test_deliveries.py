@@ -61,3 +61,19 @@ def test_broken_run_is_not_seen(spark, tmp_path, monkeypatch):
     assert deliveries.stored_log(spark, table).collect() == before
     _deliver(spark, table, 2)
     assert deliveries.stored_log(spark, table).count() == 4
+
+
+def test_a_large_part_of_a_delivery_is_written_by_several_tasks(spark, tmp_path):
+    days = [(1, f"{d}/1/2024", "00:00:00", *["1.0"] * 7, "North", 1) for d in range(1, 29)]
+    raw = spark.createDataFrame(days, RAW_SCHEMA).coalesce(1)
+    sizes = [f"spark.sql.adaptive.{name}" for name in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")]
+    before = {name: spark.conf.get(name) for name in sizes}
+    for name in sizes:
+        spark.conf.set(name, "1b")
+    try:
+        deliveries.ingest(spark, raw, str(tmp_path / "log"))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len({f.name.split("-")[1] for f in tmp_path.glob("log/rows/*/*/*.parquet")}) > 1
+    assert deliveries.stored_log(spark, str(tmp_path / "log")).count() == 28
