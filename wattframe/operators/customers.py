@@ -57,8 +57,9 @@ def label_codes(df: DataFrame, cols: list[str]) -> DataFrame:
 def encode_labels(df: DataFrame, cols: list[str], codes: DataFrame | None = None) -> DataFrame:
     """Add ``<col>_encoded`` for each text column by joining its dictionary back.
 
-    Adaptive execution broadcasts a dictionary whose measured bytes are small;
-    a larger one (free text) is shuffle-joined.  Null, typically the commonest
+    Each dictionary is a table of its own, so that Spark knows its size: a small
+    one is broadcast, and the rows of a common value stay where they are; a larger
+    one (free text) is shuffle-joined.  Null, typically the commonest
     value of such a column, takes its code directly; its rows join on numbers
     that match nothing, so they do not meet in one task.
     """
@@ -69,8 +70,8 @@ def encode_labels(df: DataFrame, cols: list[str], codes: DataFrame | None = None
     null_codes = {r["column_name"]: r["code"] for r in codes.where(F.col("value").isNull()).collect()}
     out = df
     for c in cols:
-        d = codes.where((F.col("column_name") == c) & F.col("value").isNotNull()).select(
-            F.lit(0).alias(f"_s_{c}"), F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
+        d = materialize(codes.where((F.col("column_name") == c) & F.col("value").isNotNull()).select(
+            F.lit(0).alias(f"_s_{c}"), F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}")), f"codes-{c}")
         spread = F.when(F.col(c).isNull(), F.xxhash64(*[F.col(x) for x in df.columns]) % 4096 + 5000).otherwise(F.lit(0))
         out = out.withColumn(f"_n_{c}", spread.cast("int"))
         out = out.join(d, (F.col(f"_n_{c}") == F.col(f"_s_{c}")) & (F.col(c) == F.col(f"_v_{c}")), "left")
