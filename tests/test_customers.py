@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from wattframe.operators.customers import encode_labels
 from wattframe.operators import customers as cu
 from wattframe.operators.ranking import dense_codes
 from wattframe.plans import customers as plans
@@ -208,3 +209,19 @@ def test_upload_columns_are_checked(spark, tmp_path):
         plans.upload_features(spark, str(tmp_path / "bad.csv"))
     with pytest.raises(ValueError):
         plans.load_upload(spark, str(tmp_path / "short.CSV"))
+
+
+def test_a_short_dictionary_is_broadcast_beside_a_long_one(spark):
+    rng = np.random.default_rng(0)
+    rows = [(i, "ab"[i % 2], rng.bytes(100).hex()) for i in range(3000)]
+    df = spark.createDataFrame(rows, "user_id long, tariff_plan string, notes string")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "100kb")
+    try:
+        out = encode_labels(df, ["tariff_plan", "notes"])
+        plan = out._jdf.queryExecution().sparkPlan().toString()
+        assert plan.count("BroadcastHashJoin") == 1 and plan.count("SortMergeJoin") == 1
+        assert out.where("tariff_plan_encoded = 1").count() == 1500
+    finally:
+        spark.conf.set(limit, before)
