@@ -28,7 +28,7 @@ from wattframe.functions.scalars import parse_date_time, to_measure
 
 LOG_FIELDS = ["read_date", "read_time", "global_active_power", "sub_metering_1", "sub_metering_2",
               "sub_metering_3"]
-BATCH_CHARS = 1 << 20  # of text that is cut into lines at once
+BATCH_LINES = 20_000  # cut at once, if they have 16 characters; fewer longer ones
 TASK_BYTES = 32 << 20  # unpacked bytes of small members that one task reads
 LISTED_AT_ONCE = 32  # archives whose directories are read at the same time
 
@@ -100,7 +100,7 @@ class ZippedLinesReader(DataSourceReader):
 def _whole_lines(text: io.TextIOBase) -> Iterator[str]:
     """The rest of a text in pieces that end where a line ends."""
     rest = ""
-    while piece := text.read(BATCH_CHARS):
+    while piece := text.read(16 * BATCH_LINES):
         whole, end, rest = (rest + piece).rpartition("\n")
         if end:
             yield whole
