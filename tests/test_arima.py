@@ -121,3 +121,14 @@ def test_takes_the_higher_of_two_maxima():
     best = arima.fit(y)[2]
     for start in ([1.8, -0.85, -0.9, 0.04], [0.01, 0.8, 0.995, -0.003]):
         assert best >= arima.log_likelihood(w, *arima.lag_polynomials(np.array(start), 2, 2, 0, 0, 0))[0]
+
+
+def test_division_undoes_multiplication():
+    poly = np.array([[1.0, 1.0, 1.0], [0.5, -0.4, 0.9], [0.2, 0.1, 0.3]])
+    x = np.random.default_rng(9).normal(size=(40, 2, 3))
+    out = x.copy()
+    arima._divide(out, poly)
+    back = np.empty_like(x)
+    for kind in range(2):
+        arima._multiply(out[:, kind], poly, back[:, kind])
+    assert back == pytest.approx(x)

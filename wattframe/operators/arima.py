@@ -60,14 +60,18 @@ def _multiply(x: np.ndarray, poly: np.ndarray, out: np.ndarray) -> None:
 
 
 def _divide(x: np.ndarray, poly: np.ndarray) -> None:
-    """x becomes x / poly(B), in place; only nonzero lags recurse."""
-    lags = [(j, poly[j]) for j in range(1, len(poly)) if poly[j].any()]
-    part = np.empty_like(x[0])
-    for t in range(1, len(x)):
+    """x becomes x / poly(B), in place; only nonzero lags recurse.  ``x`` is contiguous."""
+    # Flat rows and coefficients: most of the time of a step is what NumPy needs for odd shapes.
+    rows = list(x.reshape(len(x), -1))
+    lags = [(j, np.broadcast_to(poly[j], x.shape[1:]).ravel()) for j in range(1, len(poly)) if poly[j].any()]
+    part = np.empty_like(rows[0])
+    multiply, subtract = np.multiply, np.subtract
+    for t in range(1, len(rows)):
+        row = rows[t]
         for j, c in lags:
             if j <= t:
-                np.multiply(c, x[t - j], part)
-                x[t] -= part
+                multiply(c, rows[t - j], part)
+                subtract(row, part, row)
 
 
 def inverse_series(poly: np.ndarray, n: int) -> np.ndarray:
