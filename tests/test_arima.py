@@ -132,3 +132,11 @@ def test_division_undoes_multiplication():
     for kind in range(2):
         arima._multiply(out[:, kind], poly, back[:, kind])
     assert back == pytest.approx(x)
+
+
+@pytest.mark.parametrize("p,q", [(0, 2), (1, 3), (3, 1)])
+def test_likelihood_with_unequal_orders(p, q):
+    w = np.random.default_rng(4).normal(size=30)
+    ar, ma = arima.lag_polynomials(np.array([0.4, -0.2, 0.1][:p] + [0.5, 0.2, 0.1][:q]), p, q, 0, 0, 0)
+    loglik, sigma2 = arima.log_likelihood(w, ar, ma)
+    assert loglik == pytest.approx(direct_log_likelihood(w, ar, ma, sigma2), rel=1e-9)

@@ -90,11 +90,13 @@ def presample_covariance(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
     _multiply(inverse_series(ar, m + 1), ma, psi)
     # Autocovariances g_0..g_p solve sum_i ar_i g_|k-i| = sum_j ma_j psi_(j-k).
     A, b = np.zeros((many, p + 1, p + 1)), np.zeros((many, p + 1, 1))
-    for k in range(p + 1):
-        for i in range(p + 1):
-            A[:, k, abs(k - i)] += ar[i]
-        if k <= q:
-            b[:, k, 0] = np.einsum("jc,jc->c", ma[k:], psi[:q + 1 - k])
+    k = np.arange(p + 1)
+    for i in range(p + 1):
+        if ar[i].any():
+            A[:, k, abs(k - i)] += ar[i][:, None]
+    for j in range(q + 1):
+        if ma[j].any():
+            b[:, :j + 1, 0] += (ma[j] * psi[j::-1])[:p + 1].T
     g = np.linalg.solve(A, b)[:, :, 0]
     # Pre-sample values are w_0, w_-1, .. (p of them), then e_0, e_-1, .. (q of them).
     i, j, after = np.arange(p), np.arange(q), np.arange(1, m + 1)[:, None]
