@@ -54,9 +54,10 @@ def lag_polynomials(params: np.ndarray, p: int, q: int, P: int, Q: int, s: int):
 def _multiply(x: np.ndarray, poly: np.ndarray, out: np.ndarray) -> None:
     """``out`` = poly(B) x."""
     out[:] = x
+    part = np.empty_like(x)
     for j in range(1, min(len(poly), len(x))):
         if poly[j].any():
-            out[j:] += poly[j] * x[:-j]
+            out[j:] += np.multiply(poly[j], x[:-j], part[j:])
 
 
 def _divide(x: np.ndarray, poly: np.ndarray) -> None:
