@@ -2,7 +2,8 @@
 
 import datetime as dt
 
-from wattframe.streaming.hourly_load import read_hourly_table, update_table
+from wattframe.sources.meter_log import RAW_SCHEMA
+from wattframe.streaming.hourly_load import power_readings, read_hourly_table, update_table
 
 
 def test_one_current_row_per_meter_and_hour_also_after_a_failure(spark, tmp_path):
@@ -27,3 +28,13 @@ def test_one_current_row_per_meter_and_hour_also_after_a_failure(spark, tmp_path
     assert table() == expected
     update_table(change(), 2, out)
     assert table() == expected
+
+
+def test_readings_are_parsed_once_and_only_usable_ones_stay(spark, tmp_path):
+    rest = [None] * 7 + [1]
+    rows = [[1, "1/2/2024", "00:30:00", "1.5", *rest], [2, "31/11/2024", "00:30:00", "1.5", *rest], [3, "1/2/2024", "00:30:00", "?", *rest]]
+    spark.createDataFrame(rows, RAW_SCHEMA).write.parquet(f"{tmp_path}/log")
+    found = power_readings(spark.read.schema(RAW_SCHEMA).parquet(f"{tmp_path}/log"))
+    assert [(r.meter_id, r.p) for r in found.collect()] == [(1, 1.5)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "read_date" in line]

@@ -37,6 +37,16 @@ def _wall_clock(instant: Column) -> Column:
     return F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit(EPOCH).cast("timestamp_ntz"))
 
 
+def power_readings(raw: DataFrame, date_fmt: str = DATE_FORMAT) -> DataFrame:
+    """(meter_id, event_time, p) of the rows with a time and a power value.
+
+    ``inline`` keeps the filter above the parsing: pushed below it, it would parse every time and value again.
+    """
+    parsed = F.struct(_instant(parse_date_time("read_date", "read_time", date_fmt)).alias("event_time"), to_measure(POWER).alias("p"))
+    rows = raw.select("meter_id", F.inline(F.array(parsed)))
+    return rows.where(F.col("event_time").isNotNull() & F.col("p").isNotNull())
+
+
 def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
           lateness: str = "100 days", files_per_batch: int = 100,
           available_now: bool = True, date_fmt: str = DATE_FORMAT) -> list[StreamingQuery]:
@@ -50,10 +60,7 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: st
     q_bad = (bad.writeStream.format("parquet").option("path", f"{out_dir}/quarantine")
              .option("checkpointLocation", f"{checkpoint_dir}/quarantine").trigger(**trigger).start())
 
-    good = (with_ts.where(F.col("ts").isNotNull())
-            .select("meter_id", _instant(F.col("ts")).alias("event_time"), to_measure(POWER).alias("p"))
-            .where(F.col("p").isNotNull()))
-    hourly = (good.withWatermark("event_time", lateness)
+    hourly = (power_readings(raw, date_fmt).withWatermark("event_time", lateness)
               .groupBy("meter_id", F.window("event_time", "1 hour").alias("w"))
               .agg(F.sum("p").alias("y"), F.count(F.lit(1)).cast("int").alias("n_rows")))
 
