@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
+from wattframe.llm import near_copies
 from wattframe.llm.components import components
 from wattframe.llm.near_copies import near_copy_classes, shingles, similarity, without_near_copies
 from wattframe.llm.words import split_words
@@ -65,11 +66,11 @@ def test_classes_match_comparing_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in near_copy_classes(docs).collect()} == expected
 
 
-def _edited(rng, words, edits):
-    """``words`` with single words changed at ``edits`` places, each to a new word."""
+def _edited(rng, words, edits, choice=10 ** 9):
+    """``words`` with single words changed at ``edits`` places, each to one of ``choice`` other words."""
     step = len(words) // edits
     at = {k * step + rng.randrange(step - 5) for k in range(edits)}
-    return [f"e{rng.randrange(10 ** 9)}" if k in at else w for k, w in enumerate(words)]
+    return [f"e{rng.randrange(choice)}" if k in at else w for k, w in enumerate(words)]
 
 
 def test_many_edits_of_one_original_are_one_class(spark):
@@ -84,6 +85,28 @@ def test_many_edits_of_one_original_are_one_class(spark):
     assert {r.class_id for r in near_copy_classes(docs).collect()} == {0}
 
 
+def test_few_pairs_of_edits_that_only_share_their_original_are_compared(spark, monkeypatch):
+    rng = random.Random(8)
+    original = [f"t{rng.randrange(3000)}" for _ in range(150)]
+    edits = [_edited(rng, original, 6, choice=3) for _ in range(300)]  # edits recur in other texts
+    again = [words[:-1] + ["end"] for words in edits[:20]]  # near copies of one edit each
+    texts = [" ".join(words) for words in edits + again]
+    assert _similar(texts[0], texts[300]) > 0.8 > 0.7 > _similar(texts[0], texts[1])
+    compared = []
+
+    def counted(pairs, documents):
+        compared.append(pairs.count())
+        return verified(pairs, documents)
+
+    verified = near_copies._verified
+    monkeypatch.setattr(near_copies, "_verified", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs = docs.union(docs.where("doc_id % 10 = 0"))  # some rows are there twice
+    found = {r.doc_id: r.class_id for r in near_copy_classes(docs).collect()}
+    assert found == {i: i % 300 for i in range(320)}
+    assert sum(compared) < 0.2 * len(texts) ** 2 / 2  # all pairs: half the square
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \n"), (4, "one two"), (5, "one  two"), (6, "one three"), (None, "one two"),
             (7, "long " * 200_000), (7, "long " * 200_000), (8, "x " * 3)]

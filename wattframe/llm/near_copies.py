@@ -7,9 +7,9 @@ the text; texts that agree on such a key share wording and order, and are candid
 Candidates are compared until each pair is in one class or ruled out.  First every text is compared
 with the centre of each group of texts that have two keys in common.  The centre is the text whose
 keys are the most common ones: the original of many edited copies, which resemble it more than one
-another.  What a centre has joined needs no comparison among itself.  Then texts that differ too much
-from all others fall out, by the shingles found nowhere else.  Groups that still hold several classes
-get new centres, many at once, and when few pairs are left, all of them are compared.
+another.  What a centre has joined needs no comparison among itself.  Texts of groups that still hold
+several classes are then grouped anew, by the rare shingles of which near copies must share one.
+Large groups get new centres, many at once, and when few pairs are left, all of them are compared.
 
 Two texts are near copies if the shingles that match in order, within the band that the similarity
 allows, are at least 0.8 of all their shingles.  Classes are the connected components of near copies.
@@ -139,29 +139,49 @@ def _members(texts: DataFrame) -> DataFrame:
 
 
 def _with_partners(members: DataFrame, documents: DataFrame) -> DataFrame:
-    """``members`` that can still be near copies of a text of another component, and of which length at ``most``.
+    """Texts of ``members`` by rare shingles of theirs: near copies in different components have one in common.
 
-    Shingles that occur in a text's own component only match nothing elsewhere.  So of many texts
-    around one long passage, which share most keys, all but the near copies fall out without a
-    comparison.  With ``own`` such shingles among n, a text of m shingles is similar only if
-    n - own >= 0.8 / 1.8 * (n + m).
+    The shingles of each text are put in one order for all texts, those of a single component first, then
+    the rarest.  Texts of n and m shingles are similar only if they share 0.8 / 1.8 * (n + m) of them.  The
+    first that they share is then so early in both that, at place k of the text of n shingles,
+    n - k >= 0.8 / 1.8 * (n + m).  So many edits of one original meet by their edits only, and not by
+    the text that all of them have in common.
     """
-    texts = documents.join(members.select("doc_id", "component").distinct(), "doc_id")
+    texts = documents.join(members.select("doc_id", "component", "rank").distinct(), "doc_id").withColumn("digest", F.xxhash64("text"))
+    kept = ["doc_id", "component", "rank", "digest"]
 
     def run(part: pa.RecordBatch) -> dict:
         hashes, first = shingles(split_words(part.column("text")))
         lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(hashes.view(np.int64)))
-        return {"doc_id": part.column("doc_id"), "component": part.column("component"), "hashes": lists}
-
-    rows = materialize(map_slices(texts, "text", "doc_id long, component long, hashes array<long>", run), "shingles").select(
-        "doc_id", "component", F.explode("hashes").alias("hash"))
-    single = rows.groupBy("hash").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a = b").select("hash")
-    own = rows.join(single, "hash").groupBy("doc_id").agg(F.count("*").alias("own"))
-    share = (1 + SIMILAR) / SIMILAR
-    rows = members.drop("most").join(own, "doc_id", "left").withColumn(
-        "most", F.col("n") / SIMILAR - share * F.coalesce("own", F.lit(0))).drop("own")
-    shortest = rows.groupBy("key").agg(F.min("n").alias("shortest"))
-    return rows.join(shortest, "key").where(F.col("most") + SLACK >= F.greatest("shortest", F.col("n") * SIMILAR)).drop("shortest")
+        return {c: part.column(c) for c in kept} | {"hashes": lists}
+
+    rows = materialize(map_slices(texts, "text", "doc_id long, component long, rank long, digest long, hashes array<long>", run),
+                       "shingles").select(*kept, F.explode("hashes").alias("key"))
+    spread = rows.groupBy("key").agg(F.expr("if(min(component) = max(component), 0, count(*))").alias("spread"))
+    # A set, as a document may be in the table more than once.
+    ordered = rows.join(spread, "key").groupBy(*kept).agg(F.sort_array(F.collect_set(F.struct("spread", "key"))).alias("order"))
+    early = F.slice("order", F.lit(1), F.floor(F.size("order") * (1 - SIMILAR) + SLACK).cast("int") + 1)
+    rows = ordered.select("doc_id", "component", "rank", F.size("order").cast("long").alias("n"), F.posexplode(early).alias("place", "shingle"))
+    most = F.col("n") / SIMILAR - (1 + SIMILAR) / SIMILAR * F.col("place")
+    rows = materialize(rows.where("shingle.spread > 0").select(
+        F.col("shingle.key").alias("key"), "doc_id", "n", "rank", most.alias("most"), "component"), "rare-shingles")
+    return _fitting(rows)
+
+
+def _fitting(members: DataFrame) -> DataFrame:
+    """``members`` without those whose group has no text of a fitting length outside their component.
+
+    Components other than the largest of a group are not told apart here.
+    """
+    parts = materialize(members.groupBy("key", "component").agg(
+        F.count("*").alias("size"), F.min("n").alias("n"), F.max("most").alias("most")), "parts")
+    largest = parts.groupBy("key").agg(F.max(F.struct("size", "component"))["component"].alias("largest"), F.count("*").alias("parts"))
+    other = F.col("component") != F.col("largest")
+    bounds = parts.join(largest.where("parts > 1"), "key").groupBy("key", "largest").agg(
+        F.min("n").alias("shortest"), F.max("most").alias("longest"),
+        F.min(F.when(other, F.col("n"))).alias("other_shortest"), F.max(F.when(other, F.col("most"))).alias("other_longest"))
+    shortest, longest = (F.when(other, F.col(c)).otherwise(F.col(f"other_{c}")) for c in ("shortest", "longest"))
+    return members.join(bounds, "key").where((F.col("most") + SLACK >= shortest) & (F.col("n") <= longest + SLACK)).select(*members.columns)
 
 
 def _open_groups(members: DataFrame) -> DataFrame:
