@@ -132,3 +132,10 @@ def test_reports_take_fitted_models_and_one_country(spark, data_root):
     assert annual.country_backtest_report(spark, d, "Nowhere", "N-BEATS").count() == 0
     with pytest.raises(ValueError):
         annual.country_backtest_report(spark, d, algorithm="Monthly Assumption")
+
+
+def test_report_derives_the_monthly_series_once(spark, table_dir, monkeypatch):
+    d, derived, original = table_dir(annual_consumption=frame(spark, linear_rows())), [], annual.gated_series
+    monkeypatch.setattr(annual, "gated_series", lambda *a, **k: derived.append(1) or original(*a, **k))
+    assert annual.country_backtest_report(spark, d).count() == 12
+    assert len(derived) == 1

@@ -16,6 +16,7 @@ Arrays have time or lag first and series last.  Series end together: shorter one
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,11 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import wattframe.operators.arima as _self
-from wattframe.session import materialize
 
 NO_SEASON = (0, 0, 0, 0)
 TOGETHER = 1024  # series fitted at once
-COLUMNS = 512  # candidates whose likelihoods are computed at once, so that their arrays stay in cache
+COLUMNS = 1024  # candidates whose likelihoods are computed at once, so that their arrays stay in cache
 STEP = 1e-6  # of finite differences
 FARTHEST = 0.7  # longest move of a search value in one step
 
@@ -51,10 +51,24 @@ def lag_polynomials(params: np.ndarray, p: int, q: int, P: int, Q: int, s: int):
     return product(-phi, -sphi), product(theta, stheta)
 
 
-def _multiply(x: np.ndarray, poly: np.ndarray, out: np.ndarray) -> None:
-    """``out`` = poly(B) x."""
+class Room:
+    """Arrays whose memory is used again: fresh pages for each candidate cost more than the arithmetic on them."""
+
+    def __init__(self):
+        self.kept: dict[str, np.ndarray] = {}
+
+    def __call__(self, name: str, *shape: int) -> np.ndarray:
+        """An array with any content, valid until the next call with this name."""
+        size = math.prod(shape)
+        if name not in self.kept or len(self.kept[name]) < size:
+            self.kept[name] = np.empty(size)
+        return self.kept[name][:size].reshape(shape)
+
+
+def _multiply(x: np.ndarray, poly: np.ndarray, out: np.ndarray, part: np.ndarray | None = None) -> None:
+    """``out`` = poly(B) x.  ``part``, if given, is overwritten."""
     out[:] = x
-    part = np.empty_like(x)
+    part = np.empty_like(x) if part is None else part
     for j in range(1, min(len(poly), len(x))):
         if poly[j].any():
             out[j:] += np.multiply(poly[j], x[:-j], part[j:])
@@ -111,14 +125,15 @@ def presample_covariance(ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
             + on_e @ on_e.transpose(0, 2, 1))
 
 
-def innovations(w: np.ndarray, first: np.ndarray, ar: np.ndarray, ma: np.ndarray):
+def innovations(w: np.ndarray, first: np.ndarray, ar: np.ndarray, ma: np.ndarray, room: Room | None = None):
     """(function for the expected innovations given all of w, their generalised sum of squares, log determinant) of many series.
 
-    ``first`` is 1 at the first value of each series and 0 elsewhere.
+    ``first`` is 1 at the first value of each series and 0 elsewhere.  With ``room``, the function is
+    valid until the next call.
     """
-    (n, many), m = w.shape, max(len(ar), len(ma)) - 1
-    both = np.empty((n, 2, many))
-    _multiply(w, ar, both[:, 0])
+    (n, many), m, room = w.shape, max(len(ar), len(ma)) - 1, room or Room()
+    both = room("both", n, 2, many)
+    _multiply(w, ar, both[:, 0], room("part", n, many))
     both[:, 1] = first
     _divide(both, ma)
     e0, inv = both[:, 0], both[:, 1]
@@ -148,10 +163,11 @@ def innovations(w: np.ndarray, first: np.ndarray, ar: np.ndarray, ma: np.ndarray
     return expected, squares - np.einsum("cjk,cjk->c", He, c), np.where(sign > 0, logdet, np.inf)
 
 
-def log_likelihoods(w: np.ndarray, first: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def log_likelihoods(w: np.ndarray, first: np.ndarray, ar: np.ndarray, ma: np.ndarray,
+                    room: Room | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Exact Gaussian log-likelihood of each series at its best innovation variance, and that variance."""
-    n = len(w) - first.argmax(axis=0)
-    _, squares, logdet = innovations(w, first, ar, ma)
+    n = len(w) - np.arange(len(w)) @ first
+    _, squares, logdet = innovations(w, first, ar, ma, room)
     loglik = -0.5 * (n * (np.log(2 * np.pi * squares / n) + 1) + logdet)
     return np.where(np.isfinite(loglik), loglik, -np.inf), squares / n
 
@@ -294,9 +310,13 @@ def fit_many(series: list[np.ndarray], order=(2, 1, 2), seasonal=NO_SEASON) -> l
         scale = np.array([np.sqrt(np.mean(changes[i] ** 2)) for i in chosen])
         w, first = _stacked([changes[i] / c for i, c in zip(chosen, scale)])
 
+        room = Room()
+
         def likelihoods(x: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             begin = len(w) - n[rows].max()
-            return log_likelihoods(w[begin:, rows], first[begin:, rows], *lag_polynomials(_coefficients(x, sizes), p, q, P, Q, s))
+            own = [np.take(a[begin:], rows, axis=1, out=room(name, len(w) - begin, len(rows)), mode="clip")
+                   for name, a in (("w", w), ("first", first))]
+            return log_likelihoods(*own, *lag_polynomials(_coefficients(x, sizes), p, q, P, Q, s), room)
 
         def cost(x: np.ndarray, rows: np.ndarray) -> np.ndarray:
             return -np.concatenate([likelihoods(x[:, c:c + COLUMNS], rows[c:c + COLUMNS])[0] for c in range(0, len(rows), COLUMNS)])
@@ -305,8 +325,11 @@ def fit_many(series: list[np.ndarray], order=(2, 1, 2), seasonal=NO_SEASON) -> l
         with np.errstate(all="ignore"):
             if k:
                 least = cost(best, np.arange(len(chosen)))  # white noise
-                for start in _starts(sizes):
-                    x, value = minimise(cost, np.repeat(start[:, None], len(chosen), axis=1), n)
+                # Searches from all starts at once: what NumPy needs for a step hardly depends on their number.
+                starts = _starts(sizes)
+                x, value = minimise(lambda x, rows: cost(x, rows % len(chosen)), np.repeat(np.transpose(starts), len(chosen), axis=1),
+                                    np.tile(n, len(starts)))
+                for x, value in zip(np.split(x, len(starts), axis=1), np.split(value, len(starts))):
                     best, least = np.where(value < least, x, best), np.minimum(value, least)
                 best, _ = minimise(cost, best, n)  # once more, with nothing assumed of the curvature
             loglik, sigma2 = likelihoods(best, np.arange(len(chosen)))
@@ -365,10 +388,10 @@ def _rows(series: DataFrame, keys: list[str]) -> DataFrame:
     """(keys, last, y): one row per series, with its values in time order.
 
     Fits are CPU-heavy while their input is small, so adaptive execution would merge all series into
-    one task; an explicit count is kept as is, and the grouping reuses the partitioning.
+    one task; an explicit count is kept as is, and the grouping reuses the partitioning.  It is a few
+    tasks a core, as series that are fitted together cost less each.
     """
-    spark = series.sparkSession
-    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = 4 * series.sparkSession.sparkContext.defaultParallelism
     points = series.repartition(n, *keys).groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("ds", "y"))).alias("points"))
     return points.select(*keys, F.element_at("points.ds", -1).alias("last"), F.col("points.y").alias("y"))
 
@@ -380,9 +403,7 @@ def fit_grouped(train: DataFrame, keys: list[str], order=(2, 1, 2), seasonal=NO_
             found = pd.DataFrame(fit_many(list(pdf["y"]), order, seasonal), columns=["params", "sigma2", "loglik", "n_obs"])
             yield pd.concat([pdf[keys].reset_index(drop=True), found], axis=1)
 
-    # Written once, which cuts the lineage of the upsampling.
-    series = materialize(train.select(*keys, "ds", "y"), "arima_series")
-    return _rows(series, keys).select(*keys, "y").mapInPandas(
+    return _rows(train.select(*keys, "ds", "y"), keys).select(*keys, "y").mapInPandas(
         run, f"{_key_schema(train, keys)}, params array<double>, sigma2 double, loglik double, n_obs int")
 
 

@@ -185,7 +185,11 @@ def report_rows(spark: SparkSession, data_dir: str, algorithm: str, country: str
     order = FITTED_MODELS.get(algorithm.upper())
     closed = None if order else fc.resolve_model(algorithm)
     h = F.col("h")
-    steps = backtest_stats(spark, data_dir, country=country).withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(HORIZON))))
+    series = gated_series(spark, data_dir, country=country)
+    if order:  # read by the fit, the forecast and the baselines
+        series = materialize(series, "monthly_series")
+    stats = fc.series_stats(series, KEYS, n_train=F.col("n") - HORIZON, horizon=HORIZON)
+    steps = stats.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(HORIZON))))
     rows = steps.select(
         "country", "h", F.date_format(F.add_months("last_ds", h), "yyyy-MM").alias("month"),
         F.try_element_at("actual", h).alias("actual"),
@@ -194,8 +198,9 @@ def report_rows(spark: SparkSession, data_dir: str, algorithm: str, country: str
         fc.model_expression("yearly_growth", h).alias("yearly_assumption"))
     if closed:
         return rows.withColumn("coefficients", F.lit(None).cast("array<double>")).withColumn("used_fallback", F.lit(False))
-    fitted = fitted_models(spark, data_dir, *order, country=country)
-    found = arima.forecast_grouped(training_part(spark, data_dir, country=country), fitted, KEYS, *order)
+    train = training_months(series)
+    fitted = fitted_models(spark, data_dir, *order, country=country, train=train)
+    found = arima.forecast_grouped(train, fitted, KEYS, *order)
     found = found.select("country", "h", F.col("yhat").alias("ai_forecast"), "used_fallback")
     return rows.join(found, ["country", "h"]).join(fitted.select("country", F.col("params").alias("coefficients")), "country")
 
@@ -259,20 +264,28 @@ def backtest_comparison_series(spark: SparkSession, data_dir: str, history: int
 # ---------------------------------------------------------------- fitted models
 
 
+def training_months(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """(country, ds, y) of monthly series before their held-out months."""
+    return ts.holdout_split(series, horizon).where(F.col("split") == "train").select("country", "ds", "y")
+
+
 def training_part(spark: SparkSession, data_dir: str, horizon: int = HORIZON,
                   min_history: int = MIN_HISTORY, country: str | None = None) -> DataFrame:
-    split = ts.holdout_split(gated_series(spark, data_dir, min_history, country), horizon)
-    return split.where(F.col("split") == "train").select("country", "ds", "y")
+    return training_months(gated_series(spark, data_dir, min_history, country), horizon)
 
 
 def fitted_models(spark: SparkSession, data_dir: str, order=ARIMA, seasonal=arima.NO_SEASON,
-                  country: str | None = None) -> DataFrame:
-    """Stored (or freshly fitted) ARIMA parameters, one row per gated country, or of one country."""
+                  country: str | None = None, train: DataFrame | None = None) -> DataFrame:
+    """Stored (or freshly fitted) ARIMA parameters, one row per gated country, or of one country.
+
+    ``train`` is the :func:`training_part` of the same countries, if it is there already.
+    """
     tag = "_".join(str(i) for i in (*order, *seasonal))
     data = model_store.data_fingerprint(spark, table_path(data_dir, "annual_consumption"))
 
     def fit():
-        return {"parameters": arima.fit_grouped(training_part(spark, data_dir, country=country), KEYS, order, seasonal)}
+        months = training_part(spark, data_dir, country=country) if train is None else train
+        return {"parameters": arima.fit_grouped(months, KEYS, order, seasonal)}
 
     path = f"{output_root(spark)}/models/arima-{tag}-{data}"
     if country is not None:
