@@ -49,3 +49,13 @@ def test_rows(spark, model):
     assert [(r.doc_id, r.decoded) for r in got] == rows
     assert got[0].tokens is None and got[1].tokens == []
     assert byte_pairs.encode(docs.limit(0), model).count() == 0
+
+
+def test_tokens_are_decoded_in_bounded_runs(spark, model):
+    lists = [[1, 2], None, [], [3] * 7, [4], [5, 6], [7], []]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(9), "tokens": pa.array([[0], *lists], pa.list_(pa.int32()))}).slice(1)
+    runs = [part.column("tokens").to_pylist() for part in byte_pairs.token_slices(batch, 4)]
+    assert runs == [[[1, 2], None, []], [[3] * 7], [[4], [5, 6], [7], []]]
+    many = spark.range(0, 300, 1, 1).selectExpr("id", "array_repeat(65, 5000) tokens")
+    sizes = byte_pairs.decode(many, model).mapInArrow(lambda parts: parts, "id long, tokens array<int>, decoded string")
+    assert sizes.where(f"decoded = '{model.decode(np.array([65])) * 5000}'").count() == 300

@@ -19,6 +19,7 @@ import json
 import os
 import re
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,6 +34,8 @@ MODEL_FILE = "byte_bpe_50k.json"
 MOST_WORDS = 400_000  # words kept per process; beyond, only those of the last slice stay
 LONGEST_KEPT = 64  # bytes of a word that is kept
 TOGETHER = 50_000  # words merged at once; their bytes must stay below 2**22
+ENCODED_BYTES = 1 << 20  # of text encoded at once; the arrays for it take many times as much memory
+DECODED_TOKENS = 1 << 18  # tokens decoded at once, or those of one longer text
 NEVER = np.int64(1 << 40)
 SIGN, LETTER, NUMBER, SPACE = range(4)  # classes of characters
 # Characters that count as white space besides those of the separator categories.
@@ -310,7 +313,16 @@ def encode(documents: DataFrame, model: BytePairs) -> DataFrame:
                                          mask=texts.is_null())
         return dict(zip(part.schema.names, part.columns)) | {"tokens": lists}
 
-    return map_slices(rows, "text", _schema(rows, "tokens array<int>"), run)
+    return map_slices(rows, "text", _schema(rows, "tokens array<int>"), run, ENCODED_BYTES)
+
+
+def token_slices(batch: pa.RecordBatch, limit: int = DECODED_TOKENS) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with at most ``limit`` tokens, or one row with more."""
+    ends, at = batch.column("tokens").offsets.to_numpy(), 0
+    while at < batch.num_rows:
+        to = max(at + 1, int(np.searchsorted(ends, ends[at] + limit, side="right")) - 1)
+        yield batch.slice(at, to - at)
+        at = to
 
 
 def decode(encoded: DataFrame, model: BytePairs) -> DataFrame:
@@ -319,7 +331,7 @@ def decode(encoded: DataFrame, model: BytePairs) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        for part in batches:
+        for part in (part for batch in batches for part in token_slices(batch)):
             lists = part.column("tokens")
             values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
             texts = [shared.value.decode(values[a:b]) if there else None

@@ -131,11 +131,11 @@ def slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> Iterat
 
 
 def map_slices(df: DataFrame, text: str, schema: str,
-               function: Callable[[pa.RecordBatch], pa.RecordBatch | dict]) -> DataFrame:
+               function: Callable[[pa.RecordBatch], pa.RecordBatch | dict], limit: int = SLICE_BYTES) -> DataFrame:
     """Apply ``function`` to every slice of ``df``; it returns a batch or a dictionary of columns."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, limit):
                 out = function(part)
                 yield out if isinstance(out, pa.RecordBatch) else pa.RecordBatch.from_pydict(out)
 
